@@ -21,23 +21,24 @@ from pyspark.sql import types as T
 _CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
+def shared_root(spark: SparkSession) -> str:
+    """The shared folder the cluster names for checkpoints
+    (``spark.checkpoint.dir``); without it, a folder under the SQL
+    warehouse, which is also shared storage on a cluster."""
+    conf = spark.conf.get(_CHECKPOINT_CONF, None)
+    if conf:
+        return conf.rstrip("/")
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
 
-    Read from the session; ``SparkContext.setCheckpointDir`` is called with it
-    when the context has none yet. Without any setting, the SQL warehouse
-    folder (also shared on a cluster) is used.
-    """
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """Make sure ``DataFrame.checkpoint`` has a directory, and return the
+    shared root that jobs write their tables and models under."""
+    root = shared_root(spark)
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    conf = spark.conf.get(_CHECKPOINT_CONF, None)
-    if not conf:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        conf = warehouse.rstrip("/") + "/_checkpoints"
-    sc.setCheckpointDir(conf)
-    return sc.getCheckpointDir() or conf
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return root
 
 
 def new_workspace(spark: SparkSession, label: str) -> str:
@@ -94,15 +95,17 @@ class KeyedTable:
             df = df.withColumn(name, expr)
         return df
 
-    def upsert(self, batch: DataFrame) -> bool:
+    def upsert(self, batch: DataFrame, replace_keys: DataFrame | None = None) -> bool:
         """Replace stored rows whose key is in ``batch``; add new keys.
 
-        ``batch`` must hold at most one row per key. An empty batch writes
-        nothing and returns False; replaying a batch leaves the table as it was.
+        ``batch`` must hold at most one row per key. With ``replace_keys``,
+        stored rows with those keys are removed even when ``batch`` has no
+        row for them. An empty batch writes nothing and returns False;
+        replaying a batch leaves the table as it was.
         """
         cols = [f.name for f in self.schema.fields]
         batch = batch.select(*cols)
-        if batch.isEmpty():
+        if replace_keys is None and batch.isEmpty():
             return False
         batch = self._with_partitions(batch)
         parts = self._partition_names
@@ -110,10 +113,13 @@ class KeyedTable:
             self._write(batch, dynamic=False)
             return True
         stored = self._with_partitions(self.read())
+        gone = batch.select(*self.keys)
+        if replace_keys is not None:
+            gone = gone.unionByName(replace_keys.select(*self.keys))
         if parts:
-            touched = batch.select(*parts).distinct()
+            touched = self._with_partitions(gone).select(*parts).distinct()
             stored = stored.join(touched, parts, "left_semi")
-        merged = stored.join(batch.select(*self.keys), self.keys, "left_anti").unionByName(batch)
+        merged = stored.join(gone.distinct(), self.keys, "left_anti").unionByName(batch)
         checkpoint_root(self.spark)
         merged = merged.checkpoint(eager=True)
         self._write(merged, dynamic=bool(parts))
@@ -181,6 +187,8 @@ class FeatureStore:
         self.monitoring = AppendTable(spark, os.path.join(root, "monitoring_metrics"))
         self.drift = AppendTable(spark, os.path.join(root, "feature_drift"))
         self.scoring_log = AppendTable(spark, os.path.join(root, "scoring_log"))
+        self.model_runs = AppendTable(spark, os.path.join(root, "model_runs"))
+        self.model_aliases = AppendTable(spark, os.path.join(root, "model_aliases"))
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str) -> "FeatureStore":
