@@ -132,14 +132,18 @@ def approx_ks_statistic(wide: DataFrame, features: Sequence[str], side_col: str
     )
 
 
-def drift_summary(tests: DataFrame, drift_share: float = 0.5, alert_threshold: float = 0.5) -> DataFrame:
-    """One row: tested and drifted features, drifted share, dataset drift and alert."""
-    agg = tests.agg(
+def drift_summary(
+    tests: DataFrame, drift_share: float = 0.5, alert_threshold: float = 0.5, by: Sequence[str] = ()
+) -> DataFrame:
+    """One row (per group): tested and drifted features, drifted share,
+    dataset drift and alert."""
+    agg = tests.groupBy(*by).agg(
         F.count(F.lit(1)).cast("int").alias("tested_features"),
         F.count_if("drifted").cast("int").alias("drifted_features"),
     )
     share = F.col("drifted_features") / F.greatest(F.col("tested_features"), F.lit(1))
     return agg.select(
+        *by,
         "tested_features",
         "drifted_features",
         share.cast("double").alias("share_drifted"),
