@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from orbitlake.functions.stats import ks_exact_pvalue, ks_limit_pvalue
@@ -27,7 +28,7 @@ CURRENT = "current"
 EXACT_LIMIT = 10_000
 
 
-@pandas_udf("double")
+@pandas_udf(T.DoubleType())
 def _exact_pvalues(n: pd.Series, m: pd.Series, dnum: pd.Series) -> pd.Series:
     # Spark evaluates the UDF on every row, also where the limit form is
     # used, so large samples are skipped here.
