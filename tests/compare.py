@@ -38,7 +38,7 @@ def _norm(v):
             return None
         if v == 0:
             return 0.0
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -50,8 +50,24 @@ def _norm(v):
     return v
 
 
+def _coarse(x):
+    if isinstance(x, float) and not math.isinf(x):
+        return float(f"{x:.6g}")
+    return x
+
+
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    return tuple((x is None, str(type(x)), _coarse(x) if x is not None else 0) for x in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    return a == b
+
+
+def _same_rows(a, b) -> bool:
+    return len(a) == len(b) and all(len(x) == len(y) and all(_close(u, v) for u, v in zip(x, y)) for x, y in zip(a, b))
 
 
 def spark_rows(df, cols):
@@ -69,10 +85,10 @@ def assert_same(df, con, sql, cols=None):
     cols = cols or df.columns
     a = spark_rows(df, cols)
     b = duck_rows(con, sql, cols)
-    if a != b:
-        sa, sb = set(a), set(b)
-        only_spark = [r for r in a if r not in sb][:5]
-        only_duck = [r for r in b if r not in sa][:5]
+    if not _same_rows(a, b):
+        pairs = [(x, y) for x, y in zip(a, b) if not all(_close(u, v) for u, v in zip(x, y))]
+        only_spark = [x for x, _ in pairs][:5]
+        only_duck = [y for _, y in pairs][:5]
         raise AssertionError(
             f"rows differ: spark {len(a)} vs duckdb {len(b)}\n"
             f"only in spark: {only_spark}\nonly in duckdb: {only_duck}\ncolumns: {cols}"
