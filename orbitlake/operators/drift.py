@@ -22,6 +22,7 @@ from pyspark.sql.functions import pandas_udf
 
 from orbitlake.functions.stats import ks_exact_pvalue, ks_limit_pvalue
 from orbitlake.operators.ranking import DEFAULT_BUCKETS, running_totals
+from orbitlake.sources.store import materialize
 
 REFERENCE = "reference"
 CURRENT = "current"
@@ -53,7 +54,7 @@ def ks_test(
     side_col: str = "side",
     value_col: str = "value",
     alpha: float = 0.05,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Per group: statistic, p_value, drifted, n_reference, n_current.
 
@@ -65,6 +66,7 @@ def ks_test(
         F.count_if(F.col(side_col) == REFERENCE).alias("r"),
         F.count_if(F.col(side_col) == CURRENT).alias("c"),
     )
+    counts = materialize(counts)
     cum = running_totals(counts, by, value_col, ["r", "c"], buckets)
     big = "decimal(38,0)"
     per = cum.groupBy(*by).agg(
@@ -84,8 +86,13 @@ def ks_test(
     d = F.col("dnum").cast("double") / (n * m)
     z = d * F.sqrt(n * m / (n + m))
     exact = (F.col("n_reference") * F.col("n_current")) < EXACT_LIMIT
-    p = F.when(exact, _exact_pvalues("n_reference", "n_current", F.col("dnum").cast("long"))).otherwise(ks_limit_pvalue(z))
-    out = stat.select(*by, d.alias("statistic"), p.alias("p_value"), "n_reference", "n_current")
+    # Only small samples go through the exact path-counting UDF.
+    small = stat.where(exact).select(
+        *by, "n_reference", "n_current", "dnum",
+        _exact_pvalues("n_reference", "n_current", F.col("dnum").cast("long")).alias("p_value"),
+    )
+    large = stat.where(~exact).select(*by, "n_reference", "n_current", "dnum", ks_limit_pvalue(z).alias("p_value"))
+    out = small.unionByName(large).select(*by, d.alias("statistic"), "p_value", "n_reference", "n_current")
     return out.select(
         *by, "statistic", "p_value", (F.col("p_value") < alpha).alias("drifted"), "n_reference", "n_current"
     )

@@ -16,7 +16,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
+DEFAULT_BUCKETS = None
+ROWS_PER_BUCKET = 2_000_000
+MAX_BUCKETS = 256
+
+
+def bucket_count(df: DataFrame) -> int:
+    """About one bucket per two million distinct values, at most 256.
+    ``df`` should be a materialized (checkpointed) table, so counting it is
+    a cheap read."""
+    rows = df.count()
+    return max(1, min(MAX_BUCKETS, -(-rows // ROWS_PER_BUCKET)))
 
 
 def running_totals(
@@ -24,11 +34,19 @@ def running_totals(
     by: Sequence[str],
     order_col: str,
     value_cols: Sequence[str],
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """For rows unique per (by, order_col), append ``cum_<v>``: the sum of
-    ``v`` over rows of the same group with order_col <= this row's."""
+    ``v`` over rows of the same group with order_col <= this row's.
+
+    ``buckets`` of None sizes the buckets from the row count; with a single
+    bucket each group is one window partition."""
     by = list(by)
+    if buckets is None:
+        buckets = bucket_count(df)
+    if buckets <= 1:
+        upto = Window.partitionBy(*by).orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+        return df.select("*", *[F.sum(v).over(upto).alias(f"cum_{v}") for v in value_cols])
     probs = [i / buckets for i in range(1, buckets)]
     edges = df.groupBy(*by).agg(F.percentile_approx(order_col, probs, 10000).alias("_edges"))
     # groups x buckets doubles: bounded by the number of groups, which the

@@ -128,7 +128,7 @@ def validation_curve(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, cutoff
     forest = mdl.read_forest(spark, path + "-trees", list(mdl.boosted_trees(model).treeWeights))
     val = data.where(F.col("split") == "validation")
     margins = mdl.round_margins(model, forest, val, schemas.LABEL)
-    auc = metrics.roc_auc(margins, "label", "margin", by=["round"], buckets=4)
+    auc = metrics.roc_auc(margins, "label", "margin", by=["round"])
     return auc.select("round", F.col("roc_auc").alias("validation_auc"))
 
 

@@ -41,6 +41,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage (a reliable checkpoint in the
+    shared checkpoint folder), for reduced tables that several later steps
+    read."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_workspace(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run's tables, beside the checkpoint folder."""
     root = checkpoint_root(spark)

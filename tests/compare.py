@@ -51,7 +51,7 @@ def _norm(v):
 
 
 def _coarse(x):
-    if isinstance(x, float) and not math.isinf(x):
+    if isinstance(x, float) and not math.isinf(x) and not x.is_integer():
         return float(f"{x:.6g}")
     return x
 
@@ -66,8 +66,25 @@ def _close(a, b) -> bool:
     return a == b
 
 
+def _row_close(x, y) -> bool:
+    return len(x) == len(y) and all(_close(u, v) for u, v in zip(x, y))
+
+
 def _same_rows(a, b) -> bool:
-    return len(a) == len(b) and all(len(x) == len(y) and all(_close(u, v) for u, v in zip(x, y)) for x, y in zip(a, b))
+    if len(a) != len(b):
+        return False
+    if all(_row_close(x, y) for x, y in zip(a, b)):
+        return True
+    # Rows whose sort keys tie may come in another order: match greedily.
+    pending = list(b)
+    for x in a:
+        for i, y in enumerate(pending):
+            if _row_close(x, y):
+                pending.pop(i)
+                break
+        else:
+            return False
+    return True
 
 
 def spark_rows(df, cols):
@@ -86,7 +103,7 @@ def assert_same(df, con, sql, cols=None):
     a = spark_rows(df, cols)
     b = duck_rows(con, sql, cols)
     if not _same_rows(a, b):
-        pairs = [(x, y) for x, y in zip(a, b) if not all(_close(u, v) for u, v in zip(x, y))]
+        pairs = [(x, y) for x, y in zip(a, b) if not _row_close(x, y)]
         only_spark = [x for x, _ in pairs][:5]
         only_duck = [y for _, y in pairs][:5]
         raise AssertionError(
