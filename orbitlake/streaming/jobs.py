@@ -27,11 +27,24 @@ from orbitlake.sources import landed, tables
 from orbitlake.sources.store import FeatureStore, KeyedTable, checkpoint_root
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def file_stream(spark: SparkSession, root: str, name: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """The table ``name`` under ``root`` as a file stream: a folder
+    ``<name>.parquet/`` whose files land over time, or a single file of
+    that name."""
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(root)
+    path = os.path.join(root, f"{name}.parquet")
+    if _is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
 def run_available(stream: DataFrame, handler, checkpoint: str) -> None:
