@@ -15,7 +15,7 @@ from collections.abc import Sequence
 
 import pandas as pd
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
@@ -98,27 +98,32 @@ def ks_test(
     )
 
 
-def approx_ks_statistic(wide: DataFrame, features: Sequence[str], side_col: str = "side", bins: int = 1000) -> DataFrame:
+def approx_ks_statistic(
+    wide: DataFrame, features: Sequence[str], side_col: str = "side", bins: int = 500, accuracy: int = 5000
+) -> DataFrame:
     """Per feature: an estimate of the KS statistic from binned counts, and
     the exact side sizes.
 
     Bin edges are approximate quantiles of each side separately (their
-    union), so every bin holds at most about 1/bins of either side; the
-    distribution functions are compared exactly at the edges, so the error
-    is at most about 1/bins. Two passes: quantiles, then bin counts.
+    union), so every bin holds at most 1/bins + 1/accuracy of either side
+    (0.0022 by default); the distribution functions are compared exactly at
+    the edges, so that is also the largest error. Two passes over the input,
+    which is checkpointed once: quantiles, then bin counts (Bucketizer's
+    binary search per value).
     """
+    wide = materialize(wide.select(side_col, *features))
     probs = [i / bins for i in range(1, bins)]
-    quant = wide.groupBy(side_col).agg(
-        *[F.percentile_approx(F.nanvl(F.col(f).cast("double"), F.lit(None).cast("double")), probs, 20000).alias(f) for f in features],
-        *[F.count(F.nanvl(F.col(f).cast("double"), F.lit(None).cast("double"))).alias(f"_n_{f}") for f in features],
-    ).collect()
-    splits, sizes = [], {}
-    for f in features:
-        edges = set()
-        for row in quant:
-            edges.update(v for v in (row[f] or []) if v is not None)
-            sizes[(row[side_col], f)] = row[f"_n_{f}"]
-        splits.append([float("-inf"), *sorted(edges), float("inf")])
+    # One grouped aggregate over the long form: one sketch per (side, feature).
+    quant = (
+        long_format(wide, features, side_col)
+        .groupBy(side_col, "feature")
+        .agg(F.percentile_approx("value", probs, accuracy).alias("edges"))
+        .collect()
+    )
+    edges_of: dict[str, set] = {f: set() for f in features}
+    for row in quant:
+        edges_of[row["feature"]].update(v for v in (row["edges"] or []) if v is not None)
+    splits = [[float("-inf"), *sorted(edges_of[f]), float("inf")] for f in features]
     clean = wide.select(side_col, *[F.nanvl(F.col(f).cast("double"), F.lit(None).cast("double")).alias(f) for f in features])
     binned = Bucketizer(
         splitsArray=splits, inputCols=list(features), outputCols=[f"_b_{f}" for f in features], handleInvalid="keep"
@@ -130,8 +135,7 @@ def approx_ks_statistic(wide: DataFrame, features: Sequence[str], side_col: str
     counts = stacked.groupBy("feature", "bin").agg(
         F.count_if(F.col(side_col) == REFERENCE).alias("r"), F.count_if(F.col(side_col) == CURRENT).alias("c")
     )
-    from pyspark.sql import Window
-
+    # At most 2 * bins rows per feature: a bounded window.
     w = Window.partitionBy("feature").orderBy("bin").rowsBetween(Window.unboundedPreceding, 0)
     cum = counts.select("feature", F.sum("r").over(w).alias("cr"), F.sum("c").over(w).alias("cc"), F.sum("r").over(Window.partitionBy("feature")).alias("n"), F.sum("c").over(Window.partitionBy("feature")).alias("m"))
     stat = cum.groupBy("feature", "n", "m").agg(F.max(F.abs(F.col("cr") / F.col("n") - F.col("cc") / F.col("m"))).alias("statistic"))

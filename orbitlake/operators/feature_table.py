@@ -72,9 +72,42 @@ def feature_rows(parsed: DataFrame) -> DataFrame:
     return with_derived_features(parsed.select(*schemas.PARSED_COLUMNS)).select(*schemas.FEATURE_TABLE_COLUMNS)
 
 
-def build_feature_table(log: DataFrame) -> DataFrame:
-    """The feature table over every row of an approach log."""
-    return feature_rows(latest_versions(valid_log(log)))
+_DERIVATION_INPUTS = ["est_diameter_min_km", "est_diameter_max_km", "relative_velocity_kmh", "miss_distance_km"]
+
+
+def build_feature_table(log: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The feature table over every row of an approach log.
+
+    ``columns`` limits the result (beyond the key) to what the caller reads,
+    so the version choice shuffles only those columns; validation still sees
+    every column it needs."""
+    valid = valid_log(log)
+    if columns is None:
+        return feature_rows(latest_versions(valid))
+    wanted = [c for c in columns if c not in schemas.APPROACH_KEYS]
+    derived = [c for c in wanted if c in schemas.DERIVED_FEATURES]
+    carried = [c for c in wanted if c not in derived]
+    if derived:
+        carried += [c for c in _DERIVATION_INPUTS if c not in carried]
+    latest = latest_versions(valid.select(*schemas.APPROACH_KEYS, *carried, "ingested_at", "batch_id"))
+    if derived:
+        latest = with_derived_features_subset(latest)
+    return latest.select(*schemas.APPROACH_KEYS, *wanted)
+
+
+def with_derived_features_subset(df: DataFrame) -> DataFrame:
+    from orbitlake.functions.features import clipped_ratio, energy_proxy, log_one_plus, mean_diameter
+
+    mean = mean_diameter(F.col("est_diameter_min_km"), F.col("est_diameter_max_km"))
+    energy = energy_proxy(mean, F.col("relative_velocity_kmh"))
+    return df.select(
+        "*",
+        mean.alias("est_diameter_mean_km"),
+        clipped_ratio(mean, F.col("miss_distance_km")).alias("diameter_to_distance_ratio"),
+        energy.alias("kinetic_energy_proxy"),
+        log_one_plus(F.col("miss_distance_km")).alias("log_miss_distance_km"),
+        log_one_plus(energy).alias("log_kinetic_energy_proxy"),
+    )
 
 
 def build_latest_table(features: DataFrame) -> DataFrame:

@@ -20,10 +20,20 @@ def scored_before(log: DataFrame, day: str | dt.date | None) -> DataFrame:
     return log if day is None else log.where(F.col("scored_at") < utc_midnight(day))
 
 
-def prediction_table(log: DataFrame, as_of: str | dt.date | None = None) -> DataFrame:
+def prediction_table(
+    log: DataFrame, as_of: str | dt.date | None = None, columns: Sequence[str] | None = None
+) -> DataFrame:
     """Per (asteroid_id, close_approach_date), the latest-scored row (among
-    rows scored before ``as_of`` when given); exact repeats count once."""
-    return latest_per_key(scored_before(log, as_of), schemas.APPROACH_KEYS, ["scored_at"])
+    rows scored before ``as_of`` when given); exact repeats count once.
+
+    ``columns`` limits the carried columns to what the caller reads: the
+    winning row travels through the shuffle as one struct, which column
+    pruning cannot see into."""
+    rows = scored_before(log, as_of)
+    if columns is not None:
+        keep = [*schemas.APPROACH_KEYS, "scored_at", *[c for c in columns if c not in (*schemas.APPROACH_KEYS, "scored_at")]]
+        rows = rows.select(*keep)
+    return latest_per_key(rows, schemas.APPROACH_KEYS, ["scored_at"])
 
 
 def score_distribution(preds: DataFrame, by: Sequence[str] = ()) -> DataFrame:

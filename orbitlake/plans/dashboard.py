@@ -34,7 +34,7 @@ def provenance_tag(spark: SparkSession, root: str, version: int | None = None) -
             strict_date(param(F.col("params"), "training_cutoff")).alias("c")
         ).first()
         cutoff = row["c"] if row else None
-    feats = ft.build_feature_table(tables.approach_log(spark, root))
+    feats = ft.build_feature_table(tables.approach_log(spark, root), ["first_observation_date"])
     return feats.select(
         "asteroid_id",
         "close_approach_date",
@@ -68,7 +68,9 @@ def scoring_summary(spark: SparkSession, root: str) -> DataFrame:
 def dashboard_summary(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
     """Headline numbers of a date range (default: all history), with the
     champion's version and cutoff, in one pass over the prediction table."""
-    table = pops.prediction_table(tables.prediction_log(spark, root))
+    table = pops.prediction_table(
+        tables.prediction_log(spark, root), None, ["predicted_hazardous", "hazard_probability", "source"]
+    )
     day = F.col("close_approach_date")
     in_range = F.lit(True)
     if start is not None:
@@ -100,7 +102,9 @@ def dashboard_summary(spark: SparkSession, root: str, start=None, end=None) -> D
 
 def top_hazard_approaches(spark: SparkSession, root: str, k: int = 10, start=None, end=None) -> DataFrame:
     """The k approaches most likely hazardous in a date range (default: all)."""
-    table = pops.in_date_range(pops.prediction_table(tables.prediction_log(spark, root)), start, end)
+    table = pops.in_date_range(
+        pops.prediction_table(tables.prediction_log(spark, root), None, ["name", "hazard_probability"]), start, end
+    )
     order = [F.desc("hazard_probability"), F.asc("asteroid_id"), F.asc("close_approach_date")]
     top = table.where(F.col("hazard_probability").isNotNull()).orderBy(*order).limit(k)
     # k rows: ranking them needs no partitioning.

@@ -91,7 +91,7 @@ def drift_summary(
     return drift.drift_summary(ks_drift(spark, root, as_of), drift_share, alert_threshold)
 
 
-def approx_ks_drift(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, bins: int = 1000) -> DataFrame:
+def approx_ks_drift(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, bins: int = 500) -> DataFrame:
     """Binned estimate of each feature's KS statistic, same windows as ks_drift."""
     w = Windows(as_of_date(as_of))
     wide = drift_input(tables.approach_log(spark, root), w)
@@ -118,7 +118,7 @@ def data_quality_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def recent_scores(preds_log: DataFrame, as_of) -> DataFrame:
     w = Windows(as_of_date(as_of))
-    table = pops.prediction_table(preds_log, w.as_of)
+    table = pops.prediction_table(preds_log, w.as_of, ["predicted_hazardous", "hazard_probability"])
     return table.where(F.col("close_approach_date") >= date_lit(w.current[0]))
 
 
@@ -130,13 +130,13 @@ def prediction_distribution(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF)
 
 def prediction_distribution_daily(spark: SparkSession, root: str) -> DataFrame:
     """The score distribution per approach day over the whole prediction table."""
-    table = pops.prediction_table(tables.prediction_log(spark, root))
+    table = pops.prediction_table(tables.prediction_log(spark, root), None, ["predicted_hazardous", "hazard_probability"])
     return pops.score_distribution(table, by=["close_approach_date"])
 
 
 def lagged_predictions(preds_log: DataFrame, w: Windows) -> DataFrame:
     start, end = w.lagged
-    table = pops.prediction_table(preds_log, w.as_of)
+    table = pops.prediction_table(preds_log, w.as_of, ["predicted_hazardous", "hazard_probability"])
     return table.where(F.col("close_approach_date").between(date_lit(start), date_lit(end)))
 
 
@@ -144,7 +144,9 @@ def lagged_pairs(log: DataFrame, preds_log: DataFrame, as_of) -> DataFrame:
     """Month-old predictions joined to the labels now known for the same approaches."""
     w = Windows(as_of_date(as_of))
     start, end = w.lagged
-    labels = between_days(features_as_of(log, w.as_of), start, end).select(*schemas.APPROACH_KEYS, schemas.LABEL)
+    labels = between_days(
+        ft.build_feature_table(ft.ingested_before(log, w.as_of), [schemas.LABEL]), start, end
+    ).select(*schemas.APPROACH_KEYS, schemas.LABEL)
     preds = lagged_predictions(preds_log, w).select(*schemas.APPROACH_KEYS, "predicted_hazardous", "hazard_probability")
     return preds.join(labels, schemas.APPROACH_KEYS).select(
         *schemas.APPROACH_KEYS, "predicted_hazardous", "hazard_probability", schemas.LABEL
@@ -183,8 +185,10 @@ def lagged_performance(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> D
 
 def labelled_predictions(spark: SparkSession, root: str) -> DataFrame:
     """The whole prediction table joined to the whole feature table's labels."""
-    table = pops.prediction_table(tables.prediction_log(spark, root))
-    labels = ft.build_feature_table(tables.approach_log(spark, root)).select(*schemas.APPROACH_KEYS, schemas.LABEL)
+    table = pops.prediction_table(
+        tables.prediction_log(spark, root), None, ["model_version", "predicted_hazardous", "hazard_probability"]
+    )
+    labels = ft.build_feature_table(tables.approach_log(spark, root), [schemas.LABEL])
     return table.join(labels, schemas.APPROACH_KEYS)
 
 
