@@ -69,15 +69,11 @@ def ks_test(
     counts = materialize(counts)
     cum = running_totals(counts, by, value_col, ["r", "c"], buckets)
     big = "decimal(38,0)"
-    per = cum.groupBy(*by).agg(
-        F.sum("r").alias("n_reference"),
-        F.sum("c").alias("n_current"),
-    )
-    gaps = cum.join(per, by).select(
+    gaps = cum.select(
         *by,
-        "n_reference",
-        "n_current",
-        F.abs(F.col("cum_r").cast(big) * F.col("n_current").cast(big) - F.col("cum_c").cast(big) * F.col("n_reference").cast(big)).alias("gap"),
+        F.col("tot_r").alias("n_reference"),
+        F.col("tot_c").alias("n_current"),
+        F.abs(F.col("cum_r").cast(big) * F.col("tot_c").cast(big) - F.col("cum_c").cast(big) * F.col("tot_r").cast(big)).alias("gap"),
     )
     stat = gaps.groupBy(*by, "n_reference", "n_current").agg(F.max("gap").alias("dnum"))
     stat = stat.where((F.col("n_reference") >= 2) & (F.col("n_current") >= 2))

@@ -21,11 +21,15 @@ ROWS_PER_BUCKET = 2_000_000
 MAX_BUCKETS = 256
 
 
-def bucket_count(df: DataFrame) -> int:
-    """About one bucket per two million distinct values, at most 256.
-    ``df`` should be a materialized (checkpointed) table, so counting it is
-    a cheap read."""
-    rows = df.count()
+def bucket_count(df: DataFrame, by: Sequence[str]) -> int:
+    """About one bucket per two million rows of the largest group, at most
+    256. ``df`` should be a materialized (checkpointed) table, so sizing it
+    is a cheap read."""
+    by = list(by)
+    if by:
+        rows = df.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
+    else:
+        rows = df.count()
     return max(1, min(MAX_BUCKETS, -(-rows // ROWS_PER_BUCKET)))
 
 
@@ -37,16 +41,22 @@ def running_totals(
     buckets: int | None = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """For rows unique per (by, order_col), append ``cum_<v>``: the sum of
-    ``v`` over rows of the same group with order_col <= this row's.
+    ``v`` over rows of the same group with order_col <= this row's, and
+    ``tot_<v>``, the group total.
 
-    ``buckets`` of None sizes the buckets from the row count; with a single
-    bucket each group is one window partition."""
+    ``buckets`` of None sizes the buckets from the largest group; with a
+    single bucket each group is one window partition."""
     by = list(by)
     if buckets is None:
-        buckets = bucket_count(df)
+        buckets = bucket_count(df, by)
     if buckets <= 1:
-        upto = Window.partitionBy(*by).orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
-        return df.select("*", *[F.sum(v).over(upto).alias(f"cum_{v}") for v in value_cols])
+        group = Window.partitionBy(*by)
+        upto = group.orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+        return df.select(
+            "*",
+            *[F.sum(v).over(upto).alias(f"cum_{v}") for v in value_cols],
+            *[F.sum(v).over(group).alias(f"tot_{v}") for v in value_cols],
+        )
     probs = [i / buckets for i in range(1, buckets)]
     edges = df.groupBy(*by).agg(F.percentile_approx(order_col, probs, 10000).alias("_edges"))
     # groups x buckets doubles: bounded by the number of groups, which the
@@ -56,8 +66,12 @@ def running_totals(
     keyed = keyed.withColumn("_bucket", F.coalesce(bucket, F.lit(0))).drop("_edges")
     sums = keyed.groupBy(*by, "_bucket").agg(*[F.sum(v).alias(f"_tot_{v}") for v in value_cols])
     below = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*by)
     offsets = sums.select(
-        *by, "_bucket", *[F.coalesce(F.sum(f"_tot_{v}").over(below), F.lit(0)).alias(f"_off_{v}") for v in value_cols]
+        *by,
+        "_bucket",
+        *[F.coalesce(F.sum(f"_tot_{v}").over(below), F.lit(0)).alias(f"_off_{v}") for v in value_cols],
+        *[F.sum(f"_tot_{v}").over(whole).alias(f"tot_{v}") for v in value_cols],
     )
     within = Window.partitionBy(*by, "_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
     local = keyed.select(
@@ -67,4 +81,5 @@ def running_totals(
     return out.select(
         *[c for c in df.columns],
         *[(F.col(f"_off_{v}") + F.col(f"_run_{v}")).alias(f"cum_{v}") for v in value_cols],
+        *[F.col(f"tot_{v}") for v in value_cols],
     )

@@ -143,6 +143,11 @@ class KeyedTable:
         self._write(df, dynamic=False)
 
     def _write(self, df: DataFrame, dynamic: bool) -> None:
+        if self.partition_by:
+            # Range-cluster by (partition, key): each task writes a contiguous
+            # slice of partitions, so the file count stays near tasks +
+            # partitions, and a large partition is still split across tasks.
+            df = df.repartitionByRange(*self._partition_names, *self.keys)
         writer = df.write.mode("overwrite")
         if self.partition_by:
             writer = writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static")
