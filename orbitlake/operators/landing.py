@@ -64,6 +64,18 @@ def window_listing_counts(listings: DataFrame) -> DataFrame:
     )
 
 
+def approx_distinct_per_day(listings: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Per feed day: exact listings with an id, and a HyperLogLog++ estimate
+    of distinct ids (relative standard deviation ``rsd``)."""
+    ids = listings.select("feed_date", records.object_id(F.col("obj")).alias("asteroid_id")).where(
+        F.col("asteroid_id").isNotNull()
+    )
+    return ids.groupBy("feed_date").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.approx_count_distinct("asteroid_id", rsd).cast("double").alias("distinct_objects"),
+    )
+
+
 def envelope_check(responses: DataFrame) -> DataFrame:
     """One row per response: status and body checks against the requested window."""
     parsed = responses.withColumn(

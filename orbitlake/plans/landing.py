@@ -49,15 +49,23 @@ def feed_window(
     """Listing counts per (feed_date, asteroid_id) in an inclusive day window,
     by default the week before the run date (the day after the latest landed
     feed day)."""
-    if start is None or end is None:
-        as_of = as_date(as_of) or run_date_after_feeds(spark, root)
-        week = ops.week_window(None, as_of)
-        start = start or week[0]
-        end = end or (as_date(start) + dt.timedelta(days=6) if start != week[0] else week[1])
+    start, end = as_date(start), as_date(end)
+    if start is None and end is None:
+        start, end = ops.week_window(None, as_date(as_of) or run_date_after_feeds(spark, root))
+    elif end is None:
+        end = start + dt.timedelta(days=6)
+    elif start is None:
+        start = end - dt.timedelta(days=6)
     listings = ops.in_day_window(landed.feed_listings(tables.feed_responses(spark, root)), start, end)
     return ops.window_listing_counts(listings)
 
 
+def approx_distinct_objects_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed day: listings with an id, and an estimate of distinct objects
+    (within a few percent) that needs no exact distinct shuffle."""
+    return ops.approx_distinct_per_day(landed.feed_listings(tables.feed_responses(spark, root)))
+
+
 def feed_envelope_check(spark: SparkSession, root: str) -> DataFrame:
     """Per response: status, declared against actual listings, and day keys
     against the requested window."""

@@ -302,3 +302,4 @@ def _null_profile() -> str:
 
 
 REFERENCE_SQL["column_null_profile"] = _null_profile()
+

@@ -333,3 +333,38 @@ def test_running_totals_buckets_agree(spark):
     one = sorted(running_totals(df, ["g"], "o", ["v"], buckets=1).collect())
     many = sorted(running_totals(df, ["g"], "o", ["v"], buckets=6).collect())
     assert one == many
+
+
+def test_week_window():
+    from orbitlake.operators.landing import week_window
+
+    assert week_window("2024-01-01") == (dt.date(2024, 1, 1), dt.date(2024, 1, 7))
+    assert week_window(None, dt.date(2024, 6, 15)) == (dt.date(2024, 6, 8), dt.date(2024, 6, 14))
+
+
+def test_page_range(spark):
+    from orbitlake.operators.landing import page_range
+
+    fetches = spark.createDataFrame([(p, 100) for p in range(60)], "page_number int, total_pages bigint")
+    pages = sorted(r[0] for r in page_range(fetches, 50, 2).select("page_number").collect())
+    assert pages == [50, 51]
+    assert page_range(fetches, 58, 0).count() == 2
+    short = spark.createDataFrame([(p, 55) for p in range(60)], "page_number int, total_pages bigint")
+    assert sorted(r[0] for r in page_range(short, 50, 10).select("page_number").collect()) == [50, 51, 52, 53, 54]
+
+
+def test_gate_flags(spark):
+    runs = spark.createDataFrame(
+        [(1, dt.datetime(2024, 1, 1), [("f1", 0.9)]), (2, dt.datetime(2024, 2, 1), [("f1", 0.5)])],
+        "model_version bigint, trained_at timestamp, metrics array<struct<key:string,value:double>>",
+    )
+    aliases = spark.createDataFrame(
+        [(1, "champion", 1, dt.datetime(2024, 1, 2))], "event_id bigint, alias string, model_version bigint, set_at timestamp"
+    )
+
+    def promote(**kw):
+        return {r["model_version"]: r["promote"] for r in reg.champion_gate(runs, aliases, **kw).collect()}
+
+    assert promote() == {1: True, 2: False}
+    assert promote(auto_promote=False) == {1: False, 2: False}
+    assert promote(auto_promote=False, force=True) == {1: True, 2: True}
