@@ -71,8 +71,11 @@ def in_date_range(df: DataFrame, start, end, col: str = "close_approach_date") -
 
 
 def scoring_summary(log: DataFrame) -> DataFrame:
-    """Per UTC scoring date: distinct rows scored, new and known objects, hazardous."""
-    distinct = log.select(*schemas.PREDICTION_LOG_COLUMNS).dropDuplicates()
+    """Per UTC scoring date: distinct rows scored, new and known objects, hazardous.
+
+    Rows equal in (asteroid_id, close_approach_date, scored_at) are copies,
+    so only that key is shuffled to drop repeats."""
+    distinct = log.select(*schemas.PREDICTION_LOG_COLUMNS).dropDuplicates([*schemas.APPROACH_KEYS, "scored_at"])
     return distinct.groupBy(utc_date(F.col("scored_at")).alias("scoring_date")).agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(F.col("source") == MODEL_PREDICTION).alias("new_objects"),

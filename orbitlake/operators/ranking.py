@@ -59,11 +59,17 @@ def running_totals(
         )
     probs = [i / buckets for i in range(1, buckets)]
     edges = df.groupBy(*by).agg(F.percentile_approx(order_col, probs, 10000).alias("_edges"))
-    # groups x buckets doubles: bounded by the number of groups, which the
-    # caller fixes (features, model versions), so it is broadcast.
-    keyed = df.join(F.broadcast(edges), by, "left") if by else df.crossJoin(F.broadcast(edges))
-    bucket = F.size(F.filter(F.array_distinct("_edges"), lambda e: e < F.col(order_col)))
-    keyed = keyed.withColumn("_bucket", F.coalesce(bucket, F.lit(0))).drop("_edges")
+    if by:
+        # groups x buckets doubles. Adaptive execution broadcasts it when its
+        # measured size is small and shuffles both sides otherwise.
+        keyed = df.join(edges, by, "left")
+        bucket = F.size(F.filter(F.array_distinct("_edges"), lambda e: e < F.col(order_col)))
+        keyed = keyed.withColumn("_bucket", F.coalesce(bucket, F.lit(0))).drop("_edges")
+    else:
+        # One row of at most 255 edges: compared as literals.
+        cut = sorted(set((edges.first() or [None])[0] or []))
+        bucket = sum((F.when(F.col(order_col) > F.lit(e), 1).otherwise(0) for e in cut), F.lit(0))
+        keyed = df.withColumn("_bucket", bucket)
     sums = keyed.groupBy(*by, "_bucket").agg(*[F.sum(v).alias(f"_tot_{v}") for v in value_cols])
     below = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*by)

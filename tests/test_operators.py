@@ -330,9 +330,11 @@ def test_replay_matches_sequential_gate(spark):
 def test_running_totals_buckets_agree(spark):
     rnd = random.Random(9)
     df = spark.createDataFrame([(rnd.choice("ab"), float(i), rnd.randint(0, 5)) for i in range(300)], "g string, o double, v int")
-    one = sorted(running_totals(df, ["g"], "o", ["v"], buckets=1).collect())
-    many = sorted(running_totals(df, ["g"], "o", ["v"], buckets=6).collect())
-    assert one == many
+    for by in (["g"], []):
+        data = df if by else df.where("g = 'a'")
+        one = sorted(running_totals(data, by, "o", ["v"], buckets=1).collect())
+        many = sorted(running_totals(data, by, "o", ["v"], buckets=6).collect())
+        assert one == many
 
 
 def test_week_window():
