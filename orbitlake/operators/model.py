@@ -6,21 +6,20 @@ NULL features works), assemble, and fit gradient-boosted trees with positive
 rows weighted by sqrt(negatives / positives).
 
 The fitted trees are small (at most rounds x 2^(depth+1) nodes), so their
-node table is read once from the saved model and compiled into Column
-expressions: each tree becomes a nested CASE WHEN over the feature array,
-which lets per-round margins be computed inside whole-stage codegen.
+node table is read back from the saved model; per-round margins of many rows
+are then computed with numpy inside each partition, and split gains are a
+grouped aggregate over the node table.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import Imputer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orbitlake import schemas
@@ -225,10 +224,3 @@ def split_gains(spark: SparkSession, gbt_path: str) -> DataFrame:
     ).select(F.get(names, F.col("_f")).alias("feature"), "splits", "gain")
 
 
-def probability_of(margin: Column) -> Column:
-    """The boosted-trees logistic link: p = 1 / (1 + exp(-2 margin))."""
-    return F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0) * margin))
-
-
-def sqrt_ratio(negatives: int, positives: int) -> float:
-    return math.sqrt(negatives / positives)

@@ -3,7 +3,6 @@
 import pytest
 
 from orbitlake import schemas
-from orbitlake.operators import drift
 from orbitlake.operators import feature_table as ft
 from orbitlake.plans import landing, monitoring
 from orbitlake.plans.landing_sql import FEED_LISTINGS

@@ -370,3 +370,15 @@ def test_gate_flags(spark):
     assert promote() == {1: True, 2: False}
     assert promote(auto_promote=False) == {1: False, 2: False}
     assert promote(auto_promote=False, force=True) == {1: True, 2: True}
+
+
+def test_ranked_report_rounds_half_to_even(spark):
+    import numpy as np
+
+    from orbitlake.functions.display import hazard_percent
+
+    rnd = random.Random(4)
+    probs = [0.00125, 0.01015, 0.5, 0.123456] + [rnd.random() for _ in range(200)]
+    df = spark.createDataFrame([(p,) for p in probs], "p double")
+    got = [r[0] for r in df.select(hazard_percent(F.col("p"))).collect()]
+    assert got == [float(np.round(p * 100, 2)) for p in probs]

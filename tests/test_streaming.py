@@ -4,8 +4,6 @@ that sees replayed files changes nothing."""
 import os
 
 import pyarrow.parquet as pq
-import pytest
-from pyspark.sql import functions as F
 
 from orbitlake import schemas
 from orbitlake.operators import feature_table as ft
