@@ -133,3 +133,16 @@ def ranked_report(preds: DataFrame, k: int | None = None) -> DataFrame:
         F.col("source").alias("Source"),
         F.col("asteroid_id").alias("ID"),
     )
+
+
+def ranked_report_query(spark: SparkSession, root: str, start=None, end=None, k: int | None = None) -> DataFrame:
+    """Dashboard rows of a date range (default: all history), ranked by
+    probability with display columns; ``k`` keeps the top rows."""
+    table = pops.in_date_range(pops.prediction_table(tables.prediction_log(spark, root)), start, end)
+    return ranked_report(table, k)
+
+
+def dashboard_job(spark: SparkSession, root: str, start=None, end=None, k: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """What the dashboard shows for a range or all history: the headline
+    summary and the ranked rows."""
+    return dashboard_summary(spark, root, start, end), ranked_report_query(spark, root, start, end, k)

@@ -55,3 +55,13 @@ def model_runs(spark: SparkSession, root: str) -> DataFrame:
 
 def model_aliases(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "model_aliases", schemas.MODEL_ALIASES_SCHEMA)
+
+
+def feature_view(table: DataFrame, labels: list[str] | None = None, name: str | None = None) -> DataFrame:
+    """A read view over a stored table: every column except the declared
+    labels (batch reads for scoring and monitoring leave them out), and,
+    with ``name``, a temporary view for SQL users."""
+    view = table.drop(*(labels or []))
+    if name:
+        view.createOrReplaceTempView(name)
+    return view

@@ -382,3 +382,29 @@ def test_ranked_report_rounds_half_to_even(spark):
     df = spark.createDataFrame([(p,) for p in probs], "p double")
     got = [r[0] for r in df.select(hazard_percent(F.col("p"))).collect()]
     assert got == [float(np.round(p * 100, 2)) for p in probs]
+
+
+def test_ranked_report_order_and_columns(spark):
+    from orbitlake.plans.dashboard import ranked_report
+
+    rows = [
+        ("b", "B", dt.date(2024, 1, 2), dt.date(2020, 1, 1), 1, 0.9, "1", "nasa_catalog"),
+        ("a", "A", dt.date(2024, 1, 1), None, 0, None, "1", "nasa_catalog"),
+        ("c", "C", dt.date(2024, 1, 3), dt.date(2021, 1, 1), 0, 0.2, "1", "model_prediction"),
+    ]
+    df = spark.createDataFrame(rows, "asteroid_id string, name string, close_approach_date date, first_observation_date date, "
+                               "predicted_hazardous int, hazard_probability double, model_version string, source string")
+    out = ranked_report(df).collect()
+    assert [r["ID"] for r in out] == ["b", "c", "a"]
+    assert list(out[0].asDict()) == ["Asteroid", "Close Approach", "Discovered", "Status", "Hazard %", "Source", "ID"]
+    assert (out[0]["Status"], out[0]["Hazard %"], out[2]["Status"]) == ("Hazardous", 90.0, "Safe")
+    assert ranked_report(df.limit(0)).columns == list(out[0].asDict())
+
+
+def test_feature_view_drops_labels(spark):
+    from orbitlake.sources.tables import feature_view
+
+    df = spark.createDataFrame([("a", 1, 0.5)], "asteroid_id string, is_potentially_hazardous int, moid_au double")
+    view = feature_view(df, ["is_potentially_hazardous"], name="features_view_test")
+    assert view.columns == ["asteroid_id", "moid_au"]
+    assert spark.sql("SELECT count(*) FROM features_view_test").first()[0] == 1
