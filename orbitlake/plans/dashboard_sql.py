@@ -14,7 +14,7 @@ LEFT JOIN model_runs r USING (model_version)""" % strict_date("list_filter(r.par
 
 CURRENT_CHAMPION = CHAMPION % ""
 
-REFERENCE_SQL = {
+EXPECTED_SQL = {
     "provenance_tag": f"""
 WITH c AS ({CURRENT_CHAMPION})
 SELECT f.asteroid_id, f.close_approach_date, f.first_observation_date,

@@ -74,7 +74,7 @@ SELECT * EXCLUDE (rn) FROM r WHERE rn = 1
 # The default day of the upsert queries (see plans.defaults).
 _NEXT_DAY = "TIMESTAMPTZ '2025-07-02 00:00:00+00'"
 
-REFERENCE_SQL = {
+EXPECTED_SQL = {
     "feature_table_build": feature_table(),
     "dedup_table_build": latest_table(),
     "feature_table_upsert": feature_table(f"ingested_at < {_NEXT_DAY}"),

@@ -138,7 +138,7 @@ orbits AS (
   FROM chosen_lookup
 )"""
 
-REFERENCE_SQL = {
+EXPECTED_SQL = {
     "feed_records": f"""
 WITH {FEED_LISTINGS}
 SELECT response_id, feed_date, position, json_extract_string(o, '$.id') AS asteroid_id,
@@ -301,5 +301,5 @@ def _null_profile() -> str:
     return "\nUNION ALL\n".join(parts)
 
 
-REFERENCE_SQL["column_null_profile"] = _null_profile()
+EXPECTED_SQL["column_null_profile"] = _null_profile()
 

@@ -103,7 +103,7 @@ LABELLED = f"""
 SELECT p.*, f.is_potentially_hazardous
 FROM ({prediction_table()}) p JOIN ({feature_table()}) f USING (asteroid_id, close_approach_date)"""
 
-REFERENCE_SQL = {
+EXPECTED_SQL = {
     "data_quality": quality(f"SELECT * FROM ({F_T}) WHERE close_approach_date >= {T} - 7 AND close_approach_date < {T}"),
     "data_quality_daily": quality(feature_table(), by="close_approach_date"),
     "prediction_distribution": distribution(f"SELECT * FROM ({P_T}) WHERE close_approach_date >= {T} - 7"),

@@ -6,7 +6,7 @@ from orbitlake.plans.dashboard_sql import CURRENT_CHAMPION
 
 SCORE = "coalesce(list_filter(metrics, lambda x: x.key = 'f1')[1].value, 0.0)"
 
-REFERENCE_SQL = {
+EXPECTED_SQL = {
     "current_champion": CURRENT_CHAMPION,
     "champion_gate": f"""
 WITH runs AS (SELECT model_version, trained_at, {SCORE} AS score FROM model_runs),

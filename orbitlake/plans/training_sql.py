@@ -15,7 +15,7 @@ SELECT *, {SPLIT} AS split
 FROM ({latest_table("ingested_at < TIMESTAMPTZ '2025-07-01 00:00:00+00'")})
 WHERE first_observation_date <= DATE '2025-06-24'"""
 
-REFERENCE_SQL = {
+EXPECTED_SQL = {
     "training_set": TRAINING_SET,
     "class_weight": f"""
 SELECT count(*) FILTER (WHERE is_potentially_hazardous = 0) AS negatives,

@@ -120,19 +120,37 @@ class KeyedTable:
         if not self.exists():
             self._write(batch, dynamic=False)
             return True
-        stored = self._with_partitions(self.read())
         gone = batch.select(*self.keys)
         if replace_keys is not None:
             gone = gone.unionByName(replace_keys.select(*self.keys))
         if parts:
-            touched = self._with_partitions(gone).select(*parts).distinct()
-            stored = stored.join(touched, parts, "left_semi")
+            stored = self._stored_partitions(self._with_partitions(gone))
+        else:
+            stored = self.read()
         merged = stored.join(gone.distinct(), self.keys, "left_anti").unionByName(batch)
         checkpoint_root(self.spark)
         merged = merged.checkpoint(eager=True)
         self._write(merged, dynamic=bool(parts))
         return True
 
+    def _stored_partitions(self, touched_rows: DataFrame) -> DataFrame:
+        """Stored rows of the partitions ``touched_rows`` fall in, read by
+        filtering the physical partition columns, so only those folders are
+        scanned. The touched values (months) are bounded by the calendar."""
+        parts = self._partition_names
+        raw = self.spark.read.parquet(self.path)
+        for name in parts:
+            values = [r[0] for r in touched_rows.select(name).distinct().collect()]
+            present = [v for v in values if v is not None]
+            cond = F.col(name).cast("string").isin(present) if present else F.lit(False)
+            if len(present) < len(values):
+                cond = cond | F.col(name).isNull()
+            raw = raw.where(cond)
+        return raw.select(
+            *[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields],
+            *[F.col(n).cast("string").alias(n) for n in parts],
+        )
+
     def replace(self, df: DataFrame) -> None:
         """Write ``df`` as the whole table."""
         cols = [f.name for f in self.schema.fields]

@@ -58,6 +58,12 @@ def run_available(stream: DataFrame, handler, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+# Version state is partitioned like the feature table, so a micro-batch
+# rewrites only the approach months it touches.
+def _by_month():
+    return [("approach_month", F.date_format(F.col("close_approach_date"), "yyyy-MM"))]
+
+
 def merge_by_version(table: KeyedTable, batch: DataFrame, keys: list[str], version: list[str]) -> DataFrame:
     """Per key of ``batch``: the stored row or a batch row, whichever has the
     greatest ``version``. Returns the winners (to be upserted)."""
@@ -89,7 +95,9 @@ def approach_log_stream(
     """Maintain both feature tables from the approach log read as a stream."""
     store = store or FeatureStore.fresh(spark, "approach-stream")
     checkpoint_root(spark)
-    state = KeyedTable(spark, os.path.join(store.root, "_approach_versions"), schemas.APPROACH_KEYS, APPROACH_STATE)
+    state = KeyedTable(
+        spark, os.path.join(store.root, "_approach_versions"), schemas.APPROACH_KEYS, APPROACH_STATE, partition_by=_by_month()
+    )
     version = ["_ingested_at", "_batch_id"]
 
     def handle(batch: DataFrame, _epoch: int) -> None:
@@ -134,7 +142,9 @@ def ingest_feed_stream(
     """
     store = store or FeatureStore.fresh(spark, "feed-stream")
     checkpoint_root(spark)
-    state = KeyedTable(spark, os.path.join(store.root, "_listing_versions"), schemas.APPROACH_KEYS, LISTING_STATE)
+    state = KeyedTable(
+        spark, os.path.join(store.root, "_listing_versions"), schemas.APPROACH_KEYS, LISTING_STATE, partition_by=_by_month()
+    )
     version = ["_fetched_at", "_response_id", "_position"]
     lookups = tables.lookups(spark, root)
 

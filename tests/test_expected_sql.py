@@ -1,4 +1,4 @@
-"""Each query with a reference statement returns what DuckDB returns for
+"""Each query with an expected-result statement returns what DuckDB returns for
 it over the same tables."""
 
 import pytest
@@ -32,7 +32,7 @@ MODULES = [
 
 CASES = []
 for module, sql_module in MODULES:
-    for name, sql in sql_module.REFERENCE_SQL.items():
+    for name, sql in sql_module.EXPECTED_SQL.items():
         fn = getattr(module, name, None) or getattr(streaming, name)
         CASES.append(pytest.param(fn, sql, id=name))
 
@@ -49,5 +49,5 @@ def connection(folder):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("query, sql", CASES)
-def test_matches_reference(spark, folder, query, sql):
+def test_matches_expected_sql(spark, folder, query, sql):
     assert_same(query(spark, data_dir(folder)), connection(folder), sql)
