@@ -142,6 +142,9 @@ def ingest_feed_daily(
 ) -> DataFrame:
     """Daily ingest of one feed day (default: the latest landed day)."""
     day = as_date(day) or latest_feed_day(spark, root)
+    if day is None:
+        # Nothing has landed: nothing to ingest or write.
+        return spark.createDataFrame([], schemas.FEATURE_TABLE_SCHEMA)
     store = store or FeatureStore.fresh(spark, "daily")
     result = run_feed_ingest(spark, tables.feed_responses(spark, root), tables.lookups(spark, root), day, day, store)
     return result.rows
@@ -156,8 +159,12 @@ def ingest_feed_weekly(
 ) -> DataFrame:
     """Weekly catch-up ingest of [start, start + 6], by default the week
     before the run date (the day after the latest landed feed day)."""
-    if start is None:
-        as_of = as_date(as_of) or (latest_feed_day(spark, root) + ONE_DAY)
+    if start is None and as_of is None:
+        last = latest_feed_day(spark, root)
+        if last is None:
+            # Nothing has landed: nothing to ingest or write.
+            return spark.createDataFrame([], schemas.FEATURE_TABLE_SCHEMA)
+        as_of = last + ONE_DAY
     start, end = lops.week_window(start, as_of)
     store = store or FeatureStore.fresh(spark, "weekly")
     result = run_feed_ingest(spark, tables.feed_responses(spark, root), tables.lookups(spark, root), start, end, store)

@@ -51,7 +51,10 @@ def feed_window(
     feed day)."""
     start, end = as_date(start), as_date(end)
     if start is None and end is None:
-        start, end = ops.week_window(None, as_date(as_of) or run_date_after_feeds(spark, root))
+        run_date = as_date(as_of) or run_date_after_feeds(spark, root)
+        if run_date is None:
+            return ops.window_listing_counts(landed.feed_listings(tables.feed_responses(spark, root)).limit(0))
+        start, end = ops.week_window(None, run_date)
     elif end is None:
         end = start + dt.timedelta(days=6)
     elif start is None:

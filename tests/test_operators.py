@@ -408,3 +408,35 @@ def test_feature_view_drops_labels(spark):
     view = feature_view(df, ["is_potentially_hazardous"], name="features_view_test")
     assert view.columns == ["asteroid_id", "moid_au"]
     assert spark.sql("SELECT count(*) FROM features_view_test").first()[0] == 1
+
+
+def test_ingest_with_nothing_landed_writes_nothing(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from orbitlake.plans import ingest, landing
+    from orbitlake.sources.store import FeatureStore
+
+    # Made-up landing folder: only a rate-limited response arrived.
+    folder = tmp_path / "landed"
+    folder.mkdir()
+    pq.write_table(
+        pa.table(
+            {
+                "response_id": pa.array([1], pa.int64()),
+                "fetched_at": pa.array([dt.datetime(2025, 1, 2)], pa.timestamp("us", tz="UTC")),
+                "start_date": ["2025-01-01"],
+                "end_date": ["2025-01-01"],
+                "http_status": pa.array([429], pa.int32()),
+                "body": ['{"error": {"code": "OVER_RATE_LIMIT"}}'],
+            }
+        ),
+        str(folder / "neo_feed_responses.parquet"),
+    )
+    store = FeatureStore(spark, str(tmp_path / "s"))
+    assert ingest.ingest_feed_daily(spark, str(folder), store=store).count() == 0
+    assert ingest.ingest_feed_weekly(spark, str(folder), store=store).count() == 0
+    assert landing.feed_window(spark, str(folder)).count() == 0
+    assert not store.features.exists()
+    row = landing.feed_envelope_check(spark, str(folder)).first()
+    assert (row["ok_status"], row["element_count"], row["count_matches"]) == (False, None, False)
