@@ -314,3 +314,60 @@ def scoring_job_range(
     as_of = as_date(as_of) or (end + ONE_DAY)
     store = store or FeatureStore.fresh(spark, "rescoring")
     return run_scoring(spark, root, start, end + ONE_DAY, as_of, store)
+
+
+# ---------------------------------------------------------------- backtest
+
+
+def sundays(first: dt.date, last: dt.date) -> list[dt.date]:
+    """Every Sunday from ``first`` to ``last`` (a calendar list, not data)."""
+    start = first + dt.timedelta(days=(6 - first.weekday()) % 7)
+    return [start + dt.timedelta(days=7 * k) for k in range(((last - start).days // 7) + 1) if start <= last]
+
+
+def weekly_retrain_backtest(
+    spark: SparkSession,
+    root: str,
+    first=dt.date(2024, 1, 7),
+    last=dt.date(2025, 12, 21),
+    params: mdl.TreeParams = mdl.TreeParams(),
+) -> DataFrame:
+    """For every Sunday S in [first, last]: fit on the training set as of S
+    (cutoff S - 7 days), then score the approaches dated in the next week
+    [S, S + 7) as ingested by S + 7, and evaluate them against their labels.
+
+    Each week is one distributed fit; the loop runs over calendar weeks,
+    never over data. One row per week: week_start, training_cutoff,
+    train_rows, scored_rows, tp, fp, tn, fn, f1, roc_auc (NULL with one
+    class or nothing to score).
+    """
+    log = tables.approach_log(spark, root)
+    out = []
+    for sunday in sundays(as_date(first), as_date(last)):
+        cutoff = sunday - dt.timedelta(days=7)
+        data = build_training_set(log, sunday, cutoff)
+        train = data.where(F.col("split") == "train")
+        counts = train.agg(
+            F.count_if(F.col(schemas.LABEL) == 0).alias("neg"), F.count_if(F.col(schemas.LABEL) == 1).alias("pos")
+        ).first()
+        nxt = sunday + dt.timedelta(days=7)
+        week = ft.build_feature_table(ft.ingested_before(log, nxt)).where(
+            (F.col("close_approach_date") >= date_lit(sunday)) & (F.col("close_approach_date") < date_lit(nxt))
+        )
+        if not counts["neg"] or not counts["pos"]:
+            out.append((sunday, cutoff, counts["neg"] + counts["pos"], week.count(), None, None, None, None, None, None))
+            continue
+        model = mdl.fit(train, (counts["neg"] / counts["pos"]) ** 0.5, params, rows=counts["neg"] + counts["pos"])
+        scored = mdl.score(model, week)
+        conf = metrics.confusion(scored, schemas.LABEL, "predicted_hazardous").first()
+        auc = metrics.roc_auc(scored, schemas.LABEL, "hazard_probability").first()
+        n = conf["tp"] + conf["fp"] + conf["tn"] + conf["fn"]
+        out.append(
+            (sunday, cutoff, counts["neg"] + counts["pos"], n, conf["tp"], conf["fp"], conf["tn"], conf["fn"],
+             conf["f1"] if n else None, auc["roc_auc"] if auc else None)
+        )
+    return spark.createDataFrame(
+        out,
+        "week_start date, training_cutoff date, train_rows bigint, scored_rows bigint, tp bigint, fp bigint, "
+        "tn bigint, fn bigint, f1 double, roc_auc double",
+    )

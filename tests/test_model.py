@@ -94,3 +94,19 @@ def test_training_job_laws(spark, root, fitted, tmp_path):
     assert len(runs) == 1 and runs[0]["model_version"] == 29
     cutoff = [p["value"] for p in runs[0]["params"] if p["key"] == "training_cutoff"]
     assert cutoff == ["2025-06-24"]
+
+
+def test_weekly_backtest_two_weeks(spark, root):
+    params = mdl.TreeParams(rounds=5)
+    rows = training.weekly_retrain_backtest(spark, root, dt.date(2025, 6, 1), dt.date(2025, 6, 14), params).collect()
+    assert [r["week_start"] for r in rows] == [dt.date(2025, 6, 1), dt.date(2025, 6, 8)]
+    for r in rows:
+        assert r["training_cutoff"] == r["week_start"] - dt.timedelta(days=7)
+        assert r["tp"] + r["fp"] + r["tn"] + r["fn"] == r["scored_rows"] > 0
+        assert r["roc_auc"] is None or 0.0 <= r["roc_auc"] <= 1.0
+
+
+def test_sundays():
+    assert training.sundays(dt.date(2025, 6, 2), dt.date(2025, 6, 22)) == [
+        dt.date(2025, 6, 8), dt.date(2025, 6, 15), dt.date(2025, 6, 22)
+    ]
