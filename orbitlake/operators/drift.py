@@ -31,8 +31,8 @@ EXACT_LIMIT = 10_000
 
 @pandas_udf(T.DoubleType())
 def _exact_pvalues(n: pd.Series, m: pd.Series, dnum: pd.Series) -> pd.Series:
-    # Spark evaluates the UDF on every row, also where the limit form is
-    # used, so large samples are skipped here.
+    # Path counting costs n * m steps, so larger samples are refused here
+    # (they take the limit form).
     return pd.Series(
         [ks_exact_pvalue(int(a), int(b), int(d)) if a * b < EXACT_LIMIT else None for a, b, d in zip(n, m, dnum)],
         dtype="float64",

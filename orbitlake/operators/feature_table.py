@@ -91,25 +91,10 @@ def build_feature_table(log: DataFrame, columns: list[str] | None = None) -> Dat
         carried += [c for c in _DERIVATION_INPUTS if c not in carried]
     latest = latest_versions(valid.select(*schemas.APPROACH_KEYS, *carried, "ingested_at", "batch_id"))
     if derived:
-        latest = with_derived_features_subset(latest)
+        latest = with_derived_features(latest)
     return latest.select(*schemas.APPROACH_KEYS, *wanted)
 
 
-def with_derived_features_subset(df: DataFrame) -> DataFrame:
-    from orbitlake.functions.features import clipped_ratio, energy_proxy, log_one_plus, mean_diameter
-
-    mean = mean_diameter(F.col("est_diameter_min_km"), F.col("est_diameter_max_km"))
-    energy = energy_proxy(mean, F.col("relative_velocity_kmh"))
-    return df.select(
-        "*",
-        mean.alias("est_diameter_mean_km"),
-        clipped_ratio(mean, F.col("miss_distance_km")).alias("diameter_to_distance_ratio"),
-        energy.alias("kinetic_energy_proxy"),
-        log_one_plus(F.col("miss_distance_km")).alias("log_miss_distance_km"),
-        log_one_plus(energy).alias("log_kinetic_energy_proxy"),
-    )
-
-
 def build_latest_table(features: DataFrame) -> DataFrame:
     """One row per asteroid: its feature row with the latest approach date."""
     return latest_per_entity(features).select(*schemas.FEATURE_TABLE_COLUMNS)

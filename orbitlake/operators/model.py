@@ -15,6 +15,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+import numpy as np
+import pandas as pd
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import Imputer, VectorAssembler
@@ -149,8 +152,6 @@ def read_forest(spark: SparkSession, gbt_path: str, weights: list[float]) -> For
 
 def _forest_arrays(forest: Forest):
     """Dense per-tree node arrays (feature, threshold, left, right, value)."""
-    import numpy as np
-
     size = max((max(t) + 1 for t in forest.trees if t), default=1)
     n = len(forest.trees)
     feat = np.zeros((n, size), dtype=np.int64)
@@ -177,9 +178,6 @@ def round_margins(model: PipelineModel, forest: Forest, df: DataFrame, label: st
     Trees are evaluated with numpy inside each partition; the forest (at
     most rounds x 2^(depth+1) nodes) travels with the task.
     """
-    import numpy as np
-    import pandas as pd
-
     arrays = _forest_arrays(forest)
     prepared = model.stages[1].transform(model.stages[0].transform(as_model_input(df)))
     rows = prepared.select(F.col(label).cast("int").alias("label"), vector_to_array("features").alias("x"))

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orbitlake import schemas
-from orbitlake.functions.values import as_date, date_lit
+from orbitlake.functions.display import hazard_percent, status_label
+from orbitlake.functions.values import as_date, date_lit, strict_date
 from orbitlake.operators import feature_table as ft
 from orbitlake.operators import predictions as pops
 from orbitlake.operators.latest import latest_per_key
+from orbitlake.operators.registry import param
 from orbitlake.plans.defaults import DEFAULT_AS_OF
 from orbitlake.plans.registry import resolve_champion
 from orbitlake.sources import tables
@@ -27,9 +29,6 @@ def provenance_tag(spark: SparkSession, root: str, version: int | None = None) -
         champ = resolve_champion(spark, root)
         cutoff = champ.training_cutoff if champ else None
     else:
-        from orbitlake.operators.registry import param
-        from orbitlake.functions.values import strict_date
-
         row = runs.where(F.col("model_version") == version).select(
             strict_date(param(F.col("params"), "training_cutoff")).alias("c")
         ).first()
@@ -119,8 +118,6 @@ def top_hazard_approaches(spark: SparkSession, root: str, k: int = 10, start=Non
 
 def ranked_report(preds: DataFrame, k: int | None = None) -> DataFrame:
     """Dashboard rows sorted by probability, with display columns."""
-    from orbitlake.functions.display import hazard_percent, status_label
-
     ordered = preds.orderBy(F.desc_nulls_last("hazard_probability"), *schemas.APPROACH_KEYS)
     if k is not None:
         ordered = ordered.limit(k)
