@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from orbitlake.plans.ingest_sql import feature_table, strict_date
+from orbitlake.plans.ingest_sql import feature_table
+from orbitlake.plans.sql_common import strict_date
 from orbitlake.plans.monitoring_sql import prediction_table
 
 CHAMPION = """

@@ -6,7 +6,7 @@ null, which is the distinction the validation rules turn on.
 
 from __future__ import annotations
 
-from orbitlake.plans.ingest_sql import strict_date
+from orbitlake.plans.sql_common import strict_date
 
 
 def lenient(expr: str) -> str:
@@ -303,3 +303,4 @@ def _null_profile() -> str:
 
 EXPECTED_SQL["column_null_profile"] = _null_profile()
 
+
