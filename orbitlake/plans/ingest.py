@@ -133,7 +133,7 @@ def run_feed_ingest(
 ) -> IngestResult:
     """Ingest the feed days [start, end]: quarantine rejects, upsert both tables."""
     listings, rejects, rows = feed_batch(responses, lookups, start, end)
-    store.quarantine.append(rejects)
+    store.quarantine.upsert(rejects)
     return write_batch(spark, rows, store, received=listings.count())
 
 
@@ -197,5 +197,5 @@ def ingest_backfill(
     """Backfill both feature tables from landed catalogue pages."""
     store = store or FeatureStore.fresh(spark, "backfill")
     rejects, rows = backfill_batch(tables.browse_pages(spark, root), start_page, max_pages)
-    store.quarantine.append(rejects)
+    store.browse_quarantine.upsert(rejects)
     return write_batch(spark, rows, store).rows

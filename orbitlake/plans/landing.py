@@ -35,7 +35,7 @@ def feed_reject_report(spark: SparkSession, root: str, store: FeatureStore | Non
     the quarantine table."""
     store = store or FeatureStore.fresh(spark, "quarantine")
     report = ops.reject_report(landed.feed_listings(tables.feed_responses(spark, root)))
-    store.quarantine.append(report)
+    store.quarantine.upsert(report)
     return store.quarantine.read()
 
 

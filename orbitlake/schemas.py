@@ -176,3 +176,23 @@ MODEL_ALIASES_SCHEMA = T.StructType(
         T.StructField("set_at", T.TimestampType()),
     ]
 )
+
+# Rejected landed objects, one row per listing (feed) or object (catalogue page).
+FEED_REJECT_SCHEMA = T.StructType(
+    [
+        T.StructField("response_id", T.LongType()),
+        T.StructField("feed_date", T.DateType()),
+        T.StructField("position", T.IntegerType()),
+        T.StructField("asteroid_id", T.StringType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
+BROWSE_REJECT_SCHEMA = T.StructType(
+    [
+        T.StructField("fetch_id", T.LongType()),
+        T.StructField("page_number", T.IntegerType()),
+        T.StructField("position", T.IntegerType()),
+        T.StructField("asteroid_id", T.StringType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)

@@ -213,7 +213,16 @@ class FeatureStore:
             schemas.PREDICTION_LOG_SCHEMA,
             partition_by=[("approach_month", month)],
         )
-        self.quarantine = AppendTable(spark, os.path.join(root, "ingest_quarantine"))
+        # Keyed by listing, so replaying an ingest leaves the quarantine as it was.
+        self.quarantine = KeyedTable(
+            spark,
+            os.path.join(root, "ingest_quarantine"),
+            ["response_id", "feed_date", "position"],
+            schemas.FEED_REJECT_SCHEMA,
+        )
+        self.browse_quarantine = KeyedTable(
+            spark, os.path.join(root, "backfill_quarantine"), ["fetch_id", "position"], schemas.BROWSE_REJECT_SCHEMA
+        )
         self.ingest_log = AppendTable(spark, os.path.join(root, "ingest_log"))
         self.monitoring = AppendTable(spark, os.path.join(root, "monitoring_metrics"))
         self.drift = AppendTable(spark, os.path.join(root, "feature_drift"))

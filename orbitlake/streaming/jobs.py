@@ -150,7 +150,7 @@ def ingest_feed_stream(
 
     def handle(batch: DataFrame, _epoch: int) -> None:
         listings = landed.feed_listings(batch)
-        store.quarantine.append(lops.reject_report(listings))
+        store.quarantine.upsert(lops.reject_report(listings))
         ids = listings.select(records.object_id(F.col("obj")).alias("asteroid_id")).distinct()
         orbits = lops.orbit_table(lookups.join(ids, "asteroid_id", "left_semi"))
         flat = lops.enrich_with_orbits(listings, orbits).where(F.col("asteroid_id").isNotNull())

@@ -440,3 +440,18 @@ def test_ingest_with_nothing_landed_writes_nothing(spark, tmp_path):
     assert not store.features.exists()
     row = landing.feed_envelope_check(spark, str(folder)).first()
     assert (row["ok_status"], row["element_count"], row["count_matches"]) == (False, None, False)
+
+
+def test_replayed_feed_ingest_changes_nothing(spark, tmp_path):
+    from orbitlake.plans import ingest
+    from orbitlake.sources.store import FeatureStore
+    from tests.compare import spark_rows
+    from tests.conftest import data_dir
+
+    root = data_dir("odd")
+    store = FeatureStore(spark, str(tmp_path / "s"))
+    ingest.ingest_feed_weekly(spark, root, store=store)
+    tables_once = [spark_rows(t.read(), t.read().columns) for t in (store.features, store.latest, store.quarantine)]
+    ingest.ingest_feed_weekly(spark, root, store=store)
+    tables_twice = [spark_rows(t.read(), t.read().columns) for t in (store.features, store.latest, store.quarantine)]
+    assert tables_once == tables_twice
