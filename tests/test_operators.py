@@ -455,3 +455,22 @@ def test_replayed_feed_ingest_changes_nothing(spark, tmp_path):
     ingest.ingest_feed_weekly(spark, root, store=store)
     tables_twice = [spark_rows(t.read(), t.read().columns) for t in (store.features, store.latest, store.quarantine)]
     assert tables_once == tables_twice
+
+
+def test_replayed_prediction_day_changes_nothing(spark, tmp_path):
+    from orbitlake.plans import dashboard
+    from orbitlake.sources import tables
+    from orbitlake.sources.store import FeatureStore
+    from tests.compare import spark_rows
+    from tests.conftest import data_dir
+
+    root = data_dir("odd")
+    day = dt.date(2025, 7, 1)
+    store = FeatureStore(spark, str(tmp_path / "p"))
+    store.predictions.upsert(pops.prediction_table(tables.prediction_log(spark, root), day))
+    once = dashboard.prediction_store_upsert(spark, root, day, store=store)
+    first = spark_rows(once, once.columns)
+    again = dashboard.prediction_store_upsert(spark, root, day, store=store)
+    assert spark_rows(again, again.columns) == first
+    whole = pops.prediction_table(tables.prediction_log(spark, root), day + dt.timedelta(days=1))
+    assert spark_rows(whole.select(*once.columns), once.columns) == first
