@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from orbitlake.llm import text_arrays as ta
 from orbitlake.llm.components import connected_components
-from orbitlake.llm.membership import bitmap, candidates
+from orbitlake.llm.membership import bitmap, candidates, flagged
 from orbitlake.sources.store import materialize
 
 WORDS = 4
@@ -293,3 +293,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.coalesce("component_id", "doc_id").alias("component_id"),
         F.coalesce(F.col("doc_id") == F.coalesce("component_id", "doc_id"), F.lit(False)).alias("kept"),
     )
+
+
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` with one document of each near-duplicate group, all columns
+    as they were. Rows without doc_id stay."""
+    dropped = near_duplicates(docs).where("not kept and doc_id is not null").select("doc_id").distinct()
+    dropped = materialize(dropped)
+    rows = flagged(docs, bitmap(dropped, "doc_id"), F.col("doc_id"), flag="_maybe")
+    rest = rows.where("_maybe").join(dropped, "doc_id", "left_anti")
+    return rows.where("not _maybe").unionByName(rest).select(*docs.columns)

@@ -21,6 +21,8 @@ _LOWER[65:91] += 32
 # Blank, tab, line feed, vertical tab, form feed, carriage return.
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
+#: Separators for words of letters and digits: every other ASCII character.
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _BYTE_CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
@@ -53,11 +55,13 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
     return _LOWER[data]
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of every word (a run without ASCII white space; no
-    word crosses a row), and the index of the first word of each row, with
-    the number of words at the end. ``offsets`` start at 0."""
-    solid = ~_SPACE[data]
+def word_spans(
+    data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = _SPACE
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of every word (a run without separators, by default
+    ASCII white space; no word crosses a row), and the index of the first word
+    of each row, with the number of words at the end. ``offsets`` start at 0."""
+    solid = ~separators[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     before = np.empty(len(data), bool)
@@ -79,17 +83,35 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(33))
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each byte range, equal for equal bytes anywhere.
-
-    Running sums of byte codes times powers of an odd base give every range's
-    polynomial by one subtraction; the inverse power removes its position."""
-    if len(_powers[0]) < len(data) + 1:
+def powers(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least ``count`` powers of an odd base, and of its inverse."""
+    if len(_powers[0]) < count:
         for i, base in enumerate((_BASE, _BASE_INVERSE)):
-            steps = np.full(len(data) + 1, base, np.uint64)
+            steps = np.full(count, base, np.uint64)
             steps[0] = 1
             _powers[i] = np.cumprod(steps)
-    power, inverse = _powers
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[data] * power[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+    return _powers[0], _powers[1]
+
+
+class SpanHashes:
+    """64-bit hashes of ranges of one array, equal for equal content.
+
+    Running sums of codes times powers of an odd base give every range's
+    polynomial by one subtraction; the inverse power removes its position."""
+
+    def __init__(self, codes: np.ndarray):
+        self.power, self.inverse = powers(len(codes) + 1)
+        self.sums = np.zeros(len(codes) + 1, np.uint64)
+        np.cumsum(codes * self.power[: len(codes)], out=self.sums[1:])
+
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self.sums[ends] - self.sums[starts]) * self.inverse[starts] + (ends - starts).astype(np.uint64))
+
+
+def byte_hashes(data: np.ndarray) -> SpanHashes:
+    return SpanHashes(_BYTE_CODES[data])
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hash of each byte range."""
+    return byte_hashes(data).of(starts, ends)
