@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from orbitlake.sources.store import materialize
 
 
+#: Edges of one task. Few edges in many tasks would cost a file for each at every shuffle.
+TASK_EDGES = 500_000
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, root) for every node of the edges (a, b); root is the smallest
     node that can be reached, and roots have a row of their own.
@@ -20,7 +24,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(
         edges.where("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent")).distinct()
     )
-    before = None
+    tasks = 1 + edges.count() // TASK_EDGES  # passes never add edges
+    edges, before = edges.coalesce(tasks), None
     while True:
         both = edges.select(F.col("node").alias("at"), F.col("parent").alias("near")).union(
             edges.select(F.col("parent").alias("at"), F.col("node").alias("near"))
@@ -30,7 +35,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         lowest = hung.groupBy("node").agg(F.min("parent").alias("low"))
         moved = hung.join(lowest, "node").select(F.col("parent").alias("node"), F.col("low").alias("parent"))
         edges = materialize(
-            moved.where("node != parent").union(lowest.select("node", F.col("low").alias("parent"))).distinct()
+            moved.where("node != parent")
+            .union(lowest.select("node", F.col("low").alias("parent")))
+            .distinct()
+            .coalesce(tasks)
         )
         now = edges.agg(F.count("*"), F.sum(F.hash("node", "parent").cast("decimal(38,0)"))).first()
         if now == before:
