@@ -25,7 +25,7 @@ SHARE = 1.5
 #: Most times that a source may be repeated.
 MAX_REPEATS = 2.0
 #: Documents of one key range, on average.
-RANGE_ROWS = 100_000
+RANGE_ROWS = 5_000
 #: Tables of up to this many sources are broadcast (about 10 MB).
 BROADCAST_SOURCES = 100_000
 
