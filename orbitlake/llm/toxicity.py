@@ -24,12 +24,15 @@ from pyspark.sql import functions as F
 from orbitlake.llm import text_arrays as ta
 
 #: Labelled texts to learn from, about so many of each label; more are not read.
-TOXIC_SAMPLE, CLEAN_SAMPLE = 4_000, 8_000
-WINDOW = 3
+TOXIC_SAMPLE, CLEAN_SAMPLE = 2_500, 4_000
+WINDOW = 2
 GRAMS = (3, 4, 5, 6)
 BUCKETS, WIDTH = 1 << 17, 8
+#: Words whose n-grams are held at once.
+CHUNK_WORDS = 50_000
 ROUNDS, STEPS, RATE = 5, 16, 0.05
-SHRINK = 1e-4
+#: Share of a vector that a step takes away, times the rate: what only one text supports fades.
+DECAY = 1.0
 
 
 class _Words:
@@ -59,11 +62,14 @@ class _Words:
             buckets.append(ta.mix(self.hashes.of(begin, begin + n) + marks))
         return np.concatenate(owners), (np.concatenate(buckets) & np.uint64(BUCKETS - 1)).astype(np.int64)
 
-    def weights(self, scores: np.ndarray, grams: tuple[np.ndarray, np.ndarray] | None = None) -> np.ndarray:
+    def weights(self, scores: np.ndarray) -> np.ndarray:
         """The average score of each distinct word's n-grams."""
-        owners, buckets = grams or self.grams(np.arange(len(self.keys)))
-        sums = np.bincount(owners, scores[buckets], len(self.keys))
-        return sums / np.maximum(np.bincount(owners, minlength=len(self.keys)), 1)
+        means = [np.zeros(0)]
+        for at in range(0, len(self.keys), CHUNK_WORDS):
+            words = np.arange(at, min(at + CHUNK_WORDS, len(self.keys)))
+            owners, buckets = self.grams(words)
+            means.append(np.bincount(owners, scores[buckets], len(words)) / np.bincount(owners, minlength=len(words)))
+        return np.concatenate(means)
 
     def worst(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """First word, length and average weight of the worst window of each
@@ -79,15 +85,33 @@ class _Words:
         return begin, length, (sums[begin + length] - sums[begin]) / np.maximum(length, 1)
 
 
+def _vocabulary(texts: pa.Array) -> _Words:
+    """All ``texts`` in one, slice by slice: only the distinct words are kept
+    as text, and a number for every word."""
+    tokens, sizes, seen, spelled = [], [], np.zeros(0, np.uint64), []
+    for i, j in ta.slices(ta.utf8(texts)[1]):
+        part = _Words(texts.slice(i, j - i))
+        tokens.append(part.keys[part.which])
+        sizes.append(np.diff(part.firsts))
+        new = np.flatnonzero(~np.isin(part.keys, seen))
+        seen = np.concatenate((seen, part.keys[new]))
+        raw = part.data.tobytes()
+        spelled += [raw[a:b] for a, b in zip(part.starts[new], part.ends[new], strict=True)]
+    words = _Words(pa.array([b" ".join(spelled).decode()], pa.large_string()))
+    words.which = np.searchsorted(words.keys, np.concatenate(tokens)).astype(np.int32)
+    words.firsts = np.concatenate(([0], np.cumsum(np.concatenate(sizes))))
+    return words
+
+
 def train(texts: pa.Array, labels: np.ndarray, seed: int = 5) -> tuple[np.ndarray, float]:
     """The trained score of each n-gram bucket, and the intercept."""
-    words = _Words(texts)
+    words = _vocabulary(texts)
     rng = np.random.default_rng(seed)
     vectors = rng.normal(0, 0.1, (BUCKETS, WIDTH)).astype(np.float32)
     softmax, bias = rng.normal(0, 0.1, (WIDTH, 2)).astype(np.float32), np.zeros(2, np.float32)
     # To begin with, a word is as suspicious as the share of toxic texts that have it.
     rows = np.repeat(np.arange(len(texts)), np.diff(words.firsts))
-    seen = np.unique(words.which * np.int64(len(texts)) + rows)
+    seen = np.unique(words.which * np.int64(len(texts)) + rows)  # each word once a text
     in_word, in_row = seen // len(texts), seen % len(texts)
     toxic = np.bincount(in_word, labels[in_row], len(words.keys))
     clean = np.bincount(in_word, 1 - labels[in_row], len(words.keys))
@@ -95,7 +119,6 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 5) -> tuple[np.ndarra
 
     state = [[np.zeros_like(x), np.zeros_like(x)] for x in (vectors, softmax, bias)]
     pool, step = set(), 0
-    grams = words.grams(np.arange(len(words.keys)))
     for _ in range(ROUNDS):
         begin, length, _ = words.worst(weights)
         pool = {w for w in pool if not labels[w[0]]} | {
@@ -132,13 +155,13 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 5) -> tuple[np.ndarra
             slope = np.add.reduceat(back[owners[by_bucket]], bucket_firsts)
             steps = ((vectors, some, slope), (softmax, slice(None), hidden.T @ error), (bias, slice(None), error.sum(axis=0)))
             for (value, rows_, grad), (first, second) in zip(steps, state, strict=True):
-                grad = grad + SHRINK / len(windows) * value[rows_]
                 first[rows_] = 0.9 * first[rows_] + 0.1 * grad
                 second[rows_] = 0.99 * second[rows_] + 0.01 * grad**2
                 scale = np.sqrt(second[rows_] / (1 - 0.99**step)) + 1e-8
+                value[rows_] *= 1 - RATE * DECAY
                 value[rows_] -= RATE * first[rows_] / (1 - 0.9**step) / scale
         scores = vectors @ (softmax[:, 1] - softmax[:, 0])
-        weights = words.weights(scores, grams)
+        weights = words.weights(scores)
     return (vectors @ (softmax[:, 1] - softmax[:, 0])).astype(np.float32), float(bias[1] - bias[0])
 
 
@@ -155,7 +178,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame) -> tuple[pa.Array, np.nd
     totals = {r[0]: r[1] for r in known.groupBy("toxic").count().collect()}
     part = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1e6
     share = F.when(F.col("toxic") == 1, TOXIC_SAMPLE / totals.get(1, 1)).otherwise(CLEAN_SAMPLE / totals.get(0, 1))
-    chosen = known.where(part < share)  # about 12,000 ids, whatever there is
+    chosen = known.where(part < share)  # about 6,500 ids, whatever there is
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "doc_id")
     table = rows.where("text is not null").dropDuplicates(["doc_id"]).orderBy("doc_id").select("text", "toxic").toArrow()
     texts = table.column("text").combine_chunks()
