@@ -109,11 +109,7 @@ class Vocabulary:
         keys = hashes.of(ends - np.array([len(n) for n in known]), ends)
         order = np.argsort(keys)
         self.keys, self.key_ids = keys[order], np.array(list(known.values()), np.int64)[order]
-        self.seen = np.zeros(1 << 22, bool)
-        self.seen[(keys & np.uint64(len(self.seen) - 1)).astype(np.int64)] = True
-        self.near = np.zeros(1 << 22, bool)
-        self.near[self._beside(_codes("".join(a for a, _ in neighbours)), _codes("".join(b for _, b in neighbours)))] = True
-        self.memo_keys, self.memo = np.full(_MEMO, -1, np.int64), np.zeros(_MEMO, bool)
+        self.neighbours = _codes("".join(a for a, _ in neighbours)), _codes("".join(b for _, b in neighbours))
 
         spelled = [n.replace(BLANK, " ").encode() for n in names]
         for i in ids:
@@ -123,6 +119,23 @@ class Vocabulary:
                 spelled[i] = b""
         self.bytes = np.frombuffer(b"".join(spelled), np.uint8)
         self.byte_offsets = np.concatenate(([0], np.cumsum([len(b) for b in spelled])))
+        self._make_filters()
+
+    def _make_filters(self) -> None:
+        """Large tables that speed the search up."""
+        self.seen = np.zeros(1 << 22, bool)
+        self.seen[(self.keys & np.uint64(len(self.seen) - 1)).astype(np.int64)] = True
+        self.near = np.zeros(1 << 22, bool)
+        self.near[self._beside(*self.neighbours)] = True
+        self.memo_keys, self.memo = np.full(_MEMO, -1, np.int64), np.zeros(_MEMO, bool)
+
+    def __getstate__(self) -> dict:
+        """Tasks are sent the pieces alone and make the filters themselves."""
+        return {k: v for k, v in self.__dict__.items() if k not in ("seen", "near", "memo_keys", "memo")}
+
+    def __setstate__(self, state: dict) -> None:
+        self.__dict__.update(state)
+        self._make_filters()
 
     def _beside(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return (ta.mix(left << np.uint64(32) | right) & np.uint64(len(self.near) - 1)).astype(np.int64)
