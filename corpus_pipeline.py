@@ -30,8 +30,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All columns of the mix, with token_ids and n_tokens."""
-    return pieces.encoded(docs).drop("decoded")
+    """The mix with token_ids and n_tokens; text is what the ids decode to."""
+    rest = [c for c in docs.columns if c != "text"]
+    return pieces.encoded(docs, keep=rest).withColumnRenamed("decoded", "text")
 
 
 STAGES = [

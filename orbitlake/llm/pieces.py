@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from orbitlake.llm import text_arrays as ta
 
 BLANK = "▁"
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 3 << 20
 _NONE = np.iinfo(np.int64).max
 _MEMO = 1 << 20
 

@@ -33,8 +33,8 @@ HEURISTICS = {
 #: Fewer words say too little for a vote.
 LEAST_WORDS = 5
 #: Documents whose probabilities train the scorer, about.
-SAMPLE = 8_000
-FEATURES = 1 << 10
+SAMPLE = 5_000
+FEATURES = 1 << 9
 RIDGE = 1e-3
 
 _LETTER, _CAPITAL, _DIGIT, _SIGN, _ODD = 1, 2, 4, 8, 16
@@ -124,17 +124,17 @@ def fit_scorer(texts: pa.Array, chance: dict[tuple, float]) -> np.ndarray:
         sizes = np.diff(firsts)
         owner = np.repeat(np.arange(len(sizes)), sizes)
         table = np.bincount(owner * FEATURES + shapes, minlength=len(sizes) * FEATURES).reshape(-1, FEATURES)
-        rows.append(table / np.maximum(sizes, 1)[:, None])
+        rows.append((table / np.maximum(sizes, 1)[:, None]).astype(np.float32))
         wanted += [chance.get(tuple(v), 0.5) for v in votes.tolist()]
     if not rows:
         return np.zeros(FEATURES + 1)
     x = np.concatenate(rows)
-    x, y = np.hstack([x, np.ones((len(x), 1))]), np.array(wanted)
+    x, y = np.hstack([x, np.ones((len(x), 1), np.float32)]), np.array(wanted)
     weights = np.zeros(FEATURES + 1)
     for _ in range(12):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
         slope = x.T @ (p - y) / len(x) + RIDGE * weights
-        curve = (x * (p * (1 - p))[:, None]).T @ x / len(x) + RIDGE * np.eye(len(weights))
+        curve = (x * (p * (1 - p)).astype(np.float32)[:, None]).T @ x / len(x) + RIDGE * np.eye(len(weights))
         weights -= np.linalg.solve(curve, slope)
     return weights
 
