@@ -122,7 +122,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
     ids, texts, stretch, size, closed = [], [], None, 0, False
-    for batch in batches:
+    for batch in ta.released(batches):
         stretches, guests = batch.column(0).to_pylist(), batch.column(1).to_pylist()
         numbers = batch.column(2).to_pylist()
         for k, own in enumerate(stretches):

@@ -101,7 +101,7 @@ def estimates(one: np.ndarray, many: np.ndarray) -> np.ndarray:
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     band_codes = np.random.default_rng(12).integers(1, 2**63, ROWS, dtype=np.uint64) | np.uint64(1)
     band_numbers = np.arange(BANDS, dtype=np.uint64)
-    for batch in batches:
+    for batch in ta.released(batches):
         sizes, nodes, lows = [], [], []
         for hashes in shingle_sets(*ta.utf8(batch.column(1))):
             sizes.append(len(hashes))
@@ -184,7 +184,7 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["a", "b"])
 
     held, part = [], None
-    for batch in batches:
+    for batch in ta.released(batches):
         parts = batch.column(0).to_numpy()
         cuts = np.concatenate(([0], np.flatnonzero(parts[1:] != parts[:-1]) + 1, [len(parts)]))
         for a, b in zip(cuts[:-1], cuts[1:], strict=True):

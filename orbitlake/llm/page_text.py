@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orbitlake.llm import text_arrays as ta
+
 #: Width of the smoothing, in lines.
 SPREAD = 1.0
 #: Share of the content's characters that an element must hold to be entered
@@ -154,7 +156,7 @@ def page_texts(pages: DataFrame) -> DataFrame:
     columns are ignored."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in ta.released(batches):
             texts = [main_text(html.as_py()) for html in batch.column(2)]
             sizes = pa.array([len(t) for t in texts], pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string()), sizes], names)

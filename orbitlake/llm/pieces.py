@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from orbitlake.llm import text_arrays as ta
 
 BLANK = "▁"
-SLICE_BYTES = 3 << 20
+SLICE_BYTES = 2 << 20
 _NONE = np.iinfo(np.int64).max
 _MEMO = 1 << 20
 
@@ -294,7 +294,7 @@ def encoded(docs: DataFrame, model_file: str | None = None, keep: Sequence[str]
     vocabulary = Vocabulary(model_file or default_model())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in ta.released(batches):
             texts = batch.column(0).fill_null("")
             for i, j in ta.slices(ta.utf8(texts)[1], SLICE_BYTES):
                 ids, offsets = vocabulary.encode(texts.slice(i, j - i))

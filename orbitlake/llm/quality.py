@@ -88,7 +88,7 @@ def vote_patterns(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = 3 ** np.arange(len(HEURISTICS))
-        for batch in batches:
+        for batch in ta.released(batches):
             for votes, _, _ in _look(batch.column(0)):
                 patterns = np.where(votes == 1, 2, np.where(votes == 0, 1, 0)) @ powers
                 found, counts = np.unique(patterns, return_counts=True)
@@ -162,16 +162,20 @@ def quality(docs: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
     added = ["quality_score", "good"]
     kept = [c for c in (docs.columns if keep is None else keep) if c not in added]
 
+    names = kept if "text" in kept else [*kept, "text"]
+    at = names.index("text")
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = [np.zeros(0)]
-            for _, shapes, firsts in _look(batch.column(0)):
+        for batch in ta.released(batches):
+            row = 0
+            for _, shapes, firsts in _look(batch.column(at)):
                 sums = np.concatenate(([0.0], np.cumsum(weights[shapes])))
                 mean = (sums[firsts[1:]] - sums[firsts[:-1]]) / np.maximum(np.diff(firsts), 1)
-                scores.append(1 / (1 + np.exp(-np.clip(mean + weights[-1], -30, 30))))
-            score = np.concatenate(scores)
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(score), pa.array(score >= 0.5)], [*kept, *added])
+                score = 1 / (1 + np.exp(-np.clip(mean + weights[-1], -30, 30)))
+                own = batch.slice(row, len(score)).columns[: len(kept)]
+                row += len(score)
+                yield pa.RecordBatch.from_arrays([*own, pa.array(score), pa.array(score >= 0.5)], [*kept, *added])
 
-    rows = docs.select(F.col("text").cast("string").alias("_text"), *kept)
-    schema = rows.drop("_text").schema.add("quality_score", "double").add("good", "boolean")
+    rows = docs.select(*names).withColumn("text", F.col("text").cast("string"))
+    schema = rows.select(*kept).schema.add("quality_score", "double").add("good", "boolean")
     return rows.mapInArrow(run, schema)

@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orbitlake.llm import text_arrays as ta
+
 _ROUNDS = 6
 _VOWELS, _CONSONANTS = "aeiou", "bcdfghjklmnprstvwz"
 # Letters that may stand for each other.
@@ -183,7 +185,7 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     at = names.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in ta.released(batches):
             texts, counts = batch.column(at), np.zeros(len(batch), np.int64)
             marked = np.flatnonzero(pc.match_substring_regex(texts.fill_null(""), _HINT).to_numpy(zero_copy_only=False))
             new = []

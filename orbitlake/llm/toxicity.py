@@ -197,7 +197,7 @@ def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     scores, bias = train(texts, marks) if able else (np.zeros(BUCKETS, np.float32), 0.0)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in ta.released(batches):
             rows = batch.column(2).fill_null("")
             for i, j in ta.slices(ta.utf8(rows)[1]):
                 words = _Words(rows.slice(i, j - i))
