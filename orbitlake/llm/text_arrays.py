@@ -9,6 +9,7 @@ of the intermediate arrays.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,6 +17,9 @@ import pyarrow as pa
 
 SLICE_BYTES = 1 << 20
 
+# Returns freed memory to the system; only the GNU C library has it.
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 # Blank, tab, line feed, vertical tab, form feed, carriage return.
@@ -48,6 +52,8 @@ def released(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch
         del batch
         pa.default_memory_pool().release_unused()
+        if _trim:
+            _trim(0)
 
 
 def slices(offsets: np.ndarray, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
