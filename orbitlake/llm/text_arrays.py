@@ -17,9 +17,6 @@ import pyarrow as pa
 
 SLICE_BYTES = 1 << 20
 
-# Returns freed memory to the system; only the GNU C library has it.
-_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
-
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 # Blank, tab, line feed, vertical tab, form feed, carriage return.
@@ -30,7 +27,6 @@ PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _BYTE_CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
-_powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -48,12 +44,13 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def released(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``batches``, giving the memory of each back to the system after use: a
     worker serves one task after another and would keep it."""
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
     for batch in batches:
         yield batch
         del batch
         pa.default_memory_pool().release_unused()
-        if _trim:
-            _trim(0)
+        if trim:
+            trim(0)
 
 
 def slices(offsets: np.ndarray, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
@@ -98,14 +95,10 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(33))
 
 
-def powers(count: int) -> tuple[np.ndarray, np.ndarray]:
-    """At least ``count`` powers of an odd base, and of its inverse."""
-    if len(_powers[0]) < count:
-        for i, base in enumerate((_BASE, _BASE_INVERSE)):
-            steps = np.full(count, base, np.uint64)
-            steps[0] = 1
-            _powers[i] = np.cumprod(steps)
-    return _powers[0], _powers[1]
+def _powers(base: int, count: int) -> np.ndarray:
+    steps = np.full(count, base, np.uint64)
+    steps[0] = 1
+    return np.cumprod(steps)
 
 
 class SpanHashes:
@@ -115,9 +108,9 @@ class SpanHashes:
     polynomial by one subtraction; the inverse power removes its position."""
 
     def __init__(self, codes: np.ndarray):
-        self.power, self.inverse = powers(len(codes) + 1)
+        self.inverse = _powers(_BASE_INVERSE, len(codes) + 1)
         self.sums = np.zeros(len(codes) + 1, np.uint64)
-        np.cumsum(codes * self.power[: len(codes)], out=self.sums[1:])
+        np.cumsum(codes * _powers(_BASE, len(codes) + 1)[:-1], out=self.sums[1:])
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self.sums[ends] - self.sums[starts]) * self.inverse[starts] + (ends - starts).astype(np.uint64))
