@@ -16,7 +16,9 @@ def nan_to_null(col: Column) -> Column:
 def lenient_double(text: Column) -> Column:
     """A string (or number) to double after trimming blanks; empty, blank,
     non-numeric or NaN gives NULL. Forms like ``.05`` parse."""
-    return nan_to_null(F.trim(text.cast("string")).try_cast("double"))
+    s = F.trim(text.cast("string"))
+    # The cast alone would also read Java literals such as 1d and 2f.
+    return F.when(s.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), s.try_cast("double"))
 
 
 def strict_date(text: Column) -> Column:

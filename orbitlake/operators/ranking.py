@@ -18,19 +18,18 @@ from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = None
 ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 256
 
 
 def bucket_count(df: DataFrame, by: Sequence[str]) -> int:
-    """About one bucket per two million rows of the largest group, at most
-    256. ``df`` should be a materialized (checkpointed) table, so sizing it
+    """About one bucket per two million rows of the largest group, two at
+    least. ``df`` should be a materialized (checkpointed) table, so sizing it
     is a cheap read."""
     by = list(by)
     if by:
         rows = df.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
     else:
         rows = df.count()
-    return max(1, min(MAX_BUCKETS, -(-rows // ROWS_PER_BUCKET)))
+    return max(2, -(-rows // ROWS_PER_BUCKET))
 
 
 def running_totals(
@@ -66,7 +65,7 @@ def running_totals(
         bucket = F.size(F.filter(F.array_distinct("_edges"), lambda e: e < F.col(order_col)))
         keyed = keyed.withColumn("_bucket", F.coalesce(bucket, F.lit(0))).drop("_edges")
     else:
-        # One row of at most 255 edges: compared as literals.
+        # One row of edges: compared as literals.
         cut = sorted(set((edges.first() or [None])[0] or []))
         bucket = sum((F.when(F.col(order_col) > F.lit(e), 1).otherwise(0) for e in cut), F.lit(0))
         keyed = df.withColumn("_bucket", bucket)

@@ -474,3 +474,11 @@ def test_replayed_prediction_day_changes_nothing(spark, tmp_path):
     assert spark_rows(again, again.columns) == first
     whole = pops.prediction_table(tables.prediction_log(spark, root), day + dt.timedelta(days=1))
     assert spark_rows(whole.select(*once.columns), once.columns) == first
+
+
+def test_only_decimal_numbers_are_read(spark):
+    from orbitlake.functions.values import lenient_double
+
+    texts = ["1d", "2f", "NaN", "Infinity", "0x1", "", " .5 ", "-1.", "1e3", "+2.5E-1", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(lenient_double(F.col("t")).alias("v"))
+    assert [r.v for r in rows.collect()] == [None] * 6 + [0.5, -1.0, 1000.0, 0.25, None]
