@@ -163,10 +163,10 @@ def monitoring_history(
     spark: SparkSession, root: str, first=HISTORY_START, last=HISTORY_END, store: FeatureStore | None = None
 ) -> DataFrame:
     """The monitoring metrics of every day from ``first`` to ``last``, each
-    as of that day, appended to the monitoring table."""
+    as of that day, kept in the monitoring table."""
     store = store or FeatureStore.fresh(spark, "monitoring-history")
     rows = history_metrics(
         spark, tables.approach_log(spark, root), tables.prediction_log(spark, root), as_date(first), as_date(last)
     )
-    store.monitoring.append(rows)
-    return store.monitoring.read()
+    store.monitoring.upsert(rows)
+    return store.monitoring.read().where(F.col("run_date").between(as_date(first), as_date(last)))

@@ -310,13 +310,13 @@ def monitoring_metrics(log: DataFrame, preds_log: DataFrame, as_of, alpha: float
 
 
 def monitoring_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, store: FeatureStore | None = None) -> DataFrame:
-    """The weekly monitoring run: metric rows appended to the monitoring
-    table, per-feature drift rows to the drift table; the ``alert`` metric
+    """The weekly monitoring run: metric rows go to the monitoring table,
+    per-feature drift rows to the drift table (a rerun replaces both); the ``alert`` metric
     is 1 when at least half the tested features drifted."""
     store = store or FeatureStore.fresh(spark, "monitoring")
     rows, tests = monitoring_metrics(tables.approach_log(spark, root), tables.prediction_log(spark, root), as_of)
-    store.drift.append(tests)
-    store.monitoring.append(rows)
+    store.drift.upsert(tests)
+    store.monitoring.upsert(rows)
     return store.monitoring.read().where(F.col("run_date") == date_lit(as_of_date(as_of)))
 
 

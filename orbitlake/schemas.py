@@ -196,3 +196,25 @@ BROWSE_REJECT_SCHEMA = T.StructType(
         T.StructField("reason", T.StringType()),
     ]
 )
+
+# One metric of one monitoring run, and one feature's drift test.
+MONITORING_SCHEMA = T.StructType(
+    [
+        T.StructField("run_date", T.DateType()),
+        T.StructField("window_start", T.DateType()),
+        T.StructField("window_end", T.DateType()),
+        T.StructField("metric", T.StringType()),
+        T.StructField("value", T.DoubleType()),
+    ]
+)
+DRIFT_SCHEMA = T.StructType(
+    [
+        T.StructField("run_date", T.DateType()),
+        T.StructField("feature", T.StringType()),
+        T.StructField("statistic", T.DoubleType()),
+        T.StructField("p_value", T.DoubleType()),
+        T.StructField("drifted", T.BooleanType()),
+        T.StructField("n_reference", T.LongType()),
+        T.StructField("n_current", T.LongType()),
+    ]
+)

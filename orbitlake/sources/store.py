@@ -1,6 +1,6 @@
 """Keyed Parquet tables: upsert by primary key, quarantine and metric sinks.
 
-A keyed table is a Parquet folder, optionally partitioned. An upsert writes
+A keyed table is a partitioned Parquet folder. An upsert writes
 the incoming rows in place of stored rows with the same key and keeps every
 other row. Only partitions that the batch touches are rewritten (dynamic
 partition overwrite), so a daily batch costs the size of the batch and of the
@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -57,19 +58,33 @@ def new_workspace(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/orbitlake-{label}-{uuid.uuid4().hex[:12]}"
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"))
+def read_if_exists(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The Parquet folder ``path``, or None if there is none."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+#: Partitions of a table that names none: few enough for small tables; Spark
+#: still splits a large one over many tasks.
+KEY_BUCKETS = 8
+_REMOVED = "_removed"
 
 
 class KeyedTable:
     """A Parquet table with a primary key.
 
     ``partition_by`` is a list of (column name, Column) pairs derived from the
-    row; the derived columns are stored as Hive-style partitions and dropped
-    again on read.
+    key; by default rows are partitioned by a hash of the key. The derived
+    columns are stored as Hive-style partitions and dropped again on read.
+
+    Every write replaces only the partitions it touches, from files staged
+    beside them, so a job that fails while writing leaves the table as it was.
+    A removed row stays as a flagged row that ``read`` leaves out: a partition
+    never runs empty, which an overwrite by partition could not express.
     """
 
     def __init__(
@@ -84,109 +99,91 @@ class KeyedTable:
         self.path = path
         self.keys = list(keys)
         self.schema = schema
-        self.partition_by = list(partition_by or [])
+        self.partition_by = partition_by or [("key_bucket", F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS)))]
 
     @property
     def _partition_names(self) -> list[str]:
         return [name for name, _ in self.partition_by]
 
+    def _stored(self) -> DataFrame | None:
+        """All stored rows, removed ones too, or None before the first write."""
+        schema = T.StructType(list(self.schema.fields)).add(_REMOVED, "boolean")
+        for name in self._partition_names:
+            schema = schema.add(name, "string")
+        return read_if_exists(self.spark, self.path, schema)
+
     def exists(self) -> bool:
-        return _path_exists(self.spark, self.path)
+        return self._stored() is not None
 
     def read(self) -> DataFrame:
-        cols = [f.name for f in self.schema.fields]
-        if not self.exists():
+        stored = self._stored()
+        if stored is None:
             return self.spark.createDataFrame([], self.schema)
-        df = self.spark.read.parquet(self.path)
-        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]).select(*cols)
-
-    def _with_partitions(self, df: DataFrame) -> DataFrame:
-        for name, expr in self.partition_by:
-            df = df.withColumn(name, expr)
-        return df
+        return stored.where(~F.coalesce(_REMOVED, F.lit(False))).select(*self.schema.names)
 
     def upsert(self, batch: DataFrame, replace_keys: DataFrame | None = None) -> bool:
         """Replace stored rows whose key is in ``batch``; add new keys.
 
         ``batch`` must hold at most one row per key. With ``replace_keys``,
         stored rows with those keys are removed even when ``batch`` has no
-        row for them. An empty batch writes nothing and returns False;
-        replaying a batch leaves the table as it was.
+        row for them. Without any row or key, nothing is written and the
+        result is False; replaying a batch leaves the table as it was.
         """
-        cols = [f.name for f in self.schema.fields]
-        batch = batch.select(*cols)
-        if replace_keys is None and batch.isEmpty():
-            return False
-        batch = self._with_partitions(batch)
-        parts = self._partition_names
-        if not self.exists():
-            self._write(batch, dynamic=False)
-            return True
-        gone = batch.select(*self.keys)
+        rows = batch.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields], F.lit(False).alias(_REMOVED))
         if replace_keys is not None:
-            gone = gone.unionByName(replace_keys.select(*self.keys))
-        if parts:
-            stored = self._stored_partitions(self._with_partitions(gone))
-        else:
-            stored = self.read()
-        merged = stored.join(gone.distinct(), self.keys, "left_anti").unionByName(batch)
-        checkpoint_root(self.spark)
-        merged = merged.checkpoint(eager=True)
-        self._write(merged, dynamic=bool(parts))
+            types = {f.name: f.dataType for f in self.schema.fields}
+            gone = replace_keys.select(*[F.col(k).cast(types[k]).alias(k) for k in self.keys]).distinct()
+            gone = gone.join(rows.select(*self.keys), self.keys, "left_anti").withColumn(_REMOVED, F.lit(True))
+            rows = rows.unionByName(gone, allowMissingColumns=True)
+        for name, value in self.partition_by:
+            rows = rows.withColumn(name, value.cast("string"))
+        rows = materialize(rows)
+        if rows.isEmpty():
+            return False
+        stored = self._stored()
+        if stored is not None:
+            kept = self._touched(stored, rows).join(rows.select(*self.keys), self.keys, "left_anti")
+            # Computed in full before the files it comes from are replaced.
+            rows = materialize(kept.unionByName(rows))
+        self._write(rows)
         return True
 
-    def _stored_partitions(self, touched_rows: DataFrame) -> DataFrame:
-        """Stored rows of the partitions ``touched_rows`` fall in, read by
-        filtering the physical partition columns, so only those folders are
-        scanned. The touched values (months) are bounded by the calendar."""
-        parts = self._partition_names
-        raw = self.spark.read.parquet(self.path)
-        for name in parts:
-            values = [r[0] for r in touched_rows.select(name).distinct().collect()]
-            present = [v for v in values if v is not None]
-            cond = F.col(name).cast("string").isin(present) if present else F.lit(False)
-            if len(present) < len(values):
-                cond = cond | F.col(name).isNull()
-            raw = raw.where(cond)
-        return raw.select(
-            *[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields],
-            *[F.col(n).cast("string").alias(n) for n in parts],
-        )
-
-    def replace(self, df: DataFrame) -> None:
-        """Write ``df`` as the whole table."""
-        cols = [f.name for f in self.schema.fields]
-        df = self._with_partitions(df.select(*cols))
-        if self.exists():
-            checkpoint_root(self.spark)
-            df = df.checkpoint(eager=True)
-        self._write(df, dynamic=False)
-
-    def _write(self, df: DataFrame, dynamic: bool) -> None:
-        if self.partition_by:
-            # Range-cluster by (partition, key): each task writes a contiguous
-            # slice of partitions, so the file count stays near tasks +
-            # partitions, and a large partition is still split across tasks.
-            df = df.repartitionByRange(*self._partition_names, *self.keys)
-        writer = df.write.mode("overwrite")
-        if self.partition_by:
-            writer = writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static")
-            writer = writer.partitionBy(*self._partition_names)
-        writer.parquet(self.path)
+    def _touched(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        """Stored rows of the partitions that ``rows`` fall in; only those
+        folders are scanned. The values (months, buckets) are bounded by the
+        calendar or by KEY_BUCKETS."""
+        for name in self._partition_names:
+            values = [r[0] for r in rows.select(name).distinct().collect()]
+            hit = F.col(name).isin([v for v in values if v is not None])
+            stored = stored.where(hit | F.col(name).isNull() if None in values else hit)
+        return stored
+
+    def _write(self, rows: DataFrame) -> None:
+        # Range-cluster by (partition, key): each task writes a contiguous
+        # slice of partitions, so the file count stays near tasks +
+        # partitions, and a large partition is still split across tasks.
+        rows = rows.repartitionByRange(*self._partition_names, *self.keys)
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*self._partition_names).parquet(self.path)
 
 
 class AppendTable:
-    """An append-only Parquet table: quarantine rows and metric rows."""
+    """An append-only Parquet table: run logs and the model registry."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | None = None):
         self.spark = spark
         self.path = path
+        self.schema = schema
 
     def append(self, df: DataFrame) -> None:
         df.write.mode("append").parquet(self.path)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+        """All rows; a table with a schema is empty before its first row."""
+        if self.schema is None:
+            return self.spark.read.parquet(self.path)
+        stored = read_if_exists(self.spark, self.path, self.schema)
+        return self.spark.createDataFrame([], self.schema) if stored is None else stored
 
 
 class FeatureStore:
@@ -224,11 +221,17 @@ class FeatureStore:
             spark, os.path.join(root, "backfill_quarantine"), ["fetch_id", "position"], schemas.BROWSE_REJECT_SCHEMA
         )
         self.ingest_log = AppendTable(spark, os.path.join(root, "ingest_log"))
-        self.monitoring = AppendTable(spark, os.path.join(root, "monitoring_metrics"))
-        self.drift = AppendTable(spark, os.path.join(root, "feature_drift"))
+        # Keyed by run date, so repeating a run replaces its metrics.
+        run_month = [("run_month", F.date_format(F.col("run_date"), "yyyy-MM"))]
+        self.monitoring = KeyedTable(
+            spark, os.path.join(root, "monitoring_metrics"), ["run_date", "metric"], schemas.MONITORING_SCHEMA, run_month
+        )
+        self.drift = KeyedTable(
+            spark, os.path.join(root, "feature_drift"), ["run_date", "feature"], schemas.DRIFT_SCHEMA, run_month
+        )
         self.scoring_log = AppendTable(spark, os.path.join(root, "scoring_log"))
-        self.model_runs = AppendTable(spark, os.path.join(root, "model_runs"))
-        self.model_aliases = AppendTable(spark, os.path.join(root, "model_aliases"))
+        self.model_runs = AppendTable(spark, os.path.join(root, "model_runs"), schemas.MODEL_RUNS_SCHEMA)
+        self.model_aliases = AppendTable(spark, os.path.join(root, "model_aliases"), schemas.MODEL_ALIASES_SCHEMA)
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str) -> "FeatureStore":

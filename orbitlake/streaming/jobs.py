@@ -73,11 +73,11 @@ def merge_by_version(table: KeyedTable, batch: DataFrame, keys: list[str], versi
 
 
 def refresh_latest(store: FeatureStore, feature_winners: DataFrame) -> None:
-    """Bring the latest-per-asteroid table up to date for the asteroids
-    whose feature rows changed."""
+    """Choose the latest row anew for the asteroids whose feature rows
+    changed; an asteroid without any row left leaves the table."""
     asteroids = feature_winners.select("asteroid_id").distinct()
     current = store.features.read().join(asteroids, "asteroid_id", "left_semi")
-    store.latest.upsert(ft.merge_latest(store.latest.read(), ft.build_latest_table(current)))
+    store.latest.upsert(ft.build_latest_table(current), replace_keys=asteroids)
 
 
 # ---------------------------------------------------------------- approach log
