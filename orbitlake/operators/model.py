@@ -80,16 +80,17 @@ def classifier(params: TreeParams) -> Pipeline:
 ROWS_PER_PARTITION = 250_000
 
 
-def fit(train: DataFrame, weight: float, params: TreeParams, rows: int | None = None) -> PipelineModel:
+def fit(train: DataFrame, weight: float, params: TreeParams, rows: int) -> PipelineModel:
     """Fit the pipeline. Boosting runs several small jobs per round, so the
     training rows are laid out in about one partition per 250,000 rows:
     enough tasks to spread a large set, few enough that a small one does not
-    pay scheduling costs hundreds of times over."""
+    pay scheduling costs hundreds of times over. Rows are placed and ordered by
+    asteroid, so the same rows give the same model whatever the session's
+    settings."""
     data = with_class_weight(as_model_input(train), weight).withColumn(
         schemas.LABEL, F.col(schemas.LABEL).cast("double")
     )
-    if rows is not None:
-        data = data.repartition(max(1, -(-rows // ROWS_PER_PARTITION)))
+    data = data.repartition(max(1, -(-rows // ROWS_PER_PARTITION)), "asteroid_id").sortWithinPartitions("asteroid_id")
     return classifier(params).fit(data)
 
 

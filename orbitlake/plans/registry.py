@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orbitlake.functions.values import as_date
 from orbitlake.operators import registry as reg
 from orbitlake.sources import tables
+from orbitlake.sources.store import FeatureStore
 
 
 @dataclass(frozen=True)
@@ -24,14 +25,25 @@ def midnight(day) -> dt.datetime:
     return dt.datetime(d.year, d.month, d.day, tzinfo=dt.timezone.utc)
 
 
+def registry_tables(spark: SparkSession, root: str, store: FeatureStore | None = None) -> tuple[DataFrame, DataFrame]:
+    """(model runs, alias events) of the folder and, with a store, those that
+    its training jobs have added."""
+    runs, aliases = tables.model_runs(spark, root), tables.model_aliases(spark, root)
+    if store is None:
+        return runs, aliases
+    return runs.unionByName(store.model_runs.read()), aliases.unionByName(store.model_aliases.read())
+
+
 def current_champion(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
     """The champion at ``as_of`` (default: after every event), one row or none."""
     return reg.current_champion(tables.model_runs(spark, root), tables.model_aliases(spark, root), as_of)
 
 
-def resolve_champion(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> Champion | None:
+def resolve_champion(
+    spark: SparkSession, root: str, as_of: dt.datetime | None = None, store: FeatureStore | None = None
+) -> Champion | None:
     """Resolve the champion once, so version and cutoff always agree."""
-    row = current_champion(spark, root, as_of).first()
+    row = reg.current_champion(*registry_tables(spark, root, store), as_of).first()
     if row is None:
         return None
     return Champion(int(row["model_version"]), row["training_cutoff"], row["f1"])

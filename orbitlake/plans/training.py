@@ -4,9 +4,9 @@ training_set -> class_weight -> fit -> evaluate on the test split ->
 record the run -> promotion gate; then batch scoring with the champion,
 provenance tagging and an upsert into the prediction table.
 
-A fit is deterministic for given inputs and parameters, so a fitted model is
-saved under a key derived from them and loaded again by later queries of the
-same run instead of being refitted.
+A fit is deterministic for given rows and parameters, so a fitted model is
+saved under a key derived from them and loaded again by later queries instead
+of being refitted.
 """
 
 from __future__ import annotations
@@ -27,9 +27,9 @@ from orbitlake.operators import model as mdl
 from orbitlake.operators import predictions as pops
 from orbitlake.plans.defaults import DEFAULT_AS_OF
 from orbitlake.operators.registry import metric as metric_of
-from orbitlake.plans.registry import midnight, resolve_champion
+from orbitlake.plans.registry import Champion, midnight, registry_tables, resolve_champion
 from orbitlake.sources import tables
-from orbitlake.sources.store import FeatureStore, checkpoint_root
+from orbitlake.sources.store import FeatureStore, checkpoint_root, materialize, read_if_exists
 
 SPLITS = (("train", 0.6), ("validation", 0.2), ("test", 0.2))
 ONE_DAY = dt.timedelta(days=1)
@@ -86,8 +86,11 @@ def class_weight(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, cutoff=Non
 _MODELS: dict[str, PipelineModel] = {}
 
 
-def _model_key(root: str, as_of, cutoff, params: mdl.TreeParams) -> str:
-    raw = json.dumps([root, str(as_of), str(cutoff), params.as_dict()], sort_keys=True)
+def _model_key(train: DataFrame, params: mdl.TreeParams) -> str:
+    """A name for the fit of these rows: their number and a hash of them all,
+    whatever their order, with the parameters."""
+    stamp = train.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*sorted(train.columns)))).first()
+    raw = json.dumps([list(stamp), params.as_dict()], sort_keys=True)
     return hashlib.sha256(raw.encode()).hexdigest()[:16]
 
 
@@ -96,29 +99,32 @@ def fitted_model(
 ) -> tuple[PipelineModel, str, DataFrame]:
     """(model, saved path, training set) for the given inputs; fitted once
     and saved, then loaded."""
-    as_of = as_date(as_of)
-    cutoff = default_cutoff(as_of, cutoff)
-    key = _model_key(root, as_of, cutoff, params)
+    data = materialize(training_set(spark, root, as_of, cutoff))
+    train = data.where(F.col("split") == "train")
+    key = _model_key(train, params)
     path = f"{checkpoint_root(spark).rstrip('/')}/orbitlake-models/{key}"
-    data = training_set(spark, root, as_of, cutoff)
     if key in _MODELS:
         return _MODELS[key], path, data
-    try:
+    # Written last, so it exists only beside a model saved whole.
+    saved = read_if_exists(spark, path + "-saved", spark.range(0).schema)
+    if saved is not None and not saved.isEmpty():
         model = PipelineModel.load(path)
-    except Exception:
-        train = data.where(F.col("split") == "train")
+    else:
         counts = class_counts(train).first()
         n_train = int(counts["negatives"]) + int(counts["positives"])
         model = mdl.fit(train, float(counts["weight"]), params, rows=n_train)
         model.write().overwrite().save(path)
         mdl.boosted_trees(model).write().overwrite().save(path + "-trees")
+        spark.range(1).write.mode("overwrite").parquet(path + "-saved")
     _MODELS[key] = model
     return model, path, data
 
 
-def train_classifier(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, cutoff=None) -> DataFrame:
+def train_classifier(
+    spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, cutoff=None, params: mdl.TreeParams = mdl.TreeParams()
+) -> DataFrame:
     """Fit on the train split; score every training-set row."""
-    model, _, data = fitted_model(spark, root, as_of, cutoff)
+    model, _, data = fitted_model(spark, root, as_of, cutoff, params)
     scored = mdl.score(model, data)
     return scored.select("asteroid_id", "split", "hazard_probability", "predicted_hazardous")
 
@@ -147,6 +153,18 @@ def evaluate(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return conf.withColumn("_k", F.lit(1)).join(auc.withColumn("_k", F.lit(1)), "_k", "left").drop("_k")
 
 
+def _saved_model(store: FeatureStore, version: int) -> str:
+    return f"{store.root}/models/{version}"
+
+
+def champion_model(spark: SparkSession, root: str, store: FeatureStore, champion: Champion | None) -> PipelineModel:
+    """The champion's own model if a training job saved it in the store. For
+    a version that is only recorded, the default fit stands in."""
+    if champion and not store.model_runs.read().where(F.col("model_version") == champion.version).isEmpty():
+        return PipelineModel.load(_saved_model(store, champion.version))
+    return fitted_model(spark, root)[0]
+
+
 def training_job(
     spark: SparkSession,
     root: str,
@@ -156,35 +174,36 @@ def training_job(
     force: bool = False,
     metric: str = "f1",
     store: FeatureStore | None = None,
+    params: mdl.TreeParams = mdl.TreeParams(),
 ) -> DataFrame:
     """The weekly training run: split, fit, test, record, promote."""
     as_of = as_date(as_of)
     cutoff = default_cutoff(as_of, cutoff)
     store = store or FeatureStore.fresh(spark, "training")
-    model, path, data = fitted_model(spark, root, as_of, cutoff)
-    runs = tables.model_runs(spark, root)
+    model, path, data = fitted_model(spark, root, as_of, cutoff, params)
+    runs, aliases = registry_tables(spark, root, store)
     version = int((runs.agg(F.max("model_version")).first()[0] or 0) + 1)
     sizes = {r["split"]: r["n"] for r in data.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
     test = evaluate(model, data.where(F.col("split") == "test")).first().asDict()
-    champ = resolve_champion(spark, root, midnight(as_of))
+    champ = resolve_champion(spark, root, midnight(as_of), store)
     challenger = test.get(metric) or 0.0
     champ_score = (champ.f1 or 0.0) if champ and metric == "f1" else None
     if champ and metric != "f1":
         row = runs.where(F.col("model_version") == champ.version).select(metric_of(F.col("metrics"), metric)).first()
         champ_score = (row[0] if row else None) or 0.0
     promoted = force or (auto_promote and (champ is None or challenger >= champ_score))
-    model.write().overwrite().save(f"{store.root}/models/{version}")
+    model.write().overwrite().save(_saved_model(store, version))
     trained_at = dt.datetime.now(dt.timezone.utc)
     importances = mdl.split_gains(spark, path + "-trees").select(
         F.struct("feature", F.col("gain").alias("gain")).alias("fi")
     ).agg(F.collect_list("fi").alias("feature_importance"))
-    params = {**mdl.TreeParams().as_dict(), "training_cutoff": cutoff.isoformat()}
+    recorded = {**params.as_dict(), "training_cutoff": cutoff.isoformat()}
     metric_names = ["f1", "precision", "recall", "accuracy", "roc_auc", "tp", "fp", "fn", "tn"]
     run = importances.select(
         F.lit(version).cast("bigint").alias("model_version"),
         F.lit(f"run-{version}-{as_of.isoformat()}").alias("run_id"),
         F.lit(trained_at).alias("trained_at"),
-        F.array(*[F.struct(F.lit(k).alias("key"), F.lit(v).alias("value")) for k, v in params.items()]).alias("params"),
+        F.array(*[F.struct(F.lit(k).alias("key"), F.lit(v).alias("value")) for k, v in recorded.items()]).alias("params"),
         F.array(
             *[
                 F.struct(F.lit(k).alias("key"), F.lit(None if test.get(k) is None else float(test[k])).cast("double").alias("value"))
@@ -195,9 +214,10 @@ def training_job(
     )
     store.model_runs.append(run)
     if promoted:
+        event = int((aliases.agg(F.max("event_id")).first()[0] or 0) + 1)
         store.model_aliases.append(
             spark.range(1).select(
-                F.lit(version).cast("bigint").alias("event_id"),
+                F.lit(event).cast("bigint").alias("event_id"),
                 F.lit("champion").alias("alias"),
                 F.lit(version).cast("bigint").alias("model_version"),
                 F.lit(trained_at).alias("set_at"),
@@ -268,9 +288,9 @@ def run_scoring(
     feats = feats.checkpoint(eager=True)
     if feats.isEmpty():
         return spark.createDataFrame([], schemas.PREDICTION_LOG_SCHEMA).drop("scored_at")
-    champ = resolve_champion(spark, root, midnight(as_of))
+    champ = resolve_champion(spark, root, midnight(as_of), store)
     if model is None:
-        model, _, _ = fitted_model(spark, root)
+        model = champion_model(spark, root, store, champ)
     version = str(champ.version) if champ else None
     cutoff = champ.training_cutoff if champ else None
     scored = mdl.score(model, feats, version).select(
