@@ -24,7 +24,7 @@ from orbitlake.operators import feature_table as ft
 from orbitlake.operators import predictions as pops
 from orbitlake.plans.defaults import DEFAULT_AS_OF
 from orbitlake.sources import tables
-from orbitlake.sources.store import FeatureStore
+from orbitlake.sources.store import FeatureStore, materialize
 
 
 @dataclass(frozen=True)
@@ -61,8 +61,12 @@ def features_as_of(log: DataFrame, as_of) -> DataFrame:
 
 
 def drift_input(log: DataFrame, w: Windows) -> DataFrame:
-    """Current and baseline feature rows, tagged by side."""
-    feats = features_as_of(log, w.as_of)
+    """Current and baseline feature rows, tagged by side.
+
+    An approach from before the baseline is never an asteroid's latest one
+    inside it, so older rows are left out before any shuffle."""
+    recent = F.col("close_approach_date") >= date_lit(w.baseline[0])
+    feats = materialize(features_as_of(log, w.as_of).where(recent))
     current = between_days(feats, *w.current).withColumn("side", F.lit(drift.CURRENT))
     baseline = between_days(ft.build_latest_table(feats), *w.baseline).withColumn("side", F.lit(drift.REFERENCE))
     return current.unionByName(baseline)
@@ -160,6 +164,7 @@ def lagged_prediction_labels(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF
 def performance(pairs: DataFrame) -> DataFrame:
     """n_evaluated, f1, precision, recall and roc_auc of prediction/label pairs;
     all four metrics NULL when there is nothing to evaluate."""
+    pairs = materialize(pairs)
     n = pairs.agg(F.count(F.lit(1)).alias("n_evaluated"))
     conf = metrics.confusion(
         pairs.where(F.col("predicted_hazardous").isNotNull()), schemas.LABEL, "predicted_hazardous"
