@@ -8,8 +8,10 @@ and F1; the ROC area is NULL unless both classes occur.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,19 +73,24 @@ def roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = (), bucke
     return _auc_from_counts(counts, by, buckets)
 
 
-def approx_roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = (), bins: int = 100_000) -> DataFrame:
-    """ROC area from scores binned into ``bins`` equal-width bins of [0, 1].
+def approx_roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = (), bins: int = 500) -> DataFrame:
+    """ROC area from binned scores, at most about 1 / ``bins`` off.
 
-    Pairs in the same bin count half, so the error is at most half the
-    share of positive-negative pairs that share a bin without tying. The
-    binned counts are small (groups x bins), so the area is computed over
-    them exactly.
+    Bins are cut at approximate quantiles of each class of each group, so
+    apart from one repeated score a bin holds at most 1 / bins of either
+    class, however close together the scores lie. Pairs in one bin count
+    half. The edges (groups x 2 x bins) and the binned counts are small.
     """
     by = list(by)
     s = F.col(score).cast("double")
-    rows = df.where(s.isNotNull() & ~F.isnan(s) & F.col(label).isNotNull())
-    b = F.least(F.greatest(F.floor(s * bins), F.lit(0)), F.lit(bins - 1)).cast("int")
-    counts = rows.groupBy(*by, b.alias("score")).agg(
-        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")
+    rows = df.where(s.isNotNull() & ~F.isnan(s) & F.col(label).isin(0, 1))
+    rows = materialize(rows.select(*by, s.alias("_score"), F.col(label).alias("_label")))
+    probs = [i / bins for i in range(1, bins)]
+    cuts = rows.groupBy(*by, "_label").agg(F.percentile_approx("_score", probs, 10 * bins).alias("cuts"))
+    edges = {0.0} | {r[0] for r in cuts.select(F.explode("cuts")).distinct().collect()}
+    splits = [float("-inf"), *sorted(e for e in edges if math.isfinite(e)), float("inf")]
+    binned = Bucketizer(splits=splits, inputCol="_score", outputCol="score").transform(rows)
+    counts = binned.groupBy(*by, "score").agg(
+        F.count_if(F.col("_label") == 1).alias("pos"), F.count_if(F.col("_label") == 0).alias("neg")
     )
     return _auc_from_counts(counts, by, buckets=None)

@@ -1,9 +1,12 @@
 """Approximate queries stay within their stated error of the exact answers."""
 
+import random
+
 import pytest
 
 from orbitlake import schemas
 from orbitlake.operators import feature_table as ft
+from orbitlake.operators import metrics
 from orbitlake.plans import landing, monitoring
 from orbitlake.plans.landing_sql import FEED_LISTINGS
 from orbitlake.sources import tables
@@ -42,6 +45,15 @@ def test_roc_auc_binned_within_tolerance(spark, root):
             assert abs(a["roc_auc"] - e["roc_auc"]) <= 0.005
 
 
+@pytest.mark.parametrize("scale", [1.0, 1e-6, 1e-12])
+def test_roc_auc_binned_however_close_the_scores(spark, scale):
+    rnd = random.Random(5)
+    rows = [(y, scale * (0.0 if rnd.random() < 0.3 else rnd.betavariate(2 + 2 * y, 3))) for y in (0, 1, 0, 0) * 1500]
+    df = spark.createDataFrame(rows, "y int, s double")
+    exact, approx = (f(df, "y", "s").first()["roc_auc"] for f in (metrics.roc_auc, metrics.approx_roc_auc))
+    assert abs(exact - approx) <= 0.0025
+
+
 def test_ks_binned_within_tolerance(spark, root):
     exact = {r["feature"]: r for r in monitoring.ks_drift(spark, root).collect()}
     approx = {r["feature"]: r for r in monitoring.approx_ks_drift(spark, root).collect()}
