@@ -4,9 +4,10 @@ The standard library's parser streams through a page once. Its events become
 lines, one per block of text, each with its characters and tags. Main text
 has many characters to a tag and stands together, menus have few. The ratios
 are smoothed with a Gaussian, lines above a threshold form the clusters of
-content, and the element that holds these clusters is the article. All its
-lines are returned, short ones too, but for parts that are marked as
-something else, such as navigation, adverts, forms or comments.
+content, and the innermost element that holds all of these clusters, with the
+headings and paragraphs beside them, is the article. All its lines are
+returned, short ones too, but for parts that are marked as something else,
+such as navigation, adverts, forms or comments.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +26,6 @@ from orbitlake.llm import text_arrays as ta
 
 #: Width of the smoothing, in lines.
 SPREAD = 1.0
-#: Share of the content's characters that an element must hold to be entered
-#: in the search for the article.
-HOLDS = 0.8
 
 # Elements that are never main text.
 _OTHER = frozenset(
@@ -42,28 +41,43 @@ _BLOCKS = frozenset(
     "address article blockquote body caption center dd details div dl dt figcaption figure h1 h2 h3 h4 h5 h6 header hr html "
     "li main ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Text in these belongs to the article, however short; a line of links alone does not.
+_PROSE = frozenset("p li dd dt blockquote pre figcaption caption td th".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # A start tag of the first kind ends an open element of the second.
 _ENDS = {"li": "li", "dt": "dd", "dd": "dt", "tr": "tr", "td": "td", "th": "th", "option": "option"}
 _UNFINISHED = re.compile(r"<[a-zA-Z/!?][^>]*\Z")
 
 
+class _Line(NamedTuple):
+    path: tuple[int, ...]  # numbers of the elements around it
+    text: str
+    tags: int
+    own: int  # characters outside links
+    said: bool  # a heading, or prose outside links
+
+
 class _Lines(HTMLParser):
-    """Collects (element path, text, tags) for each block."""
+    """Collects a line for each block."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[tuple[int, ...], str, int]] = []
+        self.lines: list[_Line] = []
         self.open: list[tuple[str, int]] = []  # name and number of every open element
         self.other = 0  # depth of the outermost open element that is not main text
+        self.articles: set[int] = set()  # numbers of article and main elements
+        self.link = 0  # depth of the outermost open link
         self.text: list[str] = []
-        self.tags = self.count = 0
+        self.tags = self.count = self.own = 0
 
     def finish(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append((tuple(n for _, n in self.open), text, self.tags))
-        self.text, self.tags = [], 0
+            names = [name for name, _ in self.open]
+            said = not _HEADINGS.isdisjoint(names) or (self.own > 0 and not _PROSE.isdisjoint(names))
+            self.lines.append(_Line(tuple(n for _, n in self.open), text, self.tags, self.own, said))
+        self.text, self.tags, self.own = [], 0, 0
 
     def _leave(self, depth: int) -> None:
         if any(name in _BLOCKS for name, _ in self.open[depth:]):
@@ -71,6 +85,8 @@ class _Lines(HTMLParser):
         del self.open[depth:]
         if len(self.open) < self.other:
             self.other = 0
+        if len(self.open) < self.link:
+            self.link = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
@@ -87,6 +103,10 @@ class _Lines(HTMLParser):
             return
         self.count += 1
         self.open.append((tag, self.count))
+        if tag in ("article", "main"):
+            self.articles.add(self.count)
+        elif tag == "a" and not self.link:
+            self.link = len(self.open)
         if not self.other and tag not in ("html", "body", "main", "article"):
             marks = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
             within = "article" in names or "main" in names
@@ -104,6 +124,8 @@ class _Lines(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.other:
             self.text.append(data)
+            if not self.link:
+                self.own += len(data.strip())
 
 
 def content_lines(characters: np.ndarray, tags: np.ndarray) -> np.ndarray:
@@ -132,22 +154,21 @@ def main_text(html: str | None) -> str:
     lines = page.lines
     if not lines:
         return ""
-    sizes = np.array([len(text) for _, text, _ in lines])
-    content = content_lines(sizes, np.array([tags for _, _, tags in lines]))
-    wanted = HOLDS * sizes[content].sum()
+    content = content_lines(np.array([len(line.text) for line in lines]), np.array([line.tags for line in lines]))
+    belongs = [line.said or (line.own > 0 and bool(c)) for line, c in zip(lines, content, strict=True)]
     inside, depth = range(len(lines)), 0
-    while True:  # enter the element that holds enough of the content
-        held: dict[int, int] = {}
-        for k in inside:
-            path = lines[k][0]
-            if content[k] and len(path) > depth:
-                held[path[depth]] = held.get(path[depth], 0) + int(sizes[k])
-        best = max(held, key=held.__getitem__, default=None)
-        chosen = [k for k in inside if len(lines[k][0]) > depth and lines[k][0][depth] == best]
-        if best is None or held[best] < wanted or (len(chosen) == 1 and len(inside) > 1):
+    while True:  # enter the element that holds all of the content
+        holders = {lines[k].path[depth] if len(lines[k].path) > depth else None for k in inside if belongs[k]}
+        if len(holders) != 1 or None in holders:
+            break
+        (best,) = holders
+        chosen = [k for k in inside if len(lines[k].path) > depth and lines[k].path[depth] == best]
+        if len(chosen) == 1 and len(inside) > 1:
             break
         inside, depth = chosen, depth + 1
-    return "\n".join(lines[k][1] for k in inside)
+        if best in page.articles:
+            break
+    return "\n".join(lines[k].text for k in inside)
 
 
 def page_texts(pages: DataFrame) -> DataFrame:

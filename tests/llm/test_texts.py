@@ -117,6 +117,16 @@ def test_page_text_keeps_the_article_alone(spark):
     assert {r.page_id: r.n_chars for r in page_texts(pages)} == {1: len(text), 2: 0}
 
 
+def test_page_text_keeps_what_stands_beside_the_body():
+    long = "<p>" + "A paragraph of the body, with many words. " * 20 + "</p>"
+    inner = f"<h1>Title</h1><p>Lead</p><div class='body'>{long}{long}</div><p>End</p>"
+    menu = "<div><a href='/'>Home</a></div><div><a href='/n'>News</a></div>"
+    for tag in ("article", "main", "div"):
+        lines = page_text.main_text(f"<body>{menu}<{tag}>{inner}</{tag}></body>").split("\n")
+        assert [*lines[:2], len(lines), lines[-1]] == ["Title", "Lead", 5, "End"]
+    assert page_text.main_text(f"<body>{menu}<h1>Title</h1><article>{long}{long}</article></body>").count("Title") == 1
+
+
 def page_texts(pages):
     return page_text.page_texts(pages).collect()
 
