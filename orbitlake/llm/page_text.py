@@ -7,12 +7,13 @@ are smoothed with a Gaussian, lines above a threshold form the clusters of
 content, and the innermost element that holds all of these clusters, with the
 headings and paragraphs beside them, is the article. All its lines are
 returned, short ones too, but for parts that are marked as something else,
-such as navigation, adverts, forms or comments.
+such as navigation, adverts, forms or comments, and do not hold the article.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -26,17 +27,25 @@ from orbitlake.llm import text_arrays as ta
 
 #: Width of the smoothing, in lines.
 SPREAD = 1.0
-
-# Elements that are never main text.
-_OTHER = frozenset(
-    "head script style noscript template nav aside footer form button select textarea iframe object svg canvas dialog menu".split()
-)
-# Parts of class, id and role that mark the same.
+#: Shares of the content that a marked element must hold to be kept.
+MOST, NEARLY_ALL = 0.5, 0.95
+
+# Elements whose text a page does not show as such.
+_HIDDEN = frozenset("head script style template button select textarea iframe object svg canvas".split())
+# Elements that are other text than the article, unless they hold it.
+_OTHER = frozenset("nav aside footer dialog menu".split())
+# Elements that are often other text, but may be wrapped around a whole page.
+_WRAPPERS = frozenset("form noscript".split())
+# Words in class, id and role that mark other text.
 _MARKS = frozenset(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
-    "masthead menu nav navbar navigation newsletter notice pager pagination popup promo related replies search share sharing "
-    "sidebar social sponsor sponsored subscribe toolbar complementary contentinfo".split()
+    "ad ads advert advertisement banner breadcrumb breadcrumbs consent cookie cookies footer masthead menu nav navbar "
+    "navigation newsletter notice pager pagination popup promo related search share sharing sidebar social sponsor sponsored "
+    "subscribe toolbar complementary contentinfo".split()
 )
+# The same for comments, which can be longer than the article.
+_COMMENTS = frozenset("comment comments disqus replies".split())
+# With these, a name such as has-sidebar tells what an element contains, not what it is.
+_STATES = frozenset("has with no without enabled disabled open closed".split())
 _BLOCKS = frozenset(
     "address article blockquote body caption center dd details div dl dt figcaption figure h1 h2 h3 h4 h5 h6 header hr html "
     "li main ol p pre section summary table tbody td tfoot th thead tr ul".split()
@@ -46,10 +55,25 @@ _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PROSE = frozenset("p li dd dt blockquote pre figcaption caption td th".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # A start tag of the first kind ends an open element of the second.
-_ENDS = {"li": "li", "dt": "dd", "dd": "dt", "tr": "tr", "td": "td", "th": "th", "option": "option"}
+_ENDS = {"body": "head", "li": "li", "dt": "dd", "dd": "dt", "tr": "tr", "td": "td", "th": "th", "option": "option"}
 _UNFINISHED = re.compile(r"<[a-zA-Z/!?][^>]*\Z")
 
 
+def _mark(tag: str, attrs: list[tuple[str, str | None]], within: bool) -> str:
+    """What marks an element as other text: its "tag", "comments", another
+    "name", or nothing."""
+    if tag in _OTHER:
+        return "tag"
+    words: set[str] = set()
+    for name in " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower().split():
+        parts = re.split(r"[^a-z]+", name)
+        if _STATES.isdisjoint(parts):
+            words.update(parts)
+    if not _COMMENTS.isdisjoint(words):
+        return "comments"
+    return "name" if tag in _WRAPPERS or (tag == "header" and not within) or not _MARKS.isdisjoint(words) else ""
+
+
 class _Line(NamedTuple):
     path: tuple[int, ...]  # numbers of the elements around it
     text: str
@@ -65,8 +89,9 @@ class _Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[_Line] = []
         self.open: list[tuple[str, int]] = []  # name and number of every open element
-        self.other = 0  # depth of the outermost open element that is not main text
-        self.articles: set[int] = set()  # numbers of article and main elements
+        self.hidden = 0  # depth of the outermost open element whose text is not shown
+        self.marks: dict[int, str] = {}  # by number of the element
+        self.articles: dict[int, tuple[str, tuple[int, ...]]] = {}  # name and path of article and main elements
         self.link = 0  # depth of the outermost open link
         self.text: list[str] = []
         self.tags = self.count = self.own = 0
@@ -80,11 +105,11 @@ class _Lines(HTMLParser):
         self.text, self.tags, self.own = [], 0, 0
 
     def _leave(self, depth: int) -> None:
-        if any(name in _BLOCKS for name, _ in self.open[depth:]):
+        if any(name in _BLOCKS or n in self.marks for name, n in self.open[depth:]):
             self.finish()
         del self.open[depth:]
-        if len(self.open) < self.other:
-            self.other = 0
+        if len(self.open) < self.hidden:
+            self.hidden = 0
         if len(self.open) < self.link:
             self.link = 0
 
@@ -104,15 +129,19 @@ class _Lines(HTMLParser):
         self.count += 1
         self.open.append((tag, self.count))
         if tag in ("article", "main"):
-            self.articles.add(self.count)
+            self.articles[self.count] = tag, tuple(n for _, n in self.open)
         elif tag == "a" and not self.link:
             self.link = len(self.open)
-        if not self.other and tag not in ("html", "body", "main", "article"):
-            marks = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
-            within = "article" in names or "main" in names
-            if tag in _OTHER or (tag == "header" and not within) or not _MARKS.isdisjoint(re.split(r"[^a-z]+", marks)):
-                self.finish()
-                self.other = len(self.open)
+        if self.hidden or tag in ("html", "body", "main", "article"):
+            return
+        if tag in _HIDDEN:
+            self.finish()
+            self.hidden = len(self.open)
+        elif mark := _mark(tag, attrs, "article" in names or "main" in names):
+            self.open.pop()
+            self.finish()
+            self.open.append((tag, self.count))
+            self.marks[self.count] = mark
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
@@ -122,7 +151,7 @@ class _Lines(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        if not self.other:
+        if not self.hidden:
             self.text.append(data)
             if not self.link:
                 self.own += len(data.strip())
@@ -139,6 +168,40 @@ def content_lines(characters: np.ndarray, tags: np.ndarray) -> np.ndarray:
     return smooth >= smooth.mean() / 2
 
 
+def _content(lines: list[_Line]) -> list[bool]:
+    return content_lines(np.array([len(line.text) for line in lines]), np.array([line.tags for line in lines])).tolist()
+
+
+def _without_other_text(page: _Lines) -> list[_Line]:
+    """The lines outside marked elements. A mark does not count if the element
+    holds the page's article or most of its content. Comments can be longer
+    than what they are about, and adverts longer than a short article, so
+    these must hold nearly all of the content."""
+    if not page.marks:
+        return page.lines
+    sizes: Counter[int] = Counter()  # characters outside links by element
+    held: Counter[int] = Counter()  # those of them in clusters of content
+    total = proper = 0  # content of the page, and without what is surely other text
+    sure = {n for n, mark in page.marks.items() if mark != "name"}
+    for line, content in zip(page.lines, _content(page.lines), strict=True):
+        for n in line.path:
+            sizes[n] += line.own
+            held[n] += line.own * content
+        total += line.own * content
+        proper += line.own * content * sure.isdisjoint(line.path)
+    comments = {n for n, mark in page.marks.items() if mark == "comments"}
+    articles = [n for n, (name, path) in page.articles.items() if sizes[n] and (name == "main" or comments.isdisjoint(path))]
+    article = max(articles, key=lambda n: (page.articles[n][0] == "main", sizes[n]), default=None)
+    around = page.articles[article][1] if article else ()
+    within = {n for line in page.lines if article is None or article in line.path for n in line.path}
+    other = set()
+    for n, mark in page.marks.items():
+        least = total if mark == "tag" else proper * MOST if mark == "name" and n in within else total * NEARLY_ALL
+        if n not in around and held[n] <= least:
+            other.add(n)
+    return [line for line in page.lines if other.isdisjoint(line.path)]
+
+
 def main_text(html: str | None) -> str:
     """The article of a page, a line per block; empty if there is none.
 
@@ -151,11 +214,10 @@ def main_text(html: str | None) -> str:
     page.feed(html[: cut.start()] if cut else html)
     page.close()
     page.finish()
-    lines = page.lines
+    lines = _without_other_text(page) if page.lines else []
     if not lines:
         return ""
-    content = content_lines(np.array([len(line.text) for line in lines]), np.array([line.tags for line in lines]))
-    belongs = [line.said or (line.own > 0 and bool(c)) for line, c in zip(lines, content, strict=True)]
+    belongs = [line.said or (line.own > 0 and content) for line, content in zip(lines, _content(lines), strict=True)]
     inside, depth = range(len(lines)), 0
     while True:  # enter the element that holds all of the content
         holders = {lines[k].path[depth] if len(lines[k].path) > depth else None for k in inside if belongs[k]}

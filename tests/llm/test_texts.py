@@ -127,6 +127,25 @@ def test_page_text_keeps_what_stands_beside_the_body():
     assert page_text.main_text(f"<body>{menu}<h1>Title</h1><article>{long}{long}</article></body>").count("Title") == 1
 
 
+def test_page_text_survives_marked_wrappers():
+    body = "<h1>Title</h1>" + "<p>A paragraph of the article, with many words in it.</p>" * 3
+    text = "\n".join(["Title"] + ["A paragraph of the article, with many words in it."] * 3)
+    rest = "<div class='sidebar'>Other stories</div><div id='comments'><article>" + "A reader wrote a lot. " * 40 + "</article></div>"
+    menu = "<nav><a href='/'>Home</a></nav>"
+    for start, end in (
+        ("<div class='has-sidebar'>", "</div>"),
+        ("<div class='share-enabled'>", "</div>"),
+        ("<div class='sidebar share'>", "</div>"),
+        ("<form>", "</form>"),
+        ("<aside>", "</aside>"),
+    ):
+        for inner in (f"<article>{body}</article>", f"<main>{body}</main>", f"<div>{body}</div>")[: 2 if "aside" in start else 3]:
+            assert page_text.main_text(f"<body>{start}{menu}{inner}{rest}{end}<footer>Us</footer></body>") == text
+            assert page_text.main_text(f"<body>{menu}{start}{inner}{end}{rest}</body>") == text
+    assert page_text.main_text(f"<head><title>T</title><body><article>{body}</article>") == text
+    assert page_text.main_text(f"<body>{menu}<footer>Us</footer></body>") == ""
+
+
 def page_texts(pages):
     return page_text.page_texts(pages).collect()
 
