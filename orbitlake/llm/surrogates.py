@@ -36,6 +36,7 @@ _ALPHABETS = [
 ]
 _ALPHABETS += [a.upper() for a in _ALPHABETS[1:]]
 _ALPHABETS += ["".join(map(chr, range(0x4E00, 0x9FA6))), "".join(map(chr, range(0x3042, 0x3094))), "".join(map(chr, range(0xAC00, 0xD7A4)))]
+_ALPHABETS += ["".join(map(chr, range(zero, zero + 10))) for zero in (0x660, 0x6F0, 0x966, 0xFF10)]  # Arabic, Persian, Devanagari, wide digits
 _ALPHABET_OF = {c: a for a in _ALPHABETS for c in a}
 _HEX = "0123456789abcdef"
 
@@ -60,8 +61,12 @@ _PATTERNS = {
     "national_id": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]*\d)",
     "name": rf"(?<!\w)(?:{_TITLES})(?!\w)\.? (?P<name_parts>{_NAME}(?: {_NAME}){{0,2}})",
 }
-# Every entity holds one of these; most texts hold none, and are passed over at the speed of Arrow's scanner.
-_HINT = rf"\w@\w|\d(?:[^0-9\n]{{0,6}}\d){{6}}|\d{{1,3}}\.\d{{1,3}}\.\d{{1,3}}\.\d|[0-9a-fA-F]{{32}}|AKIA|sk[-_]|ghp[-_]|xox|(?:{_TITLES})\.? "
+# Every entity holds one of these; most texts hold none, and are passed over at the speed of Arrow's scanner. Its \w and \d
+# know ASCII alone, those above all letters and digits.
+_HINT = (
+    r"@|\p{Nd}(?:[^\p{Nd}\n]{0,8}\p{Nd}){6}|\p{Nd}\.\p{Nd}{1,3}\.\p{Nd}{1,3}\.\p{Nd}|[A-Z]{2}\p{Nd}{2} ?[A-Z0-9]{4}|[0-9a-fA-F]{32}"
+    rf"|AKIA|sk[-_]|ghp[-_]|xox|(?:{_TITLES})\.? "
+)
 _ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in _PATTERNS.items()))
 
 

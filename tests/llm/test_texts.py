@@ -168,6 +168,28 @@ def test_surrogates_keep_kind_and_tell_apart():
     assert len({surrogates.surrogate("name", n, key) for n in names}) == len(names)
 
 
+# Made up for the tests, like all personal data here.
+ENTITIES = {
+    "email": ["a.b@example.com", "josé@example.com", "info@österreich.example", "иван@пример.рф"],
+    "secret": ["ab12" * 8, "AB12" * 8, "AKIA" + "Q7" * 8, "sk-" + "x_y9" * 4, "ghp_" + "z" * 16, "xoxb-" + "1a" * 8],
+    "ip": ["10.2.3.4", "255.255.255.255"],
+    "phone": ["+1 (017) 555-7713", "+49 (30)      12 34 56", "(017) 555-7713", "555-7713", "+٤٩ ٣٠ ١٢ ٣٤ ٥٦"],
+    "iban": ["GB82 WEST 1234 5698 7654 32", "GB82 WEST ABCD"],
+    "card": ["4532 0151 1283 0366"],
+    "national_id": ["078-05-1120"],
+    "name": ["Mrs Lund", "Señora Núñez", "Господин Иванов", "Dr. Özil"],
+}
+
+
+def test_surrogates_reach_texts_with_a_single_entity(spark):
+    kinds = [(kind, value) for kind, values in ENTITIES.items() for value in values]
+    assert set(ENTITIES) == set(surrogates._PATTERNS)
+    docs = spark.createDataFrame([(k, f"so {value} it") for k, (_, value) in enumerate(kinds)], "doc_id long, text string")
+    found = {r.doc_id: r for r in surrogates.with_surrogates(docs, "k").collect()}
+    missed = [value for k, (_, value) in enumerate(kinds) if found[k].n_entities != 1 or value in found[k].text]
+    assert missed == []
+
+
 def test_surrogates_leave_other_text_alone(odd):
     rows = surrogates.with_surrogates(odd, "k").collect()
     assert sorted(map(str, (r.text for r in rows))) == sorted(str(r[1]) for r in odd_rows())
