@@ -42,24 +42,30 @@ _HEX = "0123456789abcdef"
 
 _GAP = r"[^\w\n(+]{0,6}"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-_NAME = r"[^\W\d_a-zà-ÿа-яα-ω][^\W\d_]*(?:['’-][^\W\d_]+)*"
+_CAPITAL = r"[^\W\d_a-zà-ÿа-яα-ω]"
+# A name, or initials before one.
+_NAME = rf"(?:(?:{_CAPITAL}\.)+(?= {_CAPITAL})|(?:(?:[dl]|[ae]l)['’-])?{_CAPITAL}[^\W\d_]*(?:['’-][^\W\d_]+)*)"
+# Small words between the parts of a name. Some follow others only, as they are also articles before nouns.
+_PARTICLES = r"(?:(?:(?:van|von|vom)(?: (?:de[nr]?|het|'t))?|de(?: l[ao]s?)?|del|della|dei|di|da|dos?|du|te[nr]|bint?|ibn|af|av|y) )*"
 _TITLES = (
     "Mr|Mrs|Ms|Miss|Mister|Sir|Madam|Dr|Prof|Herr|Frau|Monsieur|Madame|Mademoiselle|Mme|Mlle|Señora|Señorita|Señor|Sra|Srta|Sr|"
     "Doña|Don|Господин|Госпожа|Κύριος|Κυρία"
 )
 # In order: where two kinds could start at one place, the first is tried first.
 _PATTERNS = {
-    "email": r"(?<![\w.+-])[\w.+-]{1,64}@[\w-]{1,63}(?:\.[\w-]{1,63})+",
-    "secret": r"(?<![^\W_])(?:[0-9a-f]{32,256}|[0-9A-F]{32,256}|AKIA[0-9A-Z]{16}|(?:sk|ghp|xox[bp])[-_][\w-]{16,256})(?![^\W_])",
+    "email": r"(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
+    "secret": r"(?<![^\W_])(?:[0-9a-f]{32,}|[0-9A-F]{32,}|AKIA[0-9A-Z]{16}|(?:sk|ghp|xox[bp])[-_][\w-]{16,})(?![^\W_])",
     "ip": rf"(?<![\w.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\w|\.\d)",
     "phone": (
-        rf"\+\d{{1,3}}{_GAP}\(?\d{{2,4}}\)?{_GAP}\d{{2,4}}(?:[ .-]?\d{{2,4}}){{1,3}}(?!\d)"
+        rf"\+(?=(?:[^\w\n+]{{0,8}}\d){{7}})\d{{1,3}}{_GAP}(?:\(0\){_GAP})?\(?\d{{1,4}}\)?{_GAP}\d{{1,4}}"
+        r"(?:[ .-]?\d{2,4}|[ .-]\d(?=[ .-]\d)|-\d){1,3}(?:[ .-]\d\d(?!\d)){0,2}(?!\d)"
         r"|\(\d{3}\)[ .-]?\d{3}[ .-]\d{4}(?!\d)|(?<![\w-])(?:\d{3}[.-])?\d{3}[.-]\d{4}(?![\w-]*\d)"
     ),
     "iban": r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
     "card": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-]*\d)",
     "national_id": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]*\d)",
-    "name": rf"(?<!\w)(?:{_TITLES})(?!\w)\.? (?P<name_parts>{_NAME}(?: {_NAME}){{0,2}})",
+    "name": rf"(?<!\w)(?:{_TITLES})(?!\w)\.?(?: (?:Dr|Prof)(?!\w)\.?)* "
+    rf"(?P<name_parts>{_PARTICLES}{_NAME}(?: {_PARTICLES}(?!(?:{_TITLES})(?!\w)){_NAME})*)",
 }
 # Every entity holds one of these; most texts hold none, and are passed over at the speed of Arrow's scanner. Its \w and \d
 # know ASCII alone, those above all letters and digits.
@@ -158,8 +164,8 @@ def replaced(text: str, key: bytes) -> tuple[str, int]:
         if kind != "name":
             return surrogate(kind, value, key)
         parts = found["name_parts"].split(" ")
-        names.update(parts)
-        return value[: found.start("name_parts") - found.start()] + " ".join(surrogate(kind, p, key) for p in parts)
+        names.update(p for p in parts if not p.islower() and p[-1] != ".")
+        return value[: found.start("name_parts") - found.start()] + " ".join(p if p.islower() else surrogate(kind, p, key) for p in parts)
 
     out = _ENTITY.sub(swap, text)
     if names:

@@ -190,6 +190,31 @@ def test_surrogates_reach_texts_with_a_single_entity(spark):
     assert missed == []
 
 
+def test_surrogates_replace_whole_entities():
+    # Each text with the parts that must go; all made up for the test.
+    for text, own in {
+        "Señor Juan Carlos García López": ["Juan", "Carlos", "García", "López"],
+        "Herr Ludwig van Beethoven": ["Ludwig", "Beethoven"],
+        "Señora Ana de la Cruz y Vega": ["Ana", "Cruz", "Vega"],
+        "Herr von der Heide": ["Heide"],
+        "Frau Dr. Weber": ["Weber"],
+        "Mr John F. Marlow": ["John", "F.", "Marlow"],
+        "key " + "0a1b" * 100: ["0a1b0a1b"],
+        "key sk-" + "Zx9_" * 100: ["Zx9_Zx9_"],
+        "+33 1 23 45 67 89": ["1 23", "45 67", "89"],
+        "+33 (0)1 23 45 67 89": ["1 23", "45 67", "89"],
+        "+358 9 12 34 56 78 90": ["9 12", "34 56", "78 90"],
+        "+46 8 123 456 78": ["8 123", "456", "78"],
+    }.items():
+        found, count = surrogates.replaced(f"so {text}, it", b"k")
+        assert count == 1 and len(found) == len(text) + 7 and not [part for part in own if part in found], text
+    text = "Herr Ludwig van Brink kam. Beethoven van Brink, Mrs Lund and Mr Dahl de facto"
+    found, _ = surrogates.replaced(text, b"k")
+    assert found.count(" van ") == 2 and found.endswith(" de facto") and "Brink" not in found
+    assert surrogates.replaced("+1 2 3 and 4 +5 6", b"k")[1] == 0
+    assert surrogates.replaced("+1 (017) 555-7713 4532015112830366", b"k")[1] == 2
+
+
 def test_surrogates_leave_other_text_alone(odd):
     rows = surrogates.with_surrogates(odd, "k").collect()
     assert sorted(map(str, (r.text for r in rows))) == sorted(str(r[1]) for r in odd_rows())
