@@ -69,11 +69,17 @@ def deciding_rule(rules: Sequence[Rule]) -> Column:
 
 def _entropy(text: Column) -> Column:
     """Bits per character."""
-    signs = F.filter(F.split(text, ""), lambda c: c != "")
-    shares = F.transform(
-        F.array_distinct(signs), lambda c: F.size(F.filter(signs, lambda d: d == c)) / F.greatest(F.size(signs), F.lit(1))
-    )
-    return F.aggregate(shares, F.lit(0.0), lambda total, p: total - p * F.log2(p))
+    signs = F.array_sort(F.filter(F.split(text, ""), lambda c: c != ""))
+    zero = F.struct(F.lit("").alias("sign"), F.lit(1.0).alias("run"), F.lit(0.0).alias("total"))
+
+    def counted(seen: Column, sign: Column) -> Column:
+        """The total grows to the sum of n * log2(n) over the runs of equal characters."""
+        run = F.when(seen["sign"] == sign, seen["run"] + 1).otherwise(1.0)
+        more = F.when(run > 1, run * F.log2(run) - seen["run"] * F.log2(seen["run"])).otherwise(0.0)
+        return F.struct(sign.alias("sign"), run.alias("run"), (seen["total"] + more).alias("total"))
+
+    size = F.greatest(F.length(text), F.lit(1))
+    return F.aggregate(signs, zero, counted, lambda seen: F.log2(size) - seen["total"] / size)
 
 
 def _lexical(rows: DataFrame) -> DataFrame:
@@ -88,7 +94,7 @@ def _lexical(rows: DataFrame) -> DataFrame:
         count("-", F.col("host")).alias("host_hyphens"),
         count("/[^/]", F.col("path")).alias("depth"),
         (count("[0-9]") / F.greatest(F.length(url), F.lit(1))).alias("digits"),
-        _entropy(F.left(F.col("host"), F.lit(64))).alias("entropy"),
+        _entropy(F.col("host")).alias("entropy"),
         count("[?&][^?&#=]+=").alias("parameters"),
         F.contains(url, F.lit("#")).cast("double").alias("fragment"),
     )

@@ -237,6 +237,17 @@ def test_url_rules_and_trees(spark):
     assert url_filter.url_verdicts(pages.limit(0)).count() == 0
 
 
+def test_url_entropy_covers_the_whole_host(spark):
+    hosts = ["", "a", "abab", "a" * 64 + ".com", "a" * 64 + "q7x2kz9w.com", "é😀é.org"]
+    rows = spark.createDataFrame([(h,) for h in hosts], "host string")
+    found = {r.host: r.bits for r in rows.select("host", url_filter._entropy(rows.host).alias("bits")).collect()}
+    for host in hosts:
+        shares = [host.count(c) / len(host) for c in set(host)]
+        assert found[host] == pytest.approx(-sum(p * np.log2(p) for p in shares), abs=1e-9)
+    lexical = url_filter._lexical(rows.selectExpr("host", "host url", "'' path")).collect()
+    assert {r.host: r.entropy for r in lexical} == found
+
+
 def test_pipeline_stages_hand_on_documents(spark, tmp_path):
     import corpus_pipeline
 
