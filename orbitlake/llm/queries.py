@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orbitlake.llm import (
     exact_duplicates,
     fingerprints,
+    language_rules,
     mixing,
     near_duplicates,
     page_text,
@@ -74,3 +75,8 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's address is allowed or blocked."""
     return url_filter.url_verdicts(_table(spark, folder, "pages"))
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document passes the quality rules."""
+    return language_rules.judged(_table(spark, folder, "documents"))
