@@ -68,6 +68,16 @@ def read_if_exists(spark: SparkSession, path: str, schema: T.StructType) -> Data
         return None
 
 
+def match_rows(rows: DataFrame, others: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """``rows`` with (``left_semi``) or without (``left_anti``) a row of the
+    same key in ``others``. Null key parts match each other."""
+    others = others.select(*[F.col(k).alias(f"_other_{k}") for k in keys])
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_other_{k}"))
+    return rows.join(others, same, how)
+
+
 #: Partitions of a table that names none: few enough for small tables; Spark
 #: still splits a large one over many tasks.
 KEY_BUCKETS = 8
@@ -77,6 +87,7 @@ _REMOVED = "_removed"
 class KeyedTable:
     """A Parquet table with a primary key.
 
+    Null is a key part like any other, so a row without one is replaced, too.
     ``partition_by`` is a list of (column name, Column) pairs derived from the
     key; by default rows are partitioned by a hash of the key. The derived
     columns are stored as Hive-style partitions and dropped again on read.
@@ -121,6 +132,17 @@ class KeyedTable:
             return self.spark.createDataFrame([], self.schema)
         return stored.where(~F.coalesce(_REMOVED, F.lit(False))).select(*self.schema.names)
 
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The rows with these keys, read from the partitions they fall in."""
+        stored = self._stored()
+        if stored is None:
+            return self.spark.createDataFrame([], self.schema)
+        placed = keys.select(*self.keys).distinct()
+        for name, value in self.partition_by:
+            placed = placed.withColumn(name, value.cast("string"))
+        found = match_rows(self._touched(stored, placed), placed, self.keys, "left_semi")
+        return found.where(~F.coalesce(_REMOVED, F.lit(False))).select(*self.schema.names)
+
     def upsert(self, batch: DataFrame, replace_keys: DataFrame | None = None) -> bool:
         """Replace stored rows whose key is in ``batch``; add new keys.
 
@@ -133,7 +155,7 @@ class KeyedTable:
         if replace_keys is not None:
             types = {f.name: f.dataType for f in self.schema.fields}
             gone = replace_keys.select(*[F.col(k).cast(types[k]).alias(k) for k in self.keys]).distinct()
-            gone = gone.join(rows.select(*self.keys), self.keys, "left_anti").withColumn(_REMOVED, F.lit(True))
+            gone = match_rows(gone, rows, self.keys, "left_anti").withColumn(_REMOVED, F.lit(True))
             rows = rows.unionByName(gone, allowMissingColumns=True)
         for name, value in self.partition_by:
             rows = rows.withColumn(name, value.cast("string"))
@@ -142,7 +164,7 @@ class KeyedTable:
             return False
         stored = self._stored()
         if stored is not None:
-            kept = self._touched(stored, rows).join(rows.select(*self.keys), self.keys, "left_anti")
+            kept = match_rows(self._touched(stored, rows), rows, self.keys, "left_anti")
             # Computed in full before the files it comes from are replaced.
             rows = materialize(kept.unionByName(rows))
         self._write(rows)

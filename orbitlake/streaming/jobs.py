@@ -24,14 +24,13 @@ from orbitlake.operators import predictions as pops
 from orbitlake.operators import records
 from orbitlake.operators.latest import latest_per_key
 from orbitlake.sources import landed, tables
-from orbitlake.sources.store import FeatureStore, KeyedTable, checkpoint_root
+from orbitlake.sources.store import FeatureStore, KeyedTable, checkpoint_root, match_rows, materialize
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+def _is_file(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether the table is one file: then it is the only one to read."""
+    files = spark.read.schema("_ int").parquet(f"{folder}/{name}").inputFiles()
+    return len(files) == 1 and files[0].endswith(f"/{name}") and not files[0].endswith(f"/{name}/{name}")
 
 
 def file_stream(spark: SparkSession, root: str, name: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
@@ -41,10 +40,9 @@ def file_stream(spark: SparkSession, root: str, name: str, schema: T.StructType,
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    path = os.path.join(root, f"{name}.parquet")
-    if _is_dir(spark, path):
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+    if _is_file(spark, root, f"{name}.parquet"):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+    return reader.parquet(os.path.join(root, f"{name}.parquet"))
 
 
 def run_available(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -67,17 +65,29 @@ def _by_month():
 def merge_by_version(table: KeyedTable, batch: DataFrame, keys: list[str], version: list[str]) -> DataFrame:
     """Per key of ``batch``: the stored row or a batch row, whichever has the
     greatest ``version``. Returns the winners (to be upserted)."""
-    touched = batch.select(*keys).distinct()
-    stored = table.read().join(touched, keys, "left_semi")
+    stored = table.lookup(batch)
     return latest_per_key(stored.unionByName(batch.select(*stored.columns)), keys, version)
 
 
-def refresh_latest(store: FeatureStore, feature_winners: DataFrame) -> None:
-    """Choose the latest row anew for the asteroids whose feature rows
-    changed; an asteroid without any row left leaves the table."""
-    asteroids = feature_winners.select("asteroid_id").distinct()
-    current = store.features.read().join(asteroids, "asteroid_id", "left_semi")
-    store.latest.upsert(ft.build_latest_table(current), replace_keys=asteroids)
+def refresh_latest(store: FeatureStore, changed: DataFrame) -> None:
+    """Bring the latest-per-asteroid table up to date with approaches that
+    changed in the feature table.
+
+    Only those approaches are read, and the stored latest rows of their
+    asteroids. An asteroid whose latest approach is gone needs all its rows to
+    find the next one; without any row left it leaves the table."""
+    keys = materialize(changed.select(*schemas.APPROACH_KEYS).distinct())
+    current = store.features.lookup(keys)
+    gone = match_rows(keys, current, schemas.APPROACH_KEYS, "left_anti")
+    held = store.latest.lookup(keys)
+    lost = materialize(match_rows(held, gone, schemas.APPROACH_KEYS, "left_semi").select("asteroid_id"))
+    rows = ft.merge_latest(match_rows(held, lost, schemas.ENTITY_KEYS, "left_anti"), current)
+    if lost.isEmpty():
+        store.latest.upsert(rows)
+        return
+    left = store.features.read().join(lost, "asteroid_id", "left_semi")
+    rest = match_rows(rows, lost, schemas.ENTITY_KEYS, "left_anti")
+    store.latest.upsert(rest.unionByName(ft.build_latest_table(left)), replace_keys=lost)
 
 
 # ---------------------------------------------------------------- approach log

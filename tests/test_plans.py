@@ -30,8 +30,7 @@ def test_upsert_reads_only_touched_partitions(spark, tmp_path):
     log = tables.approach_log(spark, root)
     store.features.upsert(ft.build_feature_table(ft.ingested_before(log, "2025-07-01")))
     batch = ft.build_feature_table(ft.ingested_between(log, "2025-07-01", "2025-07-02"))
-    touched = store.features._with_partitions(batch.select("asteroid_id", "close_approach_date"))
-    text = plan(store.features._stored_partitions(touched))
+    text = plan(store.features.lookup(batch))
     assert "PartitionFilters: [" in text and "approach_month" in text.split("PartitionFilters: [")[1].split("]")[0]
 
 

@@ -88,3 +88,15 @@ def test_repeated_monitoring_run_replaces_its_metrics(spark, tmp_path):
     assert [r["metric"] for r in once] == [r["metric"] for r in again]
     drift = store.drift.read()
     assert drift.count() == drift.select("run_date", "feature").distinct().count()
+
+
+def test_rejects_without_a_date_are_kept_once(spark, tmp_path):
+    """A listing under a day key that is no date has no feed_date, which is
+    part of its key."""
+    table = FeatureStore(spark, str(tmp_path / "s")).quarantine
+    reject = spark.createDataFrame([(1, None, 0, "7", "null_flag")], table.schema)
+    for _ in range(2):
+        table.upsert(reject)
+    assert table.read().collect() == reject.collect() == table.lookup(reject).collect()
+    table.upsert(reject.limit(0), replace_keys=reject)
+    assert table.read().isEmpty()

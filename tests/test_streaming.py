@@ -68,6 +68,8 @@ def test_feed_stream_equals_batch_over_all_days(spark, tmp_path):
     landing = str(tmp_path / "landing")
     _land_in_pieces(os.path.join(src, "neo_feed_responses.parquet"), landing, "neo_feed_responses", "fetched_at", pieces=3)
     os.symlink(os.path.join(src, "neo_lookups.parquet"), os.path.join(landing, "neo_lookups.parquet"))
-    streamed = jobs.ingest_feed_stream(spark, landing, store=FeatureStore(spark, str(tmp_path / "s")), max_files=1)
+    store = FeatureStore(spark, str(tmp_path / "s"))
+    streamed = jobs.ingest_feed_stream(spark, landing, store=store, max_files=1)
     _, _, batch = ingest.feed_batch(tables.feed_responses(spark, src), tables.lookups(spark, src), None, None)
     _same(streamed, batch, schemas.APPROACH_KEYS)
+    _same(store.latest.read(), ft.build_latest_table(batch), ["asteroid_id"])
