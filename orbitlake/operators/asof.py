@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from orbitlake import schemas
 from orbitlake.functions.values import date_lit, utc_date
 from orbitlake.operators import feature_table as ft
+from orbitlake.operators.latest import latest_per_key
 
 KEYS = schemas.APPROACH_KEYS
 
@@ -44,6 +45,37 @@ def feature_versions(log: DataFrame) -> DataFrame:
     )
 
 
+def known_on(days: DataFrame, log: DataFrame, columns: list[str]) -> DataFrame:
+    """What the feature table held for an approach at the end of a day, and
+    what it holds now.
+
+    ``days`` has the approach keys and ``day``, repeated or not. Returned per
+    distinct row: ``then`` (batch_id, ingested_at and ``row``, a struct of
+    ``columns``; null if nothing valid was there yet) and ``now``, the same
+    over the whole log.
+
+    Both sides are first reduced to one row per key and calendar day, so the
+    ordered part of a key is bounded by the days of the history, however often
+    the key was written or asked for.
+    """
+    valid = ft.valid_log(log).select(*KEYS, *columns, "ingested_at", "batch_id", utc_date(F.col("ingested_at")).alias("day"))
+    daily = latest_per_key(valid, [*KEYS, "day"], ["ingested_at", "batch_id"])
+    held = F.struct("batch_id", "ingested_at", F.struct(*columns).alias("row"))
+    versions = daily.select(*KEYS, "day", F.lit(False).alias("asked"), held.alias("held"))
+    asked = days.select(*KEYS, "day").distinct().withColumn("asked", F.lit(True))
+    # A version of the same day comes before the question.
+    order = Window.partitionBy(*KEYS).orderBy("day", "asked")
+    last = F.last("held", ignorenulls=True)
+    both = versions.unionByName(asked, allowMissingColumns=True).select(
+        *KEYS,
+        "day",
+        "asked",
+        last.over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("then"),
+        last.over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("now"),
+    )
+    return both.where("asked").drop("asked")
+
+
 def latest_bounds(versions: DataFrame) -> DataFrame:
     """Per approach key: ``last_latest_day``, the last run day on which no
     later approach of the same asteroid is visible yet (NULL: open)."""

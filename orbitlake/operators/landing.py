@@ -67,12 +67,11 @@ def window_listing_counts(listings: DataFrame) -> DataFrame:
 
 def approx_distinct_per_day(listings: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per feed day: exact listings with an id, and a HyperLogLog++ estimate
-    of distinct ids (relative standard deviation ``rsd``)."""
-    ids = listings.select("feed_date", records.object_id(F.col("obj")).alias("asteroid_id")).where(
-        F.col("asteroid_id").isNotNull()
-    )
+    of distinct ids (relative standard deviation ``rsd``). A day without any id
+    counts 0."""
+    ids = listings.select("feed_date", records.object_id(F.col("obj")).alias("asteroid_id"))
     return ids.groupBy("feed_date").agg(
-        F.count(F.lit(1)).alias("listings"),
+        F.count("asteroid_id").alias("listings"),
         F.approx_count_distinct("asteroid_id", rsd).cast("double").alias("distinct_objects"),
     )
 
@@ -193,20 +192,50 @@ def lookup_approaches(lookups: DataFrame) -> DataFrame:
     )
 
 
-def enrich_with_orbits(listings: DataFrame, orbits: DataFrame) -> DataFrame:
-    """Accepted feed listings flattened, with orbit columns taken only from
-    the orbit table (left join on asteroid_id; no match gives NULLs)."""
-    acc = records.accepted(listings)
-    flat = acc.select(
-        "response_id",
-        "fetched_at",
-        "feed_date",
-        "position",
-        *records.flat_columns(F.col("obj"), fallback_date=F.col("feed_key"), with_orbit=False),
+LISTING_COLUMNS = ["response_id", "fetched_at", "feed_date", "position"]
+
+
+def parsed_listings(listings: DataFrame) -> DataFrame:
+    """Every feed listing with its parsed columns (the orbit is not in it) and
+    the reason that it is rejected for, null if it is accepted. Later steps
+    read these columns, so each object is parsed once."""
+    flat = records.flat_columns(F.col("obj"), fallback_date=F.col("feed_key"), with_orbit=False)
+    return records.with_reject_reason(listings).select(*LISTING_COLUMNS, "reason", *flat)
+
+
+def with_orbits(flat: DataFrame, lookups: DataFrame) -> DataFrame:
+    """``flat`` with the orbit columns of each asteroid's latest lookup, null
+    without one. Only lookups of these asteroids are parsed."""
+    wanted = lookups.join(flat.select("asteroid_id").distinct(), "asteroid_id", "left_semi")
+    orbits = orbit_table(wanted).drop("lookup_id")
+    carried = [c for c in flat.columns if c not in schemas.PARSED_COLUMNS]
+    return flat.join(orbits, "asteroid_id", "left").select(*carried, *schemas.PARSED_COLUMNS)
+
+
+def enriched_listings(listings: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Accepted feed listings flattened, with orbits only from the lookups."""
+    return with_orbits(parsed_listings(listings).where("reason IS NULL").drop("reason"), lookups)
+
+
+def newest_flags(pages: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Per asteroid, the hazard flag of its newest catalogue record, from
+    catalogue pages and lookups alike.
+
+    At equal times a lookup wins, then the larger lookup or fetch id, then the
+    later position. An absent flag counts as 0; records whose flag is null or no
+    boolean, or that have no id, say nothing."""
+    obj = F.col("obj")
+    flag = F.try_variant_get(obj, records.HAZARD_FLAG, "variant")
+    told = flag.isNull() | (F.schema_of_variant(flag) == "BOOLEAN")
+    label = F.coalesce(F.try_variant_get(obj, records.HAZARD_FLAG, "boolean").cast("int"), F.lit(0)).alias(schemas.LABEL)
+    listed = landed.browse_objects(pages).where(told).select(
+        records.object_id(obj).alias("asteroid_id"), "fetched_at", F.lit(0).alias("kind"), F.col("fetch_id").alias("id"), "position", label
+    )
+    looked_up = landed.parsed_lookups(lookups).where(told).select(
+        "asteroid_id", "fetched_at", F.lit(1).alias("kind"), F.col("lookup_id").alias("id"), F.lit(0).alias("position"), label
     )
-    orbit_cols = schemas.ORBITAL_FEATURES + ["first_observation_date"]
-    joined = flat.join(orbits.select("asteroid_id", *orbit_cols), "asteroid_id", "left")
-    return joined.select("response_id", "fetched_at", "feed_date", "position", *schemas.PARSED_COLUMNS)
+    both = listed.unionByName(looked_up).where("asteroid_id IS NOT NULL")
+    return latest_per_key(both, ["asteroid_id"], ["fetched_at", "kind", "id", "position"]).select("asteroid_id", schemas.LABEL)
 
 
 def lookup_health(lookups: DataFrame) -> DataFrame:
@@ -308,7 +337,7 @@ def ingest_summary(log: DataFrame) -> DataFrame:
     )
 
 
-def latest_listing_per_key(flat: DataFrame) -> DataFrame:
-    """Per (asteroid_id, close_approach_date), the listing with the latest
-    fetched_at, then response_id, then position."""
-    return latest_per_key(flat, schemas.APPROACH_KEYS, ["fetched_at", "response_id", "position"])
+def latest_listing_per_key(flat: DataFrame, *more_keys: str) -> DataFrame:
+    """Per (asteroid_id, close_approach_date) and ``more_keys``, the listing
+    with the latest fetched_at, then response_id, then position."""
+    return latest_per_key(flat, [*more_keys, *schemas.APPROACH_KEYS], ["fetched_at", "response_id", "position"])

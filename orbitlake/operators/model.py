@@ -5,18 +5,13 @@ training medians (so NULL counts as missing, not zero, and scoring rows with
 NULL features works), assemble, and fit gradient-boosted trees with positive
 rows weighted by sqrt(negatives / positives).
 
-The fitted trees are small (at most rounds x 2^(depth+1) nodes), so their
-node table is read back from the saved model; per-round margins of many rows
-are then computed with numpy inside each partition, and split gains are a
-grouped aggregate over the node table.
+Split gains and the values of leaves come from the node table of the saved
+model (at most rounds x 2^(depth+1) nodes).
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
-import numpy as np
-import pandas as pd
+from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -112,106 +107,39 @@ def boosted_trees(model: PipelineModel) -> GBTClassificationModel:
     return model.stages[-1]
 
 
-@dataclass
-class Node:
-    id: int
-    prediction: float
-    gain: float
-    left: int
-    right: int
-    feature: int
-    threshold: float | None
-
-
-@dataclass
-class Forest:
-    """The fitted trees as plain node lists, with their weights."""
-
-    trees: list[dict[int, Node]] = field(default_factory=list)
-    weights: list[float] = field(default_factory=list)
-
-
-def read_forest(spark: SparkSession, gbt_path: str, weights: list[float]) -> Forest:
-    """Node table of a saved boosted-trees model (bounded by rounds x nodes per tree)."""
-    data = spark.read.parquet(f"{gbt_path}/data").select(
-        "treeID",
-        F.col("nodeData.id").alias("id"),
-        F.col("nodeData.prediction").alias("prediction"),
-        F.col("nodeData.gain").alias("gain"),
-        F.col("nodeData.leftChild").alias("left"),
-        F.col("nodeData.rightChild").alias("right"),
-        F.col("nodeData.split.featureIndex").alias("feature"),
-        F.get(F.col("nodeData.split.leftCategoriesOrThreshold"), 0).alias("threshold"),
-    )
-    forest = Forest([{} for _ in weights], [float(w) for w in weights])
-    for r in data.collect():
-        forest.trees[r["treeID"]][r["id"]] = Node(
-            r["id"], r["prediction"], r["gain"], r["left"], r["right"], r["feature"], r["threshold"]
-        )
-    return forest
-
-
-def _forest_arrays(forest: Forest):
-    """Dense per-tree node arrays (feature, threshold, left, right, value)."""
-    size = max((max(t) + 1 for t in forest.trees if t), default=1)
-    n = len(forest.trees)
-    feat = np.zeros((n, size), dtype=np.int64)
-    thr = np.zeros((n, size))
-    left = np.full((n, size), -1, dtype=np.int64)
-    right = np.full((n, size), -1, dtype=np.int64)
-    value = np.zeros((n, size))
-    for i, tree in enumerate(forest.trees):
-        for node in tree.values():
-            value[i, node.id] = node.prediction
-            if node.left >= 0:
-                feat[i, node.id] = node.feature
-                thr[i, node.id] = node.threshold
-                left[i, node.id] = node.left
-                right[i, node.id] = node.right
-    return feat, thr, left, right, value, np.asarray(forest.weights)
-
-
-def round_margins(model: PipelineModel, forest: Forest, df: DataFrame, label: str) -> DataFrame:
-    """One row per (input row, round r): ``margin``, the model's raw score
-    using only the first r trees, with the row's label. The probability is a
-    monotone function of the margin, so ranking metrics per round can use it.
-
-    Trees are evaluated with numpy inside each partition; the forest (at
-    most rounds x 2^(depth+1) nodes) travels with the task.
-    """
-    arrays = _forest_arrays(forest)
+def leaf_values(spark: SparkSession, gbt_path: str) -> DataFrame:
+    """One row with ``leaves``: for each tree of a saved model, what its leaves
+    predict, in the order in which the model numbers them (at most rounds x
+    2^depth numbers)."""
+    nodes = spark.read.parquet(f"{gbt_path}/data").select("treeID", "nodeData.*").where(F.col("leftChild") < 0)
+    trees = nodes.groupBy("treeID").agg(F.sort_array(F.collect_list(F.struct("id", "prediction"))).alias("leaves"))
+    values = F.transform("leaves", lambda leaf: leaf["prediction"])
+    ordered = trees.agg(F.sort_array(F.collect_list(F.struct("treeID", values.alias("values")))).alias("trees"))
+    return ordered.select(F.transform("trees", lambda tree: tree["values"]).alias("leaves"))
+
+
+def round_margins(model: PipelineModel, leaves: DataFrame, df: DataFrame) -> DataFrame:
+    """One row per (input row, round r): the label and ``margin``, the raw score
+    of the first r trees. The fitted model tells the leaf that a row falls into
+    in every tree; the margin is the running sum of their values. Probabilities
+    rise with the margin, so ranking metrics per round can use it."""
+    trees = boosted_trees(model).copy().setLeafCol("_leaf")
     prepared = model.stages[1].transform(model.stages[0].transform(as_model_input(df)))
-    rows = prepared.select(F.col(label).cast("int").alias("label"), vector_to_array("features").alias("x"))
-
-    def evaluate(batches):
-        feat, thr, left, right, value, weights = arrays
-        rounds = np.arange(1, len(weights) + 1, dtype=np.int32)
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = np.vstack(pdf["x"].to_numpy())
-            n = x.shape[0]
-            idx = np.arange(n)
-            contrib = np.empty((n, len(weights)))
-            for t in range(len(weights)):
-                node = np.zeros(n, dtype=np.int64)
-                while True:
-                    inner = left[t, node] >= 0
-                    if not inner.any():
-                        break
-                    go_left = x[idx, feat[t, node]] <= thr[t, node]
-                    node = np.where(inner, np.where(go_left, left[t, node], right[t, node]), node)
-                contrib[:, t] = weights[t] * value[t, node]
-            margin = np.cumsum(contrib, axis=1)
-            yield pd.DataFrame(
-                {
-                    "label": np.repeat(pdf["label"].to_numpy(), len(weights)),
-                    "round": np.tile(rounds, n),
-                    "margin": margin.ravel(),
-                }
-            )
-
-    return rows.mapInPandas(evaluate, "label int, round int, margin double")
+    found = trees.transform(prepared).select(schemas.LABEL, vector_to_array("_leaf").alias("_leaf"), F.lit(1).alias("_k"))
+    weights = F.array(*[F.lit(float(w)) for w in trees.treeWeights])
+    steps = F.zip_with(
+        F.zip_with("_leaf", "leaves", lambda leaf, values: F.get(values, leaf.cast("int"))), weights, lambda v, w: v * w
+    )
+    sums = F.aggregate(
+        steps,
+        F.array().cast("array<double>"),
+        lambda done, step: F.array_append(done, step + F.coalesce(F.get(done, F.size(done) - 1), F.lit(0.0))),
+    )
+    return (
+        found.join(F.broadcast(leaves.withColumn("_k", F.lit(1))), "_k")
+        .select(schemas.LABEL, F.posexplode(sums).alias("round", "margin"))
+        .withColumn("round", F.col("round") + 1)
+    )
 
 
 def split_gains(spark: SparkSession, gbt_path: str) -> DataFrame:
@@ -221,5 +149,3 @@ def split_gains(spark: SparkSession, gbt_path: str) -> DataFrame:
     return nodes.groupBy(F.col("split.featureIndex").alias("_f")).agg(
         F.count(F.lit(1)).alias("splits"), F.avg("gain").alias("gain")
     ).select(F.get(names, F.col("_f")).alias("feature"), "splits", "gain")
-
-

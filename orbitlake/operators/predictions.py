@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orbitlake import schemas
@@ -82,3 +82,26 @@ def scoring_summary(log: DataFrame) -> DataFrame:
         F.count_if(F.col("source") == CATALOG).alias("known_objects"),
         F.count_if(F.col("predicted_hazardous") == 1).alias("hazardous"),
     )
+
+
+def class_changes(scores: DataFrame) -> DataFrame:
+    """Scores whose class differs from that of the approach's score before.
+
+    ``scores`` has one row per approach and scored_at. An approach has a score
+    per scoring run at most, so its ordered part is small."""
+    order = Window.partitionBy(*schemas.APPROACH_KEYS).orderBy("scored_at")
+    before = {"scored_at": "previous_scored_at", "hazard_probability": "previous_probability", "model_version": "previous_version"}
+    found = scores.select(
+        *scores.columns,
+        F.lag("predicted_hazardous").over(order).alias("_before"),
+        *[F.lag(c).over(order).alias(name) for c, name in before.items()],
+    ).where(F.col("predicted_hazardous") != F.col("_before"))
+    return found.select(
+        *schemas.APPROACH_KEYS,
+        "scored_at",
+        "name",
+        "predicted_hazardous",
+        "hazard_probability",
+        "model_version",
+        *before.values(),
+    )

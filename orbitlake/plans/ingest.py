@@ -22,7 +22,7 @@ from orbitlake.operators import records
 from orbitlake.plans.defaults import DEFAULT_AS_OF
 from orbitlake.plans.landing import chosen_page_objects, latest_feed_day
 from orbitlake.sources import landed, tables
-from orbitlake.sources.store import FeatureStore, checkpoint_root
+from orbitlake.sources.store import FeatureStore, checkpoint_root, materialize
 
 ONE_DAY = dt.timedelta(days=1)
 
@@ -111,21 +111,24 @@ def dedup_table_refresh(
 # ---------------------------------------------------------------- landed feeds
 
 
+def listing_features(flat: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Feature columns of accepted listings, beside the columns that they
+    carry: orbits from the lookups, the critical-value rule, derivation."""
+    return ft.with_derived_features(ft.passes_validation(lops.with_orbits(flat, lookups)))
+
+
 def feed_batch(responses: DataFrame, lookups: DataFrame, start, end) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(listings, rejects, feature rows) for the feed-date keys in [start, end].
 
-    Accepted listings are flattened, orbits come only from the lookups, the
-    latest listing per approach key wins (fetched_at, response_id, position),
-    then the critical-value rule, typing and derivation apply.
+    Accepted listings are flattened and the latest listing per approach key
+    wins (fetched_at, response_id, position). Only the winners look up their
+    orbit, so an object that every response lists costs one row per approach.
     """
-    listings = lops.in_day_window(landed.feed_listings(responses), start, end)
-    rejects = lops.reject_report(listings)
-    ids = listings.select(records.object_id(F.col("obj")).alias("asteroid_id")).distinct()
-    orbits = lops.orbit_table(lookups.join(ids, "asteroid_id", "left_semi"))
-    flat = lops.enrich_with_orbits(listings, orbits)
-    latest = lops.latest_listing_per_key(flat.where(F.col("asteroid_id").isNotNull()))
-    rows = ft.feature_rows(ft.passes_validation(latest))
-    return listings, rejects, rows
+    window = lops.in_day_window(landed.feed_listings(responses), start, end)
+    listings = materialize(lops.parsed_listings(window))
+    rejects = listings.where("reason IS NOT NULL").select(*schemas.FEED_REJECT_SCHEMA.names)
+    latest = lops.latest_listing_per_key(listings.where("reason IS NULL").drop("reason"))
+    return listings, rejects, listing_features(latest, lookups).select(*schemas.FEATURE_TABLE_COLUMNS)
 
 
 def run_feed_ingest(
@@ -171,6 +174,43 @@ def ingest_feed_weekly(
     return result.rows
 
 
+def ingest_repair(spark: SparkSession, root: str, store: FeatureStore | None = None) -> DataFrame:
+    """Find and add the landed approaches that the feature table lacks.
+
+    For every feed day ever landed: how many rows its ingest gives
+    (``expected_rows``) and how many of them are not stored (``missing_rows``).
+    All days are reconciled in one plan. Missing rows are added to the feature
+    table and merged into the latest-per-asteroid table; stored rows stay as
+    they are, so a second run finds nothing missing. Without a store, one is
+    built from the approach log first.
+    """
+    if store is None:
+        store = FeatureStore.fresh(spark, "repair")
+        store.features.upsert(ft.build_feature_table(tables.approach_log(spark, root)))
+        store.latest.upsert(ft.build_latest_table(store.features.read()))
+    responses = tables.feed_responses(spark, root)
+    parsed = lops.parsed_listings(landed.feed_listings(responses))
+    accepted = parsed.where("reason IS NULL AND feed_date IS NOT NULL").drop("reason")
+    # A day counts its own latest listings, whatever other days list.
+    per_day = listing_features(lops.latest_listing_per_key(accepted, "feed_date"), tables.lookups(spark, root))
+    stored = store.features.read().select(*schemas.APPROACH_KEYS, F.lit(True).alias("_stored"))
+    expected = materialize(per_day.join(stored, schemas.APPROACH_KEYS, "left"))
+
+    counts = expected.groupBy("feed_date").agg(
+        F.count(F.lit(1)).alias("expected_rows"), F.count_if(F.col("_stored").isNull()).alias("missing_rows")
+    )
+    zero = F.lit(0).cast("bigint")
+    report = materialize(
+        landed.feed_days(responses).join(counts, "feed_date", "left").select(
+            "feed_date", *[F.coalesce(c, zero).alias(c) for c in ("expected_rows", "missing_rows")]
+        )
+    )
+    missing = lops.latest_listing_per_key(expected.where("_stored IS NULL").drop("_stored", "feed_date"))
+    if not missing.isEmpty():
+        write_batch(spark, missing, store)
+    return report
+
+
 # ---------------------------------------------------------------- catalogue pages
 
 

@@ -125,11 +125,7 @@ def enrich_orbits(
     """Accepted feed listings of a day window (default: all days) with orbits
     attached from the lookups."""
     listings = ops.in_day_window(landed.feed_listings(tables.feed_responses(spark, root)), start, end)
-    ids = ops.records.object_id(F.col("obj"))
-    orbits = ops.orbit_table(
-        tables.lookups(spark, root).join(listings.select(ids.alias("asteroid_id")).distinct(), "asteroid_id", "left_semi")
-    )
-    return ops.enrich_with_orbits(listings, orbits).drop("fetched_at")
+    return ops.enriched_listings(listings, tables.lookups(spark, root)).drop("fetched_at")
 
 
 def lookup_health(spark: SparkSession, root: str) -> DataFrame:

@@ -12,9 +12,11 @@ Windows, with T the run date (all bounds are days):
 from __future__ import annotations
 
 import datetime as dt
+import functools
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orbitlake import schemas
@@ -161,15 +163,32 @@ def lagged_prediction_labels(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF
     return lagged_pairs(tables.approach_log(spark, root), tables.prediction_log(spark, root), as_of)
 
 
-def performance(pairs: DataFrame) -> DataFrame:
-    """n_evaluated, f1, precision, recall and roc_auc of prediction/label pairs;
-    all four metrics NULL when there is nothing to evaluate."""
+def performance(
+    pairs: DataFrame,
+    by: Sequence[str] = (),
+    label: str = schemas.LABEL,
+    predicted: str = "predicted_hazardous",
+    probability: str = "hazard_probability",
+) -> DataFrame:
+    """n_evaluated, f1, precision, recall and roc_auc of prediction/label pairs,
+    one row or one per group ``by``; all four metrics NULL when there is nothing
+    to evaluate. A missing class or probability leaves a pair out of the metrics
+    that need it."""
+    by = list(by)
     pairs = materialize(pairs)
-    n = pairs.agg(F.count(F.lit(1)).alias("n_evaluated"))
-    conf = metrics.confusion(
-        pairs.where(F.col("predicted_hazardous").isNotNull()), schemas.LABEL, "predicted_hazardous"
-    ).select("f1", "precision", "recall")
-    auc = metrics.roc_auc(pairs, schemas.LABEL, "hazard_probability").select("roc_auc")
+    n = pairs.groupBy(*by).agg(F.count(F.lit(1)).alias("n_evaluated"))
+    conf = metrics.confusion(pairs.where(F.col(predicted).isNotNull()), label, predicted, by).select(
+        *by, "f1", "precision", "recall"
+    )
+    auc = metrics.roc_auc(pairs, label, probability, by).select(*by, "roc_auc")
+    if by:
+        # Groups are few; a null group is one, too.
+        for part in (conf, auc):
+            theirs = part.select(*[F.col(c).alias(f"_{c}") if c in by else F.col(c) for c in part.columns])
+            same = functools.reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in by])
+            n = n.join(theirs, same, "left").drop(*[f"_{c}" for c in by])
+        zero = {c: F.coalesce(c, F.lit(0.0)) for c in ("f1", "precision", "recall")}
+        return n.select(*by, "n_evaluated", *[v.alias(c) for c, v in zero.items()], "roc_auc")
     # Each side is one global aggregate row, so these joins pair single rows.
     row = (
         n.withColumn("_k", F.lit(1))
@@ -183,9 +202,22 @@ def performance(pairs: DataFrame) -> DataFrame:
     )
 
 
-def lagged_performance(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Accuracy of month-old predictions against the labels now known."""
-    return performance(lagged_prediction_labels(spark, root, as_of))
+def lagged_performance(
+    spark: SparkSession,
+    root: str,
+    as_of=DEFAULT_AS_OF,
+    keys: Sequence[str] = tuple(schemas.APPROACH_KEYS),
+    label: str = schemas.LABEL,
+    predicted: str = "predicted_hazardous",
+    probability: str = "hazard_probability",
+    labels: DataFrame | None = None,
+) -> DataFrame:
+    """Accuracy of month-old predictions against the labels now known, or
+    against other ``labels`` with the columns ``keys`` and ``label``."""
+    if labels is None:
+        return performance(lagged_prediction_labels(spark, root, as_of), (), label, predicted, probability)
+    scores = lagged_predictions(tables.prediction_log(spark, root), Windows(as_of_date(as_of)))
+    return performance(scores.join(labels.select(*keys, label), list(keys)), (), label, predicted, probability)
 
 
 def labelled_predictions(spark: SparkSession, root: str) -> DataFrame:

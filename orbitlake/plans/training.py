@@ -14,7 +14,10 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import json
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +36,8 @@ from orbitlake.sources.store import FeatureStore, checkpoint_root, materialize,
 
 SPLITS = (("train", 0.6), ("validation", 0.2), ("test", 0.2))
 ONE_DAY = dt.timedelta(days=1)
+#: Fits that run at once when parameters are compared.
+SIDE_BY_SIDE = 4
 
 
 def split_column(entity: str = "asteroid_id", seed: int = 42) -> F.Column:
@@ -100,11 +105,17 @@ def fitted_model(
     """(model, saved path, training set) for the given inputs; fitted once
     and saved, then loaded."""
     data = materialize(training_set(spark, root, as_of, cutoff))
+    return *fit_once(spark, data, params), data
+
+
+def fit_once(spark: SparkSession, data: DataFrame, params: mdl.TreeParams) -> tuple[PipelineModel, str]:
+    """(model, saved path) of the fit of a training set's train split, loaded
+    if it was fitted before."""
     train = data.where(F.col("split") == "train")
     key = _model_key(train, params)
     path = f"{checkpoint_root(spark).rstrip('/')}/orbitlake-models/{key}"
     if key in _MODELS:
-        return _MODELS[key], path, data
+        return _MODELS[key], path
     # Written last, so it exists only beside a model saved whole.
     saved = read_if_exists(spark, path + "-saved", spark.range(0).schema)
     if saved is not None and not saved.isEmpty():
@@ -117,7 +128,7 @@ def fitted_model(
         mdl.boosted_trees(model).write().overwrite().save(path + "-trees")
         spark.range(1).write.mode("overwrite").parquet(path + "-saved")
     _MODELS[key] = model
-    return model, path, data
+    return model, path
 
 
 def train_classifier(
@@ -129,13 +140,13 @@ def train_classifier(
     return scored.select("asteroid_id", "split", "hazard_probability", "predicted_hazardous")
 
 
-def validation_curve(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, cutoff=None) -> DataFrame:
+def validation_curve(
+    spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, cutoff=None, params: mdl.TreeParams = mdl.TreeParams()
+) -> DataFrame:
     """Validation ROC area of the model made of the first r trees, r = 1..rounds."""
-    model, path, data = fitted_model(spark, root, as_of, cutoff)
-    forest = mdl.read_forest(spark, path + "-trees", list(mdl.boosted_trees(model).treeWeights))
-    val = data.where(F.col("split") == "validation")
-    margins = mdl.round_margins(model, forest, val, schemas.LABEL)
-    auc = metrics.roc_auc(margins, "label", "margin", by=["round"])
+    model, path, data = fitted_model(spark, root, as_of, cutoff, params)
+    margins = mdl.round_margins(model, mdl.leaf_values(spark, path + "-trees"), data.where(F.col("split") == "validation"))
+    auc = metrics.roc_auc(margins, schemas.LABEL, "margin", by=["round"])
     return auc.select("round", F.col("roc_auc").alias("validation_auc"))
 
 
@@ -157,10 +168,10 @@ def _saved_model(store: FeatureStore, version: int) -> str:
     return f"{store.root}/models/{version}"
 
 
-def champion_model(spark: SparkSession, root: str, store: FeatureStore, champion: Champion | None) -> PipelineModel:
+def champion_model(spark: SparkSession, root: str, store: FeatureStore | None, champion: Champion | None) -> PipelineModel:
     """The champion's own model if a training job saved it in the store. For
     a version that is only recorded, the default fit stands in."""
-    if champion and not store.model_runs.read().where(F.col("model_version") == champion.version).isEmpty():
+    if champion and store and not store.model_runs.read().where(F.col("model_version") == champion.version).isEmpty():
         return PipelineModel.load(_saved_model(store, champion.version))
     return fitted_model(spark, root)[0]
 
@@ -254,17 +265,23 @@ def training_job(
 
 
 def batch_score(
-    spark: SparkSession, root: str, start=None, end=None, model: PipelineModel | None = None, version=None
+    spark: SparkSession,
+    root: str,
+    start=None,
+    end=None,
+    model: PipelineModel | None = None,
+    version=None,
+    store: FeatureStore | None = None,
 ) -> DataFrame:
     """Feature rows with close_approach_date in [start, end) (default: all),
-    scored: class-1 probability, class, and the model version. The default
-    model is the one train_classifier fits, standing in for the champion,
-    labelled with the champion's version."""
-    if model is None:
-        model, _, _ = fitted_model(spark, root)
-    if version is None:
-        champ = resolve_champion(spark, root)
-        version = champ.version if champ else None
+    scored: class-1 probability, class, and the model version. By default the
+    current champion scores, with the model that ``store`` holds for it."""
+    if model is None or version is None:
+        champion = resolve_champion(spark, root, store=store)
+        if model is None:
+            model = champion_model(spark, root, store, champion)
+        if version is None and champion:
+            version = champion.version
     feats = ft.build_feature_table(tables.approach_log(spark, root))
     if start is not None:
         feats = feats.where(F.col("close_approach_date") >= date_lit(start))
@@ -273,37 +290,30 @@ def batch_score(
     return mdl.score(model, feats, None if version is None else str(version))
 
 
-def run_scoring(
-    spark: SparkSession, root: str, start, end_exclusive, as_of, store: FeatureStore, model: PipelineModel | None = None
+def store_scores(
+    store: FeatureStore, rows: DataFrame, model: PipelineModel, champion: Champion | None, scored_at=None
 ) -> DataFrame:
-    """Score feature rows dated in [start, end_exclusive) that were ingested
-    before ``as_of`` with the champion at ``as_of`` (resolved once), tag
-    provenance, upsert the prediction table and log the run. Empty input
-    returns before any model is loaded."""
-    log = ft.ingested_before(tables.approach_log(spark, root), as_of)
-    feats = ft.build_feature_table(log).where(
-        (F.col("close_approach_date") >= date_lit(start)) & (F.col("close_approach_date") < date_lit(end_exclusive))
+    """Score feature rows, tag where each object was known from, upsert the
+    prediction table and log the run. The rows are read through a view without
+    the label. Other columns of ``rows`` are returned, but not stored."""
+    version = str(champion.version) if champion else None
+    cutoff = champion.training_cutoff if champion else None
+    features = tables.feature_view(rows, [schemas.LABEL])
+    carried = [c for c in features.columns if c not in schemas.FEATURE_TABLE_COLUMNS]
+    scored = materialize(
+        mdl.score(model, features, version).select(
+            "asteroid_id",
+            "name",
+            "close_approach_date",
+            "first_observation_date",
+            *carried,
+            "predicted_hazardous",
+            "hazard_probability",
+            "model_version",
+            pops.provenance(F.col("first_observation_date"), F.lit(cutoff).cast("date")).alias("source"),
+        )
     )
-    checkpoint_root(spark)
-    feats = feats.checkpoint(eager=True)
-    if feats.isEmpty():
-        return spark.createDataFrame([], schemas.PREDICTION_LOG_SCHEMA).drop("scored_at")
-    champ = resolve_champion(spark, root, midnight(as_of), store)
-    if model is None:
-        model = champion_model(spark, root, store, champ)
-    version = str(champ.version) if champ else None
-    cutoff = champ.training_cutoff if champ else None
-    scored = mdl.score(model, feats, version).select(
-        "asteroid_id",
-        "name",
-        "close_approach_date",
-        "first_observation_date",
-        "predicted_hazardous",
-        "hazard_probability",
-        "model_version",
-        pops.provenance(F.col("first_observation_date"), F.lit(cutoff).cast("date")).alias("source"),
-    ).checkpoint(eager=True)
-    store.predictions.upsert(scored.withColumn("scored_at", F.current_timestamp()))
+    store.predictions.upsert(scored.withColumn("scored_at", F.current_timestamp() if scored_at is None else scored_at))
     store.scoring_log.append(
         scored.agg(
             F.count(F.lit(1)).alias("total"),
@@ -315,6 +325,24 @@ def run_scoring(
     return scored
 
 
+def rows_to_score(spark: SparkSession, root: str, start, end_exclusive, as_of) -> DataFrame:
+    """Feature rows dated in [start, end_exclusive), as ingested before ``as_of``."""
+    log = ft.ingested_before(tables.approach_log(spark, root), as_of)
+    dated = (F.col("close_approach_date") >= date_lit(start)) & (F.col("close_approach_date") < date_lit(end_exclusive))
+    return materialize(ft.build_feature_table(log).where(dated))
+
+
+def run_scoring(spark: SparkSession, root: str, start, end_exclusive, as_of, store: FeatureStore) -> DataFrame:
+    """Score feature rows dated in [start, end_exclusive) that were ingested
+    before ``as_of`` with the champion at ``as_of`` (resolved once). Empty input
+    returns before any model is loaded."""
+    feats = rows_to_score(spark, root, start, end_exclusive, as_of)
+    if feats.isEmpty():
+        return spark.createDataFrame([], schemas.PREDICTION_LOG_SCHEMA).drop("scored_at")
+    champion = resolve_champion(spark, root, midnight(as_of), store)
+    return store_scores(store, feats, champion_model(spark, root, store, champion), champion)
+
+
 def scoring_job_daily(spark: SparkSession, root: str, day=None, store: FeatureStore | None = None) -> DataFrame:
     """Score the approaches of ``day`` (default: the day before the default
     run date) with the champion of the next midnight."""
@@ -335,6 +363,75 @@ def scoring_job_range(
     return run_scoring(spark, root, start, end + ONE_DAY, as_of, store)
 
 
+def retrain_and_score(
+    spark: SparkSession,
+    root: str,
+    as_of=dt.date(2025, 10, 5),
+    cutoff=None,
+    params: mdl.TreeParams = mdl.TreeParams(),
+    store: FeatureStore | None = None,
+) -> DataFrame:
+    """Retrain as of a day, promote the new model whatever its metrics, and
+    score the week from that day on with the model as it was saved: the answer
+    to a drift alert."""
+    as_of = as_date(as_of)
+    store = store or FeatureStore.fresh(spark, "retraining")
+    training_job(spark, root, as_of, cutoff, force=True, store=store, params=params)
+    week = as_of + dt.timedelta(days=7)
+    feats = rows_to_score(spark, root, as_of, week, week)
+    # The promotion just recorded is the latest event, whatever day as_of is.
+    champion = resolve_champion(spark, root, store=store)
+    return store_scores(store, feats, champion_model(spark, root, store, champion), champion)
+
+
+def tune_classifier(
+    spark: SparkSession,
+    root: str,
+    sets: Sequence[tuple[int, float, int]] = ((3, 0.05, 300), (3, 0.1, 300), (5, 0.05, 300), (5, 0.1, 300)),
+    as_of=DEFAULT_AS_OF,
+    cutoff=None,
+) -> DataFrame:
+    """Compare sets of (max_depth, learning_rate, rounds) on the validation
+    split and test the best one.
+
+    All sets share one checkpointed training set. The fits run side by side: a
+    boosting round is a few short jobs, which leave most of a cluster idle. The
+    best set has the largest validation ROC area, then fewer rounds, the smaller
+    depth and the smaller learning rate; only that one sees the test split.
+    """
+    sets = sorted({(int(d), float(r), int(n)) for d, r, n in sets})
+    data = materialize(training_set(spark, root, as_of, cutoff))
+    validation = data.where(F.col("split") == "validation")
+
+    def area(model: PipelineModel) -> float | None:
+        scored = metrics.roc_auc(mdl.score(model, validation), schemas.LABEL, "hazard_probability").first()
+        return scored["roc_auc"] if scored else None
+
+    def tried(one: tuple[int, float, int]) -> tuple[PipelineModel, float | None]:
+        depth, rate, rounds = one
+        model = fit_once(spark, data, mdl.TreeParams(max_depth=depth, learning_rate=rate, rounds=rounds))[0]
+        return model, area(model)
+
+    with ThreadPoolExecutor(SIDE_BY_SIDE) as pool:
+        found = dict(zip(sets, pool.map(inheritable_thread_target(spark)(tried), sets)))
+
+    def rank(one: tuple[int, float, int]) -> tuple:
+        depth, rate, rounds = one
+        score = found[one][1]
+        return (score is None, -(score or 0.0), rounds, depth, rate)
+
+    best = min(sets, key=rank, default=None)
+    test = evaluate(found[best][0], data.where(F.col("split") == "test")).first() if best else None
+    rows = [
+        (*one, found[one][1], one == best, test["roc_auc"] if one == best else None, test["f1"] if one == best else None)
+        for one in sets
+    ]
+    return spark.createDataFrame(
+        rows,
+        "max_depth int, learning_rate double, rounds int, validation_auc double, best boolean, test_auc double, test_f1 double",
+    )
+
+
 # ---------------------------------------------------------------- backtest
 
 

@@ -52,6 +52,13 @@ def feed_listings(responses: DataFrame) -> DataFrame:
     )
 
 
+def feed_days(responses: DataFrame) -> DataFrame:
+    """Every valid day key of the successful responses, also of days without objects."""
+    keys = parse_feed(responses).select(F.explode(F.map_keys("feed.near_earth_objects")).alias("feed_key"))
+    days = keys.select(F.try_to_date("feed_key", "yyyy-MM-dd").alias("feed_date"))
+    return days.where(F.col("feed_date").isNotNull()).distinct()
+
+
 def browse_objects(pages: DataFrame) -> DataFrame:
     """One row per object on every successful catalogue fetch.
 

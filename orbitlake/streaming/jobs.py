@@ -21,7 +21,6 @@ from orbitlake import schemas
 from orbitlake.operators import feature_table as ft
 from orbitlake.operators import landing as lops
 from orbitlake.operators import predictions as pops
-from orbitlake.operators import records
 from orbitlake.operators.latest import latest_per_key
 from orbitlake.sources import landed, tables
 from orbitlake.sources.store import FeatureStore, KeyedTable, checkpoint_root, match_rows, materialize
@@ -159,12 +158,10 @@ def ingest_feed_stream(
     lookups = tables.lookups(spark, root)
 
     def handle(batch: DataFrame, _epoch: int) -> None:
-        listings = landed.feed_listings(batch)
-        store.quarantine.upsert(lops.reject_report(listings))
-        ids = listings.select(records.object_id(F.col("obj")).alias("asteroid_id")).distinct()
-        orbits = lops.orbit_table(lookups.join(ids, "asteroid_id", "left_semi"))
-        flat = lops.enrich_with_orbits(listings, orbits).where(F.col("asteroid_id").isNotNull())
-        latest = lops.latest_listing_per_key(flat).select(
+        listings = materialize(lops.parsed_listings(landed.feed_listings(batch)))
+        store.quarantine.upsert(listings.where("reason IS NOT NULL").select(*schemas.FEED_REJECT_SCHEMA.names))
+        flat = lops.latest_listing_per_key(listings.where("reason IS NULL").drop("reason"))
+        latest = lops.with_orbits(flat, lookups).select(
             *schemas.PARSED_COLUMNS,
             F.col("fetched_at").alias("_fetched_at"),
             F.col("response_id").alias("_response_id"),

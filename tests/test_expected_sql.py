@@ -4,6 +4,8 @@ it over the same tables."""
 import pytest
 
 from orbitlake.plans import (
+    audit,
+    audit_sql,
     dashboard,
     dashboard_sql,
     ingest,
@@ -22,6 +24,7 @@ from tests.compare import assert_same, duck
 from tests.conftest import data_dir
 
 MODULES = [
+    (audit, audit_sql),
     (ingest, ingest_sql),
     (landing, landing_sql),
     (monitoring, monitoring_sql),

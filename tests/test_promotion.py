@@ -1,6 +1,7 @@
 """Training, promotion and scoring work on one registry; fits repeat."""
 
 import datetime as dt
+import math
 
 from pyspark.sql import functions as F
 
@@ -67,3 +68,55 @@ def test_changed_rows_get_a_new_fit(spark):
     key = training._model_key(data, SMALL)
     assert key == training._model_key(data.repartition(5), SMALL)
     assert key not in (training._model_key(changed, SMALL), training._model_key(data, mdl.TreeParams()))
+
+
+def test_retrained_champion_scores_the_coming_week(spark, tmp_path):
+    root, store = data_dir("sf0.01"), FeatureStore(spark, str(tmp_path / "s"))
+    day = dt.date(2025, 10, 5)
+    first = training.retrain_and_score(spark, root, day, params=SMALL, store=store)
+    runs = store.model_runs.read().collect()
+    assert {r[0] for r in first.select("model_version").distinct().collect()} == {str(runs[0]["model_version"])}
+    assert {p["key"]: p["value"] for p in runs[0]["params"]}["training_cutoff"] == "2025-09-28"
+    days = {r[0] for r in first.select("close_approach_date").distinct().collect()}
+    assert days and all(day <= d < day + dt.timedelta(days=7) for d in days)
+    late = F.coalesce(F.col("first_observation_date") > F.lit(dt.date(2025, 9, 28)), F.lit(False))
+    assert first.where(late != (F.col("source") == "model_prediction")).isEmpty()
+    assert store.predictions.read().count() == first.count()
+
+    # The scores are the new model's own: other parameters, other scores, same rows.
+    second = training.retrain_and_score(spark, root, day, params=mdl.TreeParams(rounds=2), store=store)
+    version = runs[0]["model_version"] + 1
+    assert {r[0] for r in second.select("model_version").distinct().collect()} == {str(version)}
+    a, b = _scores(first, schemas.APPROACH_KEYS), _scores(second, schemas.APPROACH_KEYS)
+    assert a.keys() == b.keys() and a != b
+    # Later batch scoring loads what was saved for the champion.
+    batch = training.batch_score(spark, root, day, day + dt.timedelta(days=7), store=store)
+    shared = _scores(batch, schemas.APPROACH_KEYS)
+    assert {k: shared[k] for k in b if k in shared} == b
+
+
+def test_tuning_picks_by_validation_area_alone(spark):
+    root = data_dir("sf0.001")
+    sets = [(2, 0.1, 3), (1, 0.1, 2), (2, 0.1, 3), (1, 0.1, 3)]
+    rows = training.tune_classifier(spark, root, sets).collect()
+    assert sorted(tuple(r)[:3] for r in rows) == sorted(set(sets))
+    assert rows == training.tune_classifier(spark, root, sets[::-1]).collect()
+    best = min(rows, key=lambda r: (-r["validation_auc"], r["rounds"], r["max_depth"], r["learning_rate"]))
+    assert [r["best"] for r in rows].count(True) == 1 and best["best"]
+    assert all((r["test_f1"] is None) != r["best"] for r in rows)
+    model, _, data = training.fitted_model(spark, root, params=mdl.TreeParams(*best[:3]))
+    test = training.evaluate(model, data.where("split = 'test'")).first()
+    assert (best["test_auc"], best["test_f1"]) == (test["roc_auc"], test["f1"])
+
+
+def test_margins_by_round(spark):
+    """The margin of all rounds gives the model's own probability, and the
+    margin of the first round is the first tree's prediction."""
+    root = data_dir("sf0.001")
+    model, path, data = training.fitted_model(spark, root, params=SMALL)
+    margins = mdl.round_margins(model, mdl.leaf_values(spark, path + "-trees"), data.withColumn(schemas.LABEL, F.hash("asteroid_id")))
+    last = {r[0]: r[2] for r in margins.where("round = 3").collect()}
+    scored = mdl.score(model, data).select(F.hash("asteroid_id").alias("h"), "hazard_probability").collect()
+    for r in scored:
+        assert abs(1 / (1 + math.exp(-2 * last[r["h"]])) - r["hazard_probability"]) < 1e-12
+    assert margins.count() == 3 * data.count()
