@@ -36,7 +36,7 @@ _HIDDEN = frozenset("head script style template button select textarea iframe ob
 _OTHER = frozenset("nav aside footer dialog menu".split())
 # Elements that are often other text, but may be wrapped around a whole page.
 _WRAPPERS = frozenset("form noscript".split())
-# Words in class, id and role that mark other text.
+# Words in class, id and role that mark other text, if the rest of the name only says where and what kind of box it is.
 _MARKS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs consent cookie cookies footer masthead menu nav navbar "
     "navigation newsletter notice pager pagination popup promo related search share sharing sidebar social sponsor sponsored "
@@ -44,6 +44,12 @@ _MARKS = frozenset(
 )
 # The same for comments, which can be longer than the article.
 _COMMENTS = frozenset("comment comments disqus replies".split())
+# Such words for places and boxes. With any other word a name is about the text: related-work, share-of-market.
+_LAYOUT = frozenset(
+    "area article articles bar block bottom box button buttons center column container content desktop fixed floating form "
+    "global group header icons inline inner items left link links list main mobile module outer page panel post posts primary "
+    "right row secondary section signup site slot sticky stories thread top unit user widget wrap wrapper".split()
+)
 # With these, a name such as has-sidebar tells what an element contains, not what it is.
 _STATES = frozenset("has with no without enabled disabled open closed".split())
 _BLOCKS = frozenset(
@@ -64,14 +70,16 @@ def _mark(tag: str, attrs: list[tuple[str, str | None]], within: bool) -> str:
     "name", or nothing."""
     if tag in _OTHER:
         return "tag"
-    words: set[str] = set()
-    for name in " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower().split():
-        parts = re.split(r"[^a-z]+", name)
-        if _STATES.isdisjoint(parts):
-            words.update(parts)
-    if not _COMMENTS.isdisjoint(words):
+    marked: set[str] = set()
+    # A heading's id says what its text is about.
+    names = [] if tag in _HEADINGS else " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower().split()
+    for name in names:
+        words = set(re.split(r"[^a-z]+", name)) - {""}
+        if _STATES.isdisjoint(words) and words <= _MARKS | _COMMENTS | _LAYOUT:
+            marked |= words
+    if not _COMMENTS.isdisjoint(marked):
         return "comments"
-    return "name" if tag in _WRAPPERS or (tag == "header" and not within) or not _MARKS.isdisjoint(words) else ""
+    return "name" if tag in _WRAPPERS or (tag == "header" and not within) or not _MARKS.isdisjoint(marked) else ""
 
 
 class _Line(NamedTuple):
