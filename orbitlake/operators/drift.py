@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from orbitlake.functions.stats import ks_exact_pvalue, ks_limit_pvalue
-from orbitlake.operators.ranking import DEFAULT_BUCKETS, running_totals
+from orbitlake.operators.ranking import running_totals
 from orbitlake.sources.store import materialize
 
 REFERENCE = "reference"
@@ -54,7 +54,7 @@ def ks_test(
     side_col: str = "side",
     value_col: str = "value",
     alpha: float = 0.05,
-    buckets: int | None = DEFAULT_BUCKETS,
+    parts: int | None = None,
 ) -> DataFrame:
     """Per group: statistic, p_value, drifted, n_reference, n_current.
 
@@ -66,8 +66,7 @@ def ks_test(
         F.count_if(F.col(side_col) == REFERENCE).alias("r"),
         F.count_if(F.col(side_col) == CURRENT).alias("c"),
     )
-    counts = materialize(counts)
-    cum = running_totals(counts, by, value_col, ["r", "c"], buckets)
+    cum = running_totals(counts, by, value_col, ["r", "c"], parts)
     big = "decimal(38,0)"
     gaps = cum.select(
         *by,

@@ -15,7 +15,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orbitlake.operators.ranking import DEFAULT_BUCKETS, running_totals
+from orbitlake.operators.ranking import running_totals
 from orbitlake.sources.store import materialize
 
 
@@ -46,10 +46,10 @@ def confusion(df: DataFrame, label: str, predicted: str, by: Sequence[str] = ())
     )
 
 
-def _auc_from_counts(counts: DataFrame, by: list[str], buckets: int | None) -> DataFrame:
+def _auc_from_counts(counts: DataFrame, by: list[str], parts: int | None = None) -> DataFrame:
     """counts: one row per (by, score) with pos and neg. Exact area with
     ties counting half: sum(pos * (neg_below + neg / 2)) / (P * N)."""
-    cum = running_totals(materialize(counts), by, "score", ["neg"], buckets)
+    cum = running_totals(counts, by, "score", ["neg"], parts)
     part = F.col("pos").cast("double") * ((F.col("cum_neg") - F.col("neg")).cast("double") + F.col("neg") / F.lit(2.0))
     agg = cum.groupBy(*by).agg(
         F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"), F.sum(part).alias("_u")
@@ -61,7 +61,7 @@ def _auc_from_counts(counts: DataFrame, by: list[str], buckets: int | None) -> D
     return agg.select(*by, "positives", "negatives", auc.alias("roc_auc"))
 
 
-def roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = (), buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
+def roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = (), parts: int | None = None) -> DataFrame:
     """Exact ROC area per group: positives, negatives, roc_auc. Rows with a
     NULL or NaN score or label are ignored."""
     by = list(by)
@@ -70,7 +70,7 @@ def roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = (), bucke
     counts = rows.groupBy(*by, s.alias("score")).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")
     )
-    return _auc_from_counts(counts, by, buckets)
+    return _auc_from_counts(counts, by, parts)
 
 
 def approx_roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = (), bins: int = 500) -> DataFrame:
@@ -93,4 +93,4 @@ def approx_roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = ()
     counts = binned.groupBy(*by, "score").agg(
         F.count_if(F.col("_label") == 1).alias("pos"), F.count_if(F.col("_label") == 0).alias("neg")
     )
-    return _auc_from_counts(counts, by, buckets=None)
+    return _auc_from_counts(counts, by)

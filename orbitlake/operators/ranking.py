@@ -1,12 +1,11 @@
 """Exact running totals over an ordered column, at scale.
 
 A running sum over a window partitioned only by group would send each
-group (a feature, a model version) to one task. Instead rows are first
-collapsed to one row per distinct ordering value, then assigned to ordered
-range buckets cut at approximate quantiles of that group; each bucket's
-running sum is computed in its own window partition, and each bucket is
-offset by the totals of the buckets below it (a small table: groups x
-buckets). Bucket edges affect only balance, never the result.
+group (a feature, a model version) to one task. Instead rows are sorted over
+all tasks by group and ordering value, each task sums up its own part of a
+group, and the parts are offset by the totals of those before them (a small
+table: a row per group and task). Spark picks the ranges, so a group of any size
+is split, and the cost of a row does not depend on the number of parts.
 """
 
 from __future__ import annotations
@@ -16,75 +15,33 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = None
-ROWS_PER_BUCKET = 2_000_000
-
-
-def bucket_count(df: DataFrame, by: Sequence[str]) -> int:
-    """About one bucket per two million rows of the largest group, two at
-    least. ``df`` should be a materialized (checkpointed) table, so sizing it
-    is a cheap read."""
-    by = list(by)
-    if by:
-        rows = df.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
-    else:
-        rows = df.count()
-    return max(2, -(-rows // ROWS_PER_BUCKET))
+from orbitlake.sources.store import materialize
 
 
 def running_totals(
-    df: DataFrame,
-    by: Sequence[str],
-    order_col: str,
-    value_cols: Sequence[str],
-    buckets: int | None = DEFAULT_BUCKETS,
+    df: DataFrame, by: Sequence[str], order_col: str, value_cols: Sequence[str], parts: int | None = None
 ) -> DataFrame:
     """For rows unique per (by, order_col), append ``cum_<v>``: the sum of
     ``v`` over rows of the same group with order_col <= this row's, and
-    ``tot_<v>``, the group total.
-
-    ``buckets`` of None sizes the buckets from the largest group; with a
-    single bucket each group is one window partition."""
+    ``tot_<v>``, the group total. ``parts`` sets the number of sorted parts, which
+    otherwise follows from the data's size; the result is the same."""
     by = list(by)
-    if buckets is None:
-        buckets = bucket_count(df, by)
-    if buckets <= 1:
-        group = Window.partitionBy(*by)
-        upto = group.orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
-        return df.select(
-            "*",
-            *[F.sum(v).over(upto).alias(f"cum_{v}") for v in value_cols],
-            *[F.sum(v).over(group).alias(f"tot_{v}") for v in value_cols],
-        )
-    probs = [i / buckets for i in range(1, buckets)]
-    edges = df.groupBy(*by).agg(F.percentile_approx(order_col, probs, 10000).alias("_edges"))
-    if by:
-        # groups x buckets doubles. Adaptive execution broadcasts it when its
-        # measured size is small and shuffles both sides otherwise.
-        keyed = df.join(edges, by, "left")
-        bucket = F.size(F.filter(F.array_distinct("_edges"), lambda e: e < F.col(order_col)))
-        keyed = keyed.withColumn("_bucket", F.coalesce(bucket, F.lit(0))).drop("_edges")
-    else:
-        # One row of edges: compared as literals.
-        cut = sorted(set((edges.first() or [None])[0] or []))
-        bucket = sum((F.when(F.col(order_col) > F.lit(e), 1).otherwise(0) for e in cut), F.lit(0))
-        keyed = df.withColumn("_bucket", bucket)
-    sums = keyed.groupBy(*by, "_bucket").agg(*[F.sum(v).alias(f"_tot_{v}") for v in value_cols])
-    below = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = [parts] if parts else []
+    # Checkpointed, so that a part stays the same part in both steps.
+    placed = materialize(df.repartitionByRange(*ranges, *by, order_col)).select("*", F.spark_partition_id().alias("_part"))
+    sums = placed.groupBy(*by, "_part").agg(*[F.sum(v).alias(f"_sum_{v}") for v in value_cols])
+    below = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*by)
     offsets = sums.select(
         *by,
-        "_bucket",
-        *[F.coalesce(F.sum(f"_tot_{v}").over(below), F.lit(0)).alias(f"_off_{v}") for v in value_cols],
-        *[F.sum(f"_tot_{v}").over(whole).alias(f"tot_{v}") for v in value_cols],
-    )
-    within = Window.partitionBy(*by, "_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
-    local = keyed.select(
-        "*", *[F.sum(v).over(within).alias(f"_run_{v}") for v in value_cols]
+        "_part",
+        *[F.coalesce(F.sum(f"_sum_{v}").over(below), F.lit(0)).alias(f"_off_{v}") for v in value_cols],
+        *[F.sum(f"_sum_{v}").over(whole).alias(f"tot_{v}") for v in value_cols],
     )
-    out = local.join(offsets, [*by, "_bucket"])
-    return out.select(
-        *[c for c in df.columns],
+    within = Window.partitionBy(*by, "_part").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    local = placed.select("*", *[F.sum(v).over(within).alias(f"_run_{v}") for v in value_cols])
+    return local.join(offsets, [*by, "_part"]).select(
+        *df.columns,
         *[(F.col(f"_off_{v}") + F.col(f"_run_{v}")).alias(f"cum_{v}") for v in value_cols],
         *[F.col(f"tot_{v}") for v in value_cols],
     )

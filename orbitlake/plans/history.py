@@ -16,7 +16,7 @@ from orbitlake.functions.values import as_date
 from orbitlake.operators import asof, drift, metrics, quality
 from orbitlake.operators import predictions as pops
 from orbitlake.sources import tables
-from orbitlake.sources.store import FeatureStore
+from orbitlake.sources.store import FeatureStore, materialize
 
 HISTORY_START = dt.date(2024, 1, 8)
 HISTORY_END = dt.date(2026, 1, 1)
@@ -45,7 +45,7 @@ def drift_weekly_history(
 ) -> DataFrame:
     """Per-feature KS drift tests for every week from ``first`` to ``last``,
     each as of its own run date."""
-    versions = asof.feature_versions(tables.approach_log(spark, root))
+    versions = materialize(asof.feature_versions(tables.approach_log(spark, root)))
     tests = drift_tests(versions, as_date(first), as_date(last), 7, alpha)
     return tests.select(
         F.col("run_date").alias("as_of"), "feature", "statistic", "p_value", "drifted", "n_reference", "n_current"
@@ -60,7 +60,7 @@ def _metric_rows(frame: DataFrame, names: dict[str, str]) -> DataFrame:
 def history_metrics(spark: SparkSession, log: DataFrame, preds_log: DataFrame, first: dt.date, last: dt.date, step: int = 1) -> DataFrame:
     """Monitoring metric rows for every run day in [first, last]."""
     days = asof.run_days(spark, first, last, step)
-    versions = asof.feature_versions(log)
+    versions = materialize(asof.feature_versions(log))
 
     current = asof.current_rows(versions, first, last, step)
     dq = quality.data_quality(current, schemas.QUALITY_COLUMNS, by=BY)

@@ -62,21 +62,23 @@ def features_as_of(log: DataFrame, as_of) -> DataFrame:
     return ft.build_feature_table(ft.ingested_before(log, as_of))
 
 
-def drift_input(log: DataFrame, w: Windows) -> DataFrame:
-    """Current and baseline feature rows, tagged by side.
+def recent_features(log: DataFrame, w: Windows) -> DataFrame:
+    """All feature rows that the checks of one run read, computed once.
 
     An approach from before the baseline is never an asteroid's latest one
     inside it, so older rows are left out before any shuffle."""
-    recent = F.col("close_approach_date") >= date_lit(w.baseline[0])
-    feats = materialize(features_as_of(log, w.as_of).where(recent))
-    current = between_days(feats, *w.current).withColumn("side", F.lit(drift.CURRENT))
-    baseline = between_days(ft.build_latest_table(feats), *w.baseline).withColumn("side", F.lit(drift.REFERENCE))
+    return materialize(features_as_of(log, w.as_of).where(F.col("close_approach_date") >= date_lit(w.baseline[0])))
+
+
+def drift_input(recent: DataFrame, w: Windows) -> DataFrame:
+    """Current and baseline feature rows, tagged by side."""
+    current = between_days(recent, *w.current).withColumn("side", F.lit(drift.CURRENT))
+    baseline = between_days(ft.build_latest_table(recent), *w.baseline).withColumn("side", F.lit(drift.REFERENCE))
     return current.unionByName(baseline)
 
 
-def feature_drift(log: DataFrame, as_of, alpha: float = 0.05) -> DataFrame:
-    w = Windows(as_of_date(as_of))
-    long = drift.long_format(drift_input(log, w), schemas.MODEL_FEATURES)
+def feature_drift(recent: DataFrame, w: Windows, alpha: float = 0.05) -> DataFrame:
+    long = drift.long_format(drift_input(recent, w), schemas.MODEL_FEATURES)
     return drift.ks_test(long, ["feature"], alpha=alpha)
 
 
@@ -87,7 +89,8 @@ def as_of_date(value) -> dt.date:
 def ks_drift(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, alpha: float = 0.05) -> DataFrame:
     """Per model feature: KS test of this week's approaches against the
     previous 90 days of the latest-per-asteroid table."""
-    return feature_drift(tables.approach_log(spark, root), as_of, alpha)
+    w = Windows(as_of_date(as_of))
+    return feature_drift(recent_features(tables.approach_log(spark, root), w), w, alpha)
 
 
 def drift_summary(
@@ -100,20 +103,16 @@ def drift_summary(
 def approx_ks_drift(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, bins: int = 500) -> DataFrame:
     """Binned estimate of each feature's KS statistic, same windows as ks_drift."""
     w = Windows(as_of_date(as_of))
-    wide = drift_input(tables.approach_log(spark, root), w)
+    wide = drift_input(recent_features(tables.approach_log(spark, root), w), w)
     return drift.approx_ks_statistic(wide, schemas.MODEL_FEATURES, bins=bins)
 
 
-def current_quality(log: DataFrame, as_of) -> DataFrame:
-    w = Windows(as_of_date(as_of))
-    current = between_days(features_as_of(log, w.as_of), *w.current)
-    return quality.data_quality(current, schemas.QUALITY_COLUMNS)
-
-
 def data_quality(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Quality of the last seven days of features: rows, NULL cells,
     duplicates, NULL ratio, health."""
-    return current_quality(tables.approach_log(spark, root), as_of)
+    w = Windows(as_of_date(as_of))
+    current = between_days(features_as_of(tables.approach_log(spark, root), w.as_of), *w.current)
+    return quality.data_quality(current, schemas.QUALITY_COLUMNS)
 
 
 def data_quality_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -146,13 +145,9 @@ def lagged_predictions(preds_log: DataFrame, w: Windows) -> DataFrame:
     return table.where(F.col("close_approach_date").between(date_lit(start), date_lit(end)))
 
 
-def lagged_pairs(log: DataFrame, preds_log: DataFrame, as_of) -> DataFrame:
+def lagged_pairs(features: DataFrame, preds_log: DataFrame, w: Windows) -> DataFrame:
     """Month-old predictions joined to the labels now known for the same approaches."""
-    w = Windows(as_of_date(as_of))
-    start, end = w.lagged
-    labels = between_days(
-        ft.build_feature_table(ft.ingested_before(log, w.as_of), [schemas.LABEL]), start, end
-    ).select(*schemas.APPROACH_KEYS, schemas.LABEL)
+    labels = between_days(features, *w.lagged).select(*schemas.APPROACH_KEYS, schemas.LABEL)
     preds = lagged_predictions(preds_log, w).select(*schemas.APPROACH_KEYS, "predicted_hazardous", "hazard_probability")
     return preds.join(labels, schemas.APPROACH_KEYS).select(
         *schemas.APPROACH_KEYS, "predicted_hazardous", "hazard_probability", schemas.LABEL
@@ -160,7 +155,9 @@ def lagged_pairs(log: DataFrame, preds_log: DataFrame, as_of) -> DataFrame:
 
 
 def lagged_prediction_labels(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return lagged_pairs(tables.approach_log(spark, root), tables.prediction_log(spark, root), as_of)
+    w = Windows(as_of_date(as_of))
+    features = ft.build_feature_table(ft.ingested_before(tables.approach_log(spark, root), w.as_of), [schemas.LABEL])
+    return lagged_pairs(features, tables.prediction_log(spark, root), w)
 
 
 def performance(
@@ -282,12 +279,13 @@ def _metric_rows(one_row: DataFrame, names: dict[str, str]) -> DataFrame:
 def monitoring_metrics(log: DataFrame, preds_log: DataFrame, as_of, alpha: float = 0.05) -> tuple[DataFrame, DataFrame]:
     """(metric rows, per-feature drift rows) of one monitoring run."""
     w = Windows(as_of_date(as_of))
-    dq = current_quality(log, w.as_of)
-    tests = feature_drift(log, w.as_of, alpha)
+    recent = recent_features(log, w)
+    dq = quality.data_quality(between_days(recent, *w.current), schemas.QUALITY_COLUMNS)
+    tests = materialize(feature_drift(recent, w, alpha))
     summary = drift.drift_summary(tests)
     dist = pops.score_distribution(recent_scores(preds_log, w.as_of))
     lagged = lagged_predictions(preds_log, w)
-    perf = performance(lagged_pairs(log, preds_log, w.as_of))
+    perf = performance(lagged_pairs(recent, preds_log, w))
     perf = perf.where(lagged.exists())
     rows = (
         _metric_rows(

@@ -73,13 +73,13 @@ def test_ks_exact_pvalue_matches_enumeration():
         assert ks_exact_pvalue(n, m, dnum) == pytest.approx(brute_exact_p(ref, cur))
 
 
-def test_ks_statistic_with_ties_and_buckets(spark):
+def test_ks_statistic_with_ties_in_any_number_of_parts(spark):
     rnd = random.Random(3)
     ref = [rnd.randint(0, 30) for _ in range(400)]
     cur = [rnd.randint(5, 40) for _ in range(300)]
     expected = brute_ks(ref, cur)
-    for buckets in (None, 1, 4):
-        row = drift.ks_test(ks_frame(spark, ref, cur), buckets=buckets).first()
+    for parts in (None, 1, 4):
+        row = drift.ks_test(ks_frame(spark, ref, cur), parts=parts).first()
         assert row["statistic"] == pytest.approx(expected)
         assert (row["n_reference"], row["n_current"]) == (400, 300)
 
@@ -125,8 +125,8 @@ def test_roc_auc_matches_pair_count(spark):
     rnd = random.Random(11)
     rows = [(rnd.randint(0, 1), round(rnd.random(), 1), rnd.choice("ab")) for _ in range(500)]
     df = spark.createDataFrame(rows, "y int, s double, g string")
-    for buckets in (None, 3):
-        got = {r["g"]: r["roc_auc"] for r in metrics.roc_auc(df, "y", "s", by=["g"], buckets=buckets).collect()}
+    for parts in (None, 3):
+        got = {r["g"]: r["roc_auc"] for r in metrics.roc_auc(df, "y", "s", by=["g"], parts=parts).collect()}
         for g in "ab":
             pos = [s for y, s, k in rows if k == g and y == 1]
             neg = [s for y, s, k in rows if k == g and y == 0]
@@ -327,13 +327,13 @@ def test_replay_matches_sequential_gate(spark):
         assert got[i + 1] == (promoted, champ)
 
 
-def test_running_totals_buckets_agree(spark):
+def test_running_totals_agree_in_any_number_of_parts(spark):
     rnd = random.Random(9)
     df = spark.createDataFrame([(rnd.choice("ab"), float(i), rnd.randint(0, 5)) for i in range(300)], "g string, o double, v int")
     for by in (["g"], []):
         data = df if by else df.where("g = 'a'")
-        one = sorted(running_totals(data, by, "o", ["v"], buckets=1).collect())
-        many = sorted(running_totals(data, by, "o", ["v"], buckets=6).collect())
+        one = sorted(running_totals(data, by, "o", ["v"], parts=1).collect())
+        many = sorted(running_totals(data, by, "o", ["v"], parts=6).collect())
         assert one == many
 
 
