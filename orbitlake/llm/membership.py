@@ -9,6 +9,8 @@ shuffle instead of after it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,3 +49,10 @@ def flagged(rows: DataFrame, parts: DataFrame, *keys: Column, flag: str, bits: i
 def candidates(rows: DataFrame, parts: DataFrame, *keys: Column, bits: int = BITS) -> DataFrame:
     """The rows whose key may be in the table that ``parts`` was made from."""
     return flagged(rows, parts, *keys, flag="_found", bits=bits).where("_found").select(*rows.columns)
+
+
+def with_plain_names(operator: Callable[[DataFrame], DataFrame], docs: DataFrame, *read: str) -> DataFrame:
+    """``operator(docs)`` for one that returns the columns it got: all columns
+    but those it reads have other names meanwhile, so none can clash with its own."""
+    names = [c if c in read else f"carried{i}" for i, c in enumerate(docs.columns)]
+    return operator(docs.toDF(*names)).select(*names).toDF(*docs.columns)

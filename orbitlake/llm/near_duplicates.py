@@ -1,7 +1,7 @@
 """Near-duplicate documents by b-bit MinHash.
 
-1. Each document becomes the set of its distinct four-word shingles, and the
-   set becomes 252 minima under random permutations. Six minima at a time
+1. Each document becomes the set of its distinct shingles (four words unless
+   told otherwise), and the set becomes 252 minima under random permutations. Six minima at a time
    hash to a band key; only the two lowest bits of every minimum are kept,
    packed into 64 bytes.
 2. Equal sets collapse to one node, however many copies there are.
@@ -21,6 +21,7 @@ Two sets of similarity 0.8 share no band with probability 3 in a million.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,7 +34,8 @@ from orbitlake.llm.components import connected_components
 from orbitlake.llm.membership import bitmap, candidates, flagged
 from orbitlake.sources.store import materialize
 
-WORDS = 4
+#: Words of a shingle, and the most that a caller may ask for.
+WORDS, MOST_WORDS = 4, 16
 BANDS, ROWS = 42, 6
 #: Least similarity in hundredths: links need 100 * shared >= PERCENT * union.
 PERCENT = 80
@@ -48,27 +50,27 @@ PART_ROWS = 2_000
 
 _SIZE = 256
 _rng = np.random.default_rng(11)
-_WORD_CODES = _rng.integers(1, 2**63, WORDS, dtype=np.uint64) | np.uint64(1)
+_WORD_CODES = _rng.integers(1, 2**63, MOST_WORDS, dtype=np.uint64) | np.uint64(1)
 _MULTIPLY = (_rng.integers(1, 2**32, _SIZE, dtype=np.uint64) | np.uint64(1)).astype(np.uint32)
 _ADD = _rng.integers(1, 2**32, _SIZE, dtype=np.uint64).astype(np.uint32)
 
 _SKETCH = "doc_id long, n_shingles long, node long, bands array<long>, signature binary"
 
 
-def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
-    """The sorted distinct shingle hashes of each row. Rows of one to three
-    words have one shingle, rows without words none."""
+def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int = WORDS) -> Iterator[np.ndarray]:
+    """The sorted distinct hashes of each row's shingles of ``size`` words. Rows
+    of fewer words have one shingle, rows without words none."""
     for i, j in ta.slices(offsets):
         own = offsets[i : j + 1] - offsets[i]
         text = ta.lower_ascii(data[offsets[i] : offsets[j]])
         starts, ends, first = ta.word_spans(text, own)
         words = ta.span_hashes(text, starts, ends)
-        runs = len(words) - WORDS + 1
-        joined = sum((words[k : k + runs] * _WORD_CODES[k] for k in range(WORDS)), np.zeros(max(runs, 0), np.uint64))
+        runs = len(words) - size + 1
+        joined = sum((words[k : k + runs] * _WORD_CODES[k] for k in range(size)), np.zeros(max(runs, 0), np.uint64))
         joined = ta.mix(joined)
         for a, b in zip(first[:-1], first[1:], strict=True):
-            if b - a >= WORDS:
-                hashes = np.sort(joined[a : b - WORDS + 1])
+            if b - a >= size:
+                hashes = np.sort(joined[a : b - size + 1])
                 yield hashes[np.concatenate(([True], hashes[1:] != hashes[:-1]))]
             else:
                 short = (words[a:b] * _WORD_CODES[: b - a]).sum(keepdims=True, dtype=np.uint64)
@@ -98,12 +100,12 @@ def estimates(one: np.ndarray, many: np.ndarray) -> np.ndarray:
     return (agree - 0.25) / 0.75
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketch(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     band_codes = np.random.default_rng(12).integers(1, 2**63, ROWS, dtype=np.uint64) | np.uint64(1)
     band_numbers = np.arange(BANDS, dtype=np.uint64)
     for batch in ta.released(batches):
         sizes, nodes, lows = [], [], []
-        for hashes in shingle_sets(*ta.utf8(batch.column(1))):
+        for hashes in shingle_sets(*ta.utf8(batch.column(1)), words):
             sizes.append(len(hashes))
             nodes.append(ta.mix(hashes * np.uint64(len(hashes) | 1)).sum(dtype=np.uint64))
             lows.append(minima(hashes))
@@ -128,10 +130,12 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def sketches(docs: DataFrame) -> DataFrame:
+def sketches(docs: DataFrame, words: int = WORDS) -> DataFrame:
     """One row per document: its shingle count, node (hash of its set), band
     keys and packed signature."""
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(_sketch, _SKETCH)
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+        functools.partial(_sketch, words=words), _SKETCH
+    )
 
 
 def forest(sets: list[np.ndarray], signatures: np.ndarray, asks: np.ndarray) -> list[tuple[int, int]]:
@@ -163,14 +167,14 @@ def forest(sets: list[np.ndarray], signatures: np.ndarray, asks: np.ndarray) ->
     return links
 
 
-def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _links(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     """Rows (part, asks, node, signature, text), sorted by part and with the
     best connected node first, to links between nodes."""
 
     def linked(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(rows).combine_chunks()
         nodes = table.column("node").to_numpy()
-        sets = list(shingle_sets(*ta.utf8(table.column("text"))))
+        sets = list(shingle_sets(*ta.utf8(table.column("text")), words))
         own = np.array([ta.mix(s * np.uint64(len(s) | 1)).sum(dtype=np.uint64) for s in sets]).view(np.int64)
         # An id may stand on several rows; only the row that the node was made from counts.
         fits = np.flatnonzero(own == nodes)
@@ -198,12 +202,12 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield linked(held)
 
 
-def _compare(rows: DataFrame) -> DataFrame:
+def _compare(rows: DataFrame, words: int) -> DataFrame:
     rows = rows.repartition("part").sortWithinPartitions("part", F.desc("lead"), "node")
-    return rows.select("part", "asks", "node", "signature", "text").mapInArrow(_links, "a long, b long")
+    return rows.select("part", "asks", "node", "signature", "text").mapInArrow(functools.partial(_links, words=words), "a long, b long")
 
 
-def similar_links(docs: DataFrame, found: DataFrame) -> DataFrame:
+def similar_links(docs: DataFrame, found: DataFrame, words: int = WORDS) -> DataFrame:
     """Links (a, b) between the nodes of ``found`` (made by ``sketches`` from
     ``docs``) that connect every two nodes which similar pairs connect."""
     nodes = materialize(
@@ -237,7 +241,8 @@ def similar_links(docs: DataFrame, found: DataFrame) -> DataFrame:
     first = _compare(
         texts.withColumn("own", F.explode(F.when(F.col("lead"), everywhere).otherwise(F.array("own"))))
         .withColumn("part", F.xxhash64("root", "own"))
-        .withColumn("asks", F.lit(True))
+        .withColumn("asks", F.lit(True)),
+        words,
     )
     first = materialize(first)
 
@@ -260,11 +265,11 @@ def similar_links(docs: DataFrame, found: DataFrame) -> DataFrame:
         .withColumn("pack", F.explode(F.sequence(F.lit(0), F.col("packs") - 1)))
         .withColumn("asks", F.lit(False))
     )
-    second = _compare(asking.unionByName(asked).withColumn("part", F.xxhash64("root", "own", "pack")))
+    second = _compare(asking.unionByName(asked).withColumn("part", F.xxhash64("root", "own", "pack")), words)
     return first.union(second)
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, words: int = WORDS) -> DataFrame:
     """One row per document of ``docs`` (doc_id, text): doc_id, n_shingles,
     component_id (the smallest doc_id that links lead to, its own included)
     and kept (whether it is that document).
@@ -274,8 +279,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     are linked. A row without doc_id keeps a null component unless its set
     equals another's, and is never kept. Other columns are ignored.
     """
-    found = materialize(sketches(docs))
-    links = similar_links(docs, found)
+    found = materialize(sketches(docs, words))
+    links = similar_links(docs, found, words)
     roots = connected_components(links)
     classes = (
         found.where("n_shingles > 0")
@@ -295,10 +300,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
 
 
-def without_near_duplicates(docs: DataFrame) -> DataFrame:
+def without_near_duplicates(docs: DataFrame, words: int = WORDS) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, all columns
-    as they were. Rows without doc_id stay."""
-    dropped = near_duplicates(docs).where("not kept and doc_id is not null").select("doc_id").distinct()
+    as they were. Rows without doc_id stay, and so do texts without words."""
+    dropped = near_duplicates(docs, words).where("not kept and doc_id is not null").select("doc_id").distinct()
     dropped = materialize(dropped)
     rows = flagged(docs, bitmap(dropped, "doc_id"), F.col("doc_id"), flag="_maybe")
     rest = rows.where("_maybe").join(dropped, "doc_id", "left_anti")

@@ -33,8 +33,8 @@ HEURISTICS = {
 #: Fewer words say too little for a vote.
 LEAST_WORDS = 5
 #: Documents whose probabilities train the scorer, about.
-SAMPLE = 5_000
-FEATURES = 1 << 9
+SAMPLE = 8_000
+FEATURES = 1 << 10
 RIDGE = 1e-3
 
 _LETTER, _CAPITAL, _DIGIT, _SIGN, _ODD = 1, 2, 4, 8, 16
@@ -119,22 +119,24 @@ def fit_votes(votes: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.nd
 def fit_scorer(texts: pa.Array, chance: dict[tuple, float]) -> np.ndarray:
     """Weights of the hashed word shapes, and the intercept at the end, by
     Newton steps for a logistic regression on the probabilities."""
-    rows, wanted = [], []
+    parts: list[tuple[np.ndarray, np.ndarray]] = []
     for votes, shapes, firsts in _look(texts):
         sizes = np.diff(firsts)
         owner = np.repeat(np.arange(len(sizes)), sizes)
         table = np.bincount(owner * FEATURES + shapes, minlength=len(sizes) * FEATURES).reshape(-1, FEATURES)
-        rows.append((table / np.maximum(sizes, 1)[:, None]).astype(np.float32))
-        wanted += [chance.get(tuple(v), 0.5) for v in votes.tolist()]
-    if not rows:
-        return np.zeros(FEATURES + 1)
-    x = np.concatenate(rows)
-    x, y = np.hstack([x, np.ones((len(x), 1), np.float32)]), np.array(wanted)
+        x = np.ones((len(sizes), FEATURES + 1), np.float32)
+        x[:, :-1] = table / np.maximum(sizes, 1)[:, None]
+        parts.append((x, np.array([chance.get(tuple(v), 0.5) for v in votes.tolist()])))
     weights = np.zeros(FEATURES + 1)
+    total = sum(len(y) for _, y in parts)
+    if not total:
+        return weights
     for _ in range(12):
-        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (p - y) / len(x) + RIDGE * weights
-        curve = (x * (p * (1 - p)).astype(np.float32)[:, None]).T @ x / len(x) + RIDGE * np.eye(len(weights))
+        slope, curve = RIDGE * weights, RIDGE * np.eye(len(weights))
+        for x, y in parts:  # slice by slice, so no second copy of the table is made
+            p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+            slope += x.T @ (p - y) / total
+            curve += (x * (p * (1 - p)).astype(np.float32)[:, None]).T @ x / total
         weights -= np.linalg.solve(curve, slope)
     return weights
 
