@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orbitlake import schemas
@@ -159,37 +159,32 @@ def first_seen_rows(flat: DataFrame) -> DataFrame:
     return first_per_key(flat.select("page_number", "position", *schemas.PARSED_COLUMNS), ["asteroid_id"], ["page_number", "position"])
 
 
-def latest_lookups(lookups: DataFrame) -> DataFrame:
-    """Per asteroid_id, its latest successful lookup whose body parses."""
-    ok = landed.parsed_lookups(lookups)
-    return ok.groupBy("asteroid_id").agg(
-        F.max_by(F.struct("lookup_id", "obj"), F.struct("fetched_at", "lookup_id")).alias("_l")
-    ).select("asteroid_id", F.col("_l.lookup_id").alias("lookup_id"), F.col("_l.obj").alias("obj"))
+def latest_lookups(lookups: DataFrame, *columns: Column) -> DataFrame:
+    """``columns`` (read from the parsed body ``obj``) of each asteroid's latest
+    successful lookup whose body parses. Bodies themselves don't move."""
+    ok = landed.parsed_lookups(lookups).select("asteroid_id", "fetched_at", "lookup_id", *columns)
+    return latest_per_key(ok, ["asteroid_id"], ["fetched_at", "lookup_id"]).drop("fetched_at")
 
 
 def orbit_table(lookups: DataFrame) -> DataFrame:
     """One orbit record per asteroid from its latest successful lookup."""
-    latest = latest_lookups(lookups)
-    return latest.select("asteroid_id", "lookup_id", *records.orbit_columns(F.col("obj"), "$.orbital_data"))
+    return latest_lookups(lookups, *records.orbit_columns(F.col("obj"), "$.orbital_data"))
 
 
 def lookup_approaches(lookups: DataFrame) -> DataFrame:
     """Every close approach of each asteroid's latest lookup, with its own values."""
-    latest = latest_lookups(lookups)
-    approaches = latest.select(
-        "asteroid_id",
-        F.posexplode(F.try_variant_get("obj", "$.close_approach_data", "array<variant>")).alias("position", "a"),
-    )
-    a = F.col("a")
-    return approaches.select(
-        "asteroid_id",
-        "position",
-        strict_date(F.try_variant_get(a, "$.close_approach_date", "string")).alias("close_approach_date"),
-        lenient_double(F.try_variant_get(a, "$.relative_velocity.kilometers_per_hour", "string")).alias(
-            "relative_velocity_kmh"
+    found = F.transform(
+        F.try_variant_get("obj", "$.close_approach_data", "array<variant>"),
+        lambda a: F.struct(
+            strict_date(F.try_variant_get(a, "$.close_approach_date", "string")).alias("close_approach_date"),
+            lenient_double(F.try_variant_get(a, "$.relative_velocity.kilometers_per_hour", "string")).alias(
+                "relative_velocity_kmh"
+            ),
+            lenient_double(F.try_variant_get(a, "$.miss_distance.kilometers", "string")).alias("miss_distance_km"),
         ),
-        lenient_double(F.try_variant_get(a, "$.miss_distance.kilometers", "string")).alias("miss_distance_km"),
     )
+    latest = latest_lookups(lookups, found.alias("approaches"))
+    return latest.select("asteroid_id", F.posexplode("approaches").alias("position", "a")).select("asteroid_id", "position", "a.*")
 
 
 LISTING_COLUMNS = ["response_id", "fetched_at", "feed_date", "position"]

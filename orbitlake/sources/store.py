@@ -15,7 +15,7 @@ import os
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -208,19 +208,28 @@ class AppendTable:
         return self.spark.createDataFrame([], self.schema) if stored is None else stored
 
 
+def approach_period() -> list[tuple[str, Column]]:
+    """The partitions of tables keyed by approach: months from 2000 to 2049, where
+    daily runs write, and decades outside, of which catalogues list three
+    centuries with few approaches each."""
+    day = F.col("close_approach_date")
+    recent = F.year(day).between(2000, 2049)
+    decade = F.concat(F.floor(F.year(day) / 10).cast("string"), F.lit("0s"))
+    return [("approach_month", F.when(recent, F.date_format(day, "yyyy-MM")).otherwise(decade))]
+
+
 class FeatureStore:
     """The tables one deployment maintains, rooted in one folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        month = F.date_format(F.col("close_approach_date"), "yyyy-MM")
         self.features = KeyedTable(
             spark,
             os.path.join(root, "asteroid_features"),
             schemas.APPROACH_KEYS,
             schemas.FEATURE_TABLE_SCHEMA,
-            partition_by=[("approach_month", month)],
+            partition_by=approach_period(),
         )
         self.latest = KeyedTable(
             spark, os.path.join(root, "asteroid_features_latest"), schemas.ENTITY_KEYS, schemas.FEATURE_TABLE_SCHEMA
@@ -230,7 +239,7 @@ class FeatureStore:
             os.path.join(root, "asteroid_predictions"),
             schemas.APPROACH_KEYS,
             schemas.PREDICTION_LOG_SCHEMA,
-            partition_by=[("approach_month", month)],
+            partition_by=approach_period(),
         )
         # Keyed by listing, so replaying an ingest leaves the quarantine as it was.
         self.quarantine = KeyedTable(

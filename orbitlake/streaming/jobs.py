@@ -23,7 +23,7 @@ from orbitlake.operators import landing as lops
 from orbitlake.operators import predictions as pops
 from orbitlake.operators.latest import latest_per_key
 from orbitlake.sources import landed, tables
-from orbitlake.sources.store import FeatureStore, KeyedTable, checkpoint_root, match_rows, materialize
+from orbitlake.sources.store import FeatureStore, KeyedTable, approach_period, checkpoint_root, match_rows, materialize
 
 
 def _is_file(spark: SparkSession, folder: str, name: str) -> bool:
@@ -55,12 +55,6 @@ def run_available(stream: DataFrame, handler, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-# Version state is partitioned like the feature table, so a micro-batch
-# rewrites only the approach months it touches.
-def _by_month():
-    return [("approach_month", F.date_format(F.col("close_approach_date"), "yyyy-MM"))]
-
-
 def merge_by_version(table: KeyedTable, batch: DataFrame, keys: list[str], version: list[str]) -> DataFrame:
     """Per key of ``batch``: the stored row or a batch row, whichever has the
     greatest ``version``. Returns the winners (to be upserted)."""
@@ -105,7 +99,7 @@ def approach_log_stream(
     store = store or FeatureStore.fresh(spark, "approach-stream")
     checkpoint_root(spark)
     state = KeyedTable(
-        spark, os.path.join(store.root, "_approach_versions"), schemas.APPROACH_KEYS, APPROACH_STATE, partition_by=_by_month()
+        spark, os.path.join(store.root, "_approach_versions"), schemas.APPROACH_KEYS, APPROACH_STATE, partition_by=approach_period()
     )
     version = ["_ingested_at", "_batch_id"]
 
@@ -152,7 +146,7 @@ def ingest_feed_stream(
     store = store or FeatureStore.fresh(spark, "feed-stream")
     checkpoint_root(spark)
     state = KeyedTable(
-        spark, os.path.join(store.root, "_listing_versions"), schemas.APPROACH_KEYS, LISTING_STATE, partition_by=_by_month()
+        spark, os.path.join(store.root, "_listing_versions"), schemas.APPROACH_KEYS, LISTING_STATE, partition_by=approach_period()
     )
     version = ["_fetched_at", "_response_id", "_position"]
     lookups = tables.lookups(spark, root)
