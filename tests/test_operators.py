@@ -22,6 +22,7 @@ from orbitlake.operators import registry as reg
 from orbitlake.operators.ranking import running_totals
 from orbitlake.plans.training import class_counts, split_column
 from orbitlake.sources.store import KeyedTable
+from tests.landed_rows import listed, orbit
 
 
 def ks_frame(spark, ref, cur, feature="x"):
@@ -181,22 +182,7 @@ def test_lenient_double_and_strict_date(spark):
 
 def _object(**overrides):
     """A made-up catalogue object in the landed JSON shape."""
-    obj = {
-        "id": "111",
-        "name": "A1",
-        "absolute_magnitude_h": 22.5,
-        "estimated_diameter": {"kilometers": {"estimated_diameter_min": 0.1, "estimated_diameter_max": 0.3}},
-        "is_potentially_hazardous_asteroid": True,
-        "is_sentry_object": False,
-        "close_approach_data": [
-            {
-                "close_approach_date": "2024-01-01",
-                "relative_velocity": {"kilometers_per_hour": "50000.0"},
-                "miss_distance": {"kilometers": "1000000.0"},
-            }
-        ],
-        "orbital_data": {"minimum_orbit_intersection": "0.05", "first_observation_date": "2010-05-01"},
-    }
+    obj = listed("808", "2024-05-17", hazardous=True, orbital_data=orbit("0.25", "1999-12-31"))
     for key, value in overrides.items():
         if value is _DROP:
             obj.pop(key)
@@ -239,31 +225,30 @@ def test_flattened_record(spark):
     row = df.select(*records.flat_columns(F.col("obj"))).first()
     assert row["asteroid_id"] == "12345"
     assert row["is_sentry_object"] == 0 and row["is_potentially_hazardous"] == 1
-    assert row["close_approach_date"] == dt.date(2024, 1, 1)
-    assert row["moid_au"] == 0.05 and row["eccentricity"] is None
-    assert row["first_observation_date"] == dt.date(2010, 5, 1)
+    assert row["close_approach_date"] == dt.date(2024, 5, 17)
+    assert row["moid_au"] == 0.25 and row["eccentricity"] is None
+    assert row["first_observation_date"] == dt.date(1999, 12, 31)
 
 
 def _parsed(spark, **overrides):
     base = {c: None for c in schemas.PARSED_COLUMNS}
-    base.update(
-        asteroid_id="111", name="A1", close_approach_date=dt.date(2024, 1, 1), est_diameter_min_km=0.1,
-        est_diameter_max_km=0.3, absolute_magnitude_h=22.5, relative_velocity_kmh=50000.0,
-        miss_distance_km=1e6, is_sentry_object=0, moid_au=0.05, is_potentially_hazardous=1,
-    )
+    # Made up so that the mean diameter is 1 km.
+    base |= {"asteroid_id": "808", "name": "held", "close_approach_date": dt.date(2024, 5, 17), "is_sentry_object": 0}
+    base |= {"est_diameter_min_km": 0.5, "est_diameter_max_km": 1.5, "absolute_magnitude_h": 18.0, "moid_au": 0.25}
+    base |= {"relative_velocity_kmh": 3000.0, "miss_distance_km": 4e5, "is_potentially_hazardous": 0}
     base.update(overrides)
     return spark.createDataFrame([tuple(base[c] for c in schemas.PARSED_COLUMNS)], schemas.PARSED_SCHEMA)
 
 
 def test_derived_features(spark):
     row = ft.feature_rows(_parsed(spark)).first()
-    assert row["est_diameter_mean_km"] == pytest.approx(0.2)
-    assert row["diameter_to_distance_ratio"] == pytest.approx(2e-7)
-    assert row["kinetic_energy_proxy"] == pytest.approx(2e7)
-    assert row["log_miss_distance_km"] == pytest.approx(math.log1p(1e6))
-    assert row["log_kinetic_energy_proxy"] == pytest.approx(math.log1p(2e7))
+    assert row["est_diameter_mean_km"] == pytest.approx(1.0)
+    assert row["diameter_to_distance_ratio"] == pytest.approx(2.5e-6)
+    assert row["kinetic_energy_proxy"] == pytest.approx(9e6)
+    assert row["log_miss_distance_km"] == pytest.approx(math.log(400_001))
+    assert row["log_kinetic_energy_proxy"] == pytest.approx(math.log(9_000_001))
     zero = ft.feature_rows(_parsed(spark, miss_distance_km=0.0)).first()
-    assert zero["diameter_to_distance_ratio"] == pytest.approx(2e8)
+    assert zero["diameter_to_distance_ratio"] == pytest.approx(1e9)
 
 
 def test_critical_nulls(spark):
@@ -296,7 +281,7 @@ def test_latest_merge_keeps_newer(spark):
     stored = ft.feature_rows(_parsed(spark, close_approach_date=dt.date(2024, 3, 1)))
     older = ft.feature_rows(_parsed(spark, close_approach_date=dt.date(2024, 1, 1), name="late"))
     same = ft.feature_rows(_parsed(spark, close_approach_date=dt.date(2024, 3, 1), name="new"))
-    assert ft.merge_latest(stored, older).first()["name"] == "A1"
+    assert ft.merge_latest(stored, older).first()["name"] == "held"
     assert ft.merge_latest(stored, same).first()["name"] == "new"
 
 
