@@ -37,9 +37,9 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def depersonalised_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with surrogates for personal data. The environment
-    variable SURROGATE_KEY holds the key; keep it secret and keep it, since
+    variable SURROGATE_KEY must hold the key; keep it secret and keep it, since
     equal keys give equal surrogates."""
-    return surrogates.with_surrogates(_table(spark, folder, "documents"), os.environ.get("SURROGATE_KEY", "surrogates"))
+    return surrogates.with_surrogates(_table(spark, folder, "documents"), os.environ.get("SURROGATE_KEY"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

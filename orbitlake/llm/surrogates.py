@@ -74,6 +74,15 @@ _HINT = (
     rf"|AKIA|sk[-_]|ghp[-_]|xox|(?:{_TITLES})\.? "
 )
 _ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in _PATTERNS.items()))
+# First digits of card numbers by length. Sixteen digits count as a card whatever they start with.
+_ISSUERS = {13: "4", 14: r"3[0689]", 15: r"3[47]", 16: "", 17: r"5[0678]|6", 18: r"5[0678]|6", 19: r"4|5[0678]|6"}
+# Words before a range of numbers, and words after "Sr" that make it "senior".
+_RANGE = re.compile(r"(?<!\w)(?:pages?|pp?\.?|lines?|from|between|nos?\.?|years?|Seiten?|S\.|páginas?) ?$", re.IGNORECASE)
+_ROLES = (
+    "Account|Analyst|Architect|Associate|Business|Consultant|Data|Designer|Developer|Director|Engineer|Executive|Lead|Manager|"
+    "Marketing|Operations|Product|Program|Project|Research|Sales|Scientist|Security|Software|Staff|Systems|Technical|Vice"
+)
+_SENIOR = re.compile(rf"Sr\.? (?:{_ROLES})(?!\w)")
 
 
 def _turned(places: list[int], sizes: list[int], key: bytes, back: bool) -> list[int]:
@@ -126,6 +135,17 @@ def iban(value: str) -> bool:
     return int("".join(str(int(c, 36)) for c in value[4:] + value[:4])) % 97 == 1
 
 
+def plausible(kind: str, value: str, before: str = "") -> bool:
+    """Whether ``value``, which has the shape of ``kind`` and follows ``before``,
+    is one: not a range of numbers, a time stamp, a book number or a job title."""
+    digits = "".join(c for c in value if c.isdigit())
+    if kind == "card":
+        return re.match(_ISSUERS[len(digits)], digits) is not None and (len(digits) == 16 or luhn(digits))
+    if kind == "phone" and len(digits) == 7 and value[0] != "+":
+        return not (digits[2] == digits[6] == "0" or _RANGE.search(before))
+    return kind != "name" or not _SENIOR.match(value)
+
+
 def surrogate(kind: str, value: str, key: bytes) -> str:
     """The replacement of ``value``. A candidate that is valid where the
     value is not, or the other way round, is replaced again."""
@@ -144,23 +164,27 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
     if kind == "name":
         return _respelled(value, key, lambda k: k == len(value) - 1 and len(value) > 2)
     valid = {"card": luhn, "iban": iban}.get(kind, bool)
-    found = _respelled(value, key, lambda k: kind == "iban" and k < 2)
+    kept = 2 if kind in ("card", "iban") else 0  # the issuer, the country
+    found = _respelled(value, key, lambda k: k < kept)
     while valid(found) != valid(value):
-        found = _respelled(found, key, lambda k: kind == "iban" and k < 2)
+        found = _respelled(found, key, lambda k: k < kept)
     return found
 
 
 def replaced(text: str, key: bytes) -> tuple[str, int]:
     """``text`` with surrogates, and how many entities it had. A name that
-    occurs with a title is also replaced where it stands alone."""
+    occurs with a title is also replaced where it stands alone, in capitals or
+    not, but not where it is a word in lower case."""
     names: set[str] = set()
     count = 0
 
     def swap(found: re.Match) -> str:
         nonlocal count
-        count += 1
         kind = found.lastgroup if found.lastgroup != "name_parts" else "name"
         value = found[0]
+        if not plausible(kind, value, text[max(found.start() - 12, 0) : found.start()]):
+            return value
+        count += 1
         if kind != "name":
             return surrogate(kind, value, key)
         parts = found["name_parts"].split(" ")
@@ -176,21 +200,25 @@ def replaced(text: str, key: bytes) -> tuple[str, int]:
             nonlocal count
             if found["known"] is None:
                 return swap(found)
+            if found["known"].islower():
+                return found["known"]
             count += 1
             return surrogate("name", found["known"], key)
 
-        out = re.sub(rf"{_ENTITY.pattern}|(?<!\w)(?P<known>{known})(?!\w)", again, text)
+        out = re.sub(rf"{_ENTITY.pattern}|(?<!\w)(?P<known>(?i:{known}))(?!\w)", again, text)
     return out, count
 
 
-def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
+def with_surrogates(docs: DataFrame, key: str | None) -> DataFrame:
     """``docs`` (text and any other columns) with personal data in text
     replaced, and n_entities, the number of replacements.
 
     Found are e-mail addresses, phone, card, account and national numbers,
-    network addresses, access tokens, and names after a title. Null texts
-    stay null. Letters outside Latin, Greek, Cyrillic, Han, Hiragana and Hangul
+    network addresses, access tokens, and names after a title. The key is
+    needed: whoever knows it can undo the replacement. Null texts stay null. Letters outside Latin, Greek, Cyrillic, Han, Hiragana and Hangul
     stay as they are."""
+    if not key:
+        raise ValueError("surrogates need a secret key")
     secret = key.encode()
     names = [*[c for c in docs.columns if c != "n_entities"], "n_entities"]
     at = names.index("text")

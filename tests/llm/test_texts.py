@@ -215,6 +215,32 @@ def test_surrogates_replace_whole_entities():
     assert surrogates.replaced("+1 (017) 555-7713 4532015112830366", b"k")[1] == 2
 
 
+def test_surrogates_leave_ordinary_numbers_and_titles_alone():
+    for text in (
+        "800-1200 people", "pages 100-1500", "pages 115-1342", "ISBN 978-0-306-40615-7", "ISBN 9780306406157", "at 1700000000000 ms",
+        "a Sr Software Engineer", "a Sr. Data Analyst",
+    ):
+        assert surrogates.replaced(text, b"k") == (text, 0)
+    # Cards of every issuer's length; the numbers are made up for the test.
+    for card in ("4222222222222", "378282246310005", "30569309025904", "9807915762804490"):
+        found, count = surrogates.replaced(card, b"k")
+        assert count == 1 and found != card and surrogates.plausible("card", found)
+
+
+def test_surrogates_follow_a_name_in_any_case():
+    found, count = surrogates.replaced("Mr Vera LUND and Lund, LUND's; Mrs Brown saw BROWN and a brown fox", b"k")
+    assert count == 5 and "lund" not in found.lower() and found.endswith("a brown fox")
+    first, second, third = (found.split()[k].strip(",;") for k in (2, 4, 5))
+    assert first == second.upper() == third.removesuffix("'s") and second.istitle()
+
+
+def test_surrogates_need_a_key(odd):
+    for key in (None, ""):
+        with pytest.raises(ValueError, match="key"):
+            surrogates.with_surrogates(odd, key)
+    assert surrogates.with_surrogates(odd.limit(0), "k").count() == 0
+
+
 def test_surrogates_leave_other_text_alone(odd):
     rows = surrogates.with_surrogates(odd, "k").collect()
     assert sorted(map(str, (r.text for r in rows))) == sorted(str(r[1]) for r in odd_rows())
