@@ -9,8 +9,9 @@ it, so trees are equal only for equal texts.
 
 Written out, a fingerprint is the root (16 hex digits), a colon, and the
 sections separated by ``/``, their paragraphs by ``.``, each the four-letter
-codes of its phrases. Equal roots mean equal texts; otherwise the paragraphs
-and phrases that differ show where the edits are.
+codes of its phrases. Equal roots mean equal texts. Otherwise two trees are
+compared from the top, entering only the branches that differ: this gives the
+likeness of two texts, and the lines that an edit changed.
 """
 
 from __future__ import annotations
@@ -18,11 +19,13 @@ from __future__ import annotations
 import base64
 import hashlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orbitlake.llm import text_arrays as ta
 
@@ -37,16 +40,58 @@ def _parents(children: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     return ta.mix(np.add.reduceat(ta.mix(children + place.astype(np.uint64) * _CHILD), firsts) + sizes.astype(np.uint64))
 
 
-def fingerprints(texts: pa.Array) -> tuple[list[str], list[np.ndarray]]:
-    """The fingerprint of each text, and its distinct phrase codes sorted."""
+@dataclass
+class Trees:
+    """The trees of several texts, level by level. ``parent`` of a phrase is its
+    paragraph, that of a paragraph its section, that of a section its text."""
+
+    texts: int
+    phrases: np.ndarray
+    paragraphs: np.ndarray
+    sections: np.ndarray
+    phrase_parent: np.ndarray
+    paragraph_parent: np.ndarray
+    section_parent: np.ndarray
+
+    def window(self, start: int, stop: int) -> Trees:
+        """The trees of texts ``start`` to ``stop``."""
+        s = np.searchsorted(self.section_parent, (start, stop))
+        p = np.searchsorted(self.paragraph_parent, s)
+        w = np.searchsorted(self.phrase_parent, p)
+        return Trees(
+            stop - start, self.phrases[slice(*w)], self.paragraphs[slice(*p)], self.sections[slice(*s)],
+            self.phrase_parent[slice(*w)] - p[0], self.paragraph_parent[slice(*p)] - s[0], self.section_parent[slice(*s)] - start,
+        )
+
+
+def _joined(parts: list[Trees]) -> Trees:
+    texts, paragraphs, sections = (
+        np.cumsum([0, *[n(t) for t in parts[:-1]]]) for n in (lambda t: t.texts, lambda t: len(t.paragraphs), lambda t: len(t.sections))
+    )
+    none = np.zeros(0, np.uint64)
+
+    def level(name: str, shifts: np.ndarray | None = None) -> np.ndarray:
+        found = [getattr(t, name) for t in parts]
+        if shifts is None:
+            return np.concatenate([none, *found])
+        return np.concatenate([none.astype(np.int64), *[f + n for f, n in zip(found, shifts, strict=False)]])
+
+    return Trees(
+        sum(t.texts for t in parts), level("phrases"), level("paragraphs"), level("sections"),
+        level("phrase_parent", paragraphs), level("paragraph_parent", sections), level("section_parent", texts),
+    )
+
+
+def fingerprints(texts: pa.Array) -> tuple[list[str], Trees]:
+    """The fingerprint of each text, written out and as a tree."""
     data, offsets = ta.utf8(texts)
-    written, codes = [], []
+    written, trees = [], []
     for i, j in ta.slices(offsets):
         own = offsets[i : j + 1] - offsets[i]
         part = data[offsets[i] : offsets[j]]
         if not len(part):
             written += [_EMPTY] * (j - i)
-            codes += [np.zeros(0, np.uint32)] * (j - i)
+            trees.append(Trees(j - i, *[np.zeros(0, np.uint64)] * 3, *[np.zeros(0, np.int64)] * 3))
             continue
         starts, ends, _ = ta.word_spans(part, own)
         last = ends[ta.span_hashes(part, starts, ends) & np.uint64(1) == 0]
@@ -67,14 +112,22 @@ def fingerprints(texts: pa.Array) -> tuple[list[str], list[np.ndarray]]:
         opens[1:] = paragraph_hashes & np.uint64(7) == 0
         opens[rows] = True
         sections = np.flatnonzero(opens[:-1])
+        section_hashes = _parents(paragraph_hashes, sections)
         full = np.flatnonzero(np.diff(rows))
-        roots = iter(_parents(_parents(paragraph_hashes, sections), np.searchsorted(sections, rows[full])).tolist())
+        roots = iter(_parents(section_hashes, np.searchsorted(sections, rows[full])).tolist())
         small = (hashes >> np.uint64(40)).astype("<u4")
         letters = base64.urlsafe_b64encode(small.view(np.uint8).reshape(-1, 4)[:, :3].tobytes()).decode()
         bounds = [*(4 * paragraphs).tolist(), len(letters)]
         spelled = [letters[a:b] for a, b in zip(bounds, bounds[1:], strict=False)]
         marks = np.where(opens[:-1], "/", ".").tolist()
-        leaf_rows = np.append(paragraphs, len(leaves))[rows].tolist()
+        trees.append(
+            Trees(
+                j - i, hashes, paragraph_hashes, section_hashes,
+                np.cumsum(lines[leaves]) - 1,
+                np.cumsum(opens[:-1]) - 1,
+                np.searchsorted(rows, sections, side="right") - 1,
+            )
+        )
         rows = rows.tolist()
         for k in range(j - i):
             a, b = rows[k], rows[k + 1]
@@ -83,17 +136,81 @@ def fingerprints(texts: pa.Array) -> tuple[list[str], list[np.ndarray]]:
             else:
                 body = "".join([x for pair in zip(marks[a:b], spelled[a:b], strict=True) for x in pair])
                 written.append(f"{next(roots):016x}:{body[1:]}")
-            codes.append(np.unique(small[leaf_rows[k] : leaf_rows[k + 1]]))
-    return written, codes
+    return written, _joined(trees)
+
+
+def _unmatched(a: np.ndarray, a_rows: np.ndarray, b: np.ndarray, b_rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which hashes of either side have no partner in the same row of the other.
+    A hash that occurs twice needs two partners."""
+    keys = np.concatenate((ta.mix(a + a_rows.astype(np.uint64) * _CHILD), ta.mix(b + b_rows.astype(np.uint64) * _CHILD)))
+    own = np.arange(len(keys)) >= len(a)
+    order = np.lexsort((own, keys))
+    ranked, side = keys[order], own[order]
+    first = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1])[: len(keys)])
+    sizes = np.diff(np.append(first, len(keys)))
+    right = np.add.reduceat(side.astype(np.int64), first) if len(first) else sizes
+    left = np.repeat(sizes - right, sizes)
+    place = np.arange(len(keys)) - np.repeat(first, sizes)
+    place = np.where(side, place - left, place)
+    alone = np.zeros(len(keys), bool)
+    alone[order] = place >= np.minimum(left, np.repeat(right, sizes))
+    return alone[: len(a)], alone[len(a) :]
+
+
+def differences(a: Trees, b: Trees) -> tuple[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
+    """Where the k-th text of ``a`` and the k-th of ``b`` differ: for each side, the
+    numbers of its paragraphs and of its phrases without a partner.
+
+    Whole sections are compared first, then the paragraphs of those that differ,
+    then the phrases of those paragraphs. Equal branches are never entered."""
+    sections = _unmatched(a.sections, a.section_parent, b.sections, b.section_parent)
+    found = []
+    below = [np.flatnonzero(s[t.paragraph_parent]) for s, t in zip(sections, (a, b), strict=True)]
+    rows = [t.section_parent[t.paragraph_parent[p]] for p, t in zip(below, (a, b), strict=True)]
+    alone = _unmatched(a.paragraphs[below[0]], rows[0], b.paragraphs[below[1]], rows[1])
+    paragraphs = [p[m] for p, m in zip(below, alone, strict=True)]
+    for own, t in zip(paragraphs, (a, b), strict=True):
+        entered = np.zeros(len(t.paragraphs), bool)
+        entered[own] = True
+        found.append(np.flatnonzero(entered[t.phrase_parent]))
+    rows = [t.section_parent[t.paragraph_parent[t.phrase_parent[w]]] for w, t in zip(found, (a, b), strict=True)]
+    alone = _unmatched(a.phrases[found[0]], rows[0], b.phrases[found[1]], rows[1])
+    return (paragraphs[0], found[0][alone[0]]), (paragraphs[1], found[1][alone[1]])
+
+
+def likeness(a: Trees, b: Trees) -> np.ndarray:
+    """For each pair of texts, the share of all their phrases that lie in equal
+    branches: 1 for equal trees, and for two empty ones."""
+    total, differ = np.zeros(a.texts), np.zeros(a.texts)
+    for tree, (_, phrases) in zip((a, b), differences(a, b), strict=True):
+        rows = tree.section_parent[tree.paragraph_parent[tree.phrase_parent]]
+        total += np.bincount(rows, minlength=a.texts)
+        differ += np.bincount(rows[phrases], minlength=a.texts)
+    return 1.0 - differ / np.maximum(total, 1)
+
+
+def with_edits(rows: DataFrame, before: str = "before", after: str = "after") -> DataFrame:
+    """``rows`` with removed_lines and added_lines: the lines (from 0) of the text
+    in column ``before`` without an equal one in ``after``, and the other way
+    round. Null texts count as empty, moved lines as equal. Columns of these names
+    are replaced."""
+    added = ["removed_lines", "added_lines"]
+    kept = [c for c in rows.columns if c not in added]
+    at = [kept.index(before), kept.index(after)]
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in ta.released(batches):
+            trees = [fingerprints(batch.column(k))[1] for k in at]
+            lines = []
+            for tree, (paragraphs, _) in zip(trees, differences(*trees), strict=True):
+                texts = tree.section_parent[tree.paragraph_parent]
+                place = paragraphs - np.searchsorted(texts, texts[paragraphs])
+                ends = np.searchsorted(texts[paragraphs], np.arange(len(batch) + 1))
+                lines.append(pa.ListArray.from_arrays(ends.astype(np.int32), pa.array(place.astype(np.int32))))
+            yield pa.RecordBatch.from_arrays([*batch.columns, *lines], [*kept, *added])
 
-def likeness(a: np.ndarray, b: np.ndarray) -> float:
-    """Twice the shared phrases by all phrases of both: 1 for equal trees,
-    and for two empty ones."""
-    if not len(a) and not len(b):
-        return 1.0
-    both = np.sort(np.concatenate((a, b)))
-    return 2.0 * int((both[1:] == both[:-1]).sum()) / len(both)
+    rows = rows.select(*kept).withColumns({c: F.col(c).cast("string") for c in (before, after)})
+    return rows.mapInArrow(run, T.StructType([*rows.schema, *[T.StructField(c, T.ArrayType(T.IntegerType())) for c in added]]))
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,8 +223,9 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text, following in zip(texts, texts[1:], strict=False):
             cut = len(text) // 4
             edited.append(text[: len(text) - cut] + following[:cut])
-        prints, codes = fingerprints(pa.array(texts, pa.large_string()))
-        edited_prints, edited_codes = fingerprints(pa.array(edited, pa.large_string()))
+        prints, trees = fingerprints(pa.array(texts, pa.large_string()))
+        edited_prints, edited_trees = fingerprints(pa.array(edited, pa.large_string()))
+        own = trees.window(0, len(edited))
         return pa.RecordBatch.from_arrays(
             [
                 pa.array(ids[: len(edited)], pa.int64()),
@@ -115,8 +233,8 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array([hashlib.sha256(t.encode()).hexdigest() for t in edited]),
                 pa.array(prints[:-1]),
                 pa.array(edited_prints),
-                pa.array([likeness(a, b) for a, b in zip(codes, edited_codes, strict=False)]),
-                pa.array([likeness(a, b) for a, b in zip(codes, codes[1:], strict=False)]),
+                pa.array(likeness(own, edited_trees)),
+                pa.array(likeness(own, trees.window(1, len(texts)))),
             ],
             ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"],
         )

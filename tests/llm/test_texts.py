@@ -1,6 +1,7 @@
 import hashlib
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -63,13 +64,41 @@ def test_fingerprints_see_edits(spark, odd):
         wanted.append((doc_id, len(text), hashlib.sha256(edited.encode()).hexdigest()))
     assert sorted(map(str, wanted)) == sorted(str((r.doc_id, r.n_chars, r.edited_sha256)) for r in found)
     texts = ["a b c\nd e f", "a b c\nd e f", "a b c\nd e g", "a b c \nd e f", ""]
-    prints, codes = fingerprints.fingerprints(pa.array(texts))
+    prints, trees = fingerprints.fingerprints(pa.array(texts))
     assert prints[0] == prints[1] and len(set(prints)) == 4
-    assert fingerprints.likeness(codes[0], codes[1]) == 1.0 and fingerprints.likeness(codes[0], codes[4]) == 0.0
+    first = fingerprints.fingerprints(pa.array(texts[:1] * 5))[1]
+    alike = fingerprints.likeness(first, trees)
+    assert alike[0] == alike[1] == 1.0 and alike[4] == 0.0 and 0 < alike[2] < 1
     long_text = {r.doc_id: r for r in found}[7]
     assert long_text.near_edited > 0.6 > 0.2 > long_text.near_next
 
 
+def test_trees_locate_edits(spark):
+    rng = random.Random(5)
+    pairs = [("", ""), (None, "a\nb"), ("a\nb", None), ("a\na\nb", "b\na"), ("same\n\ntext\n", "same\n\ntext\n")]
+    for k in range(60):
+        lines = [" ".join(prose(rng.randrange(40), 1 + n % 9)) + "\n" for n in range(rng.randrange(1, 80))]
+        edited = list(lines)
+        for _ in range(rng.randrange(4)):
+            at = rng.randrange(len(edited) + 1)
+            edited[at : at + rng.randrange(2)] = [f"new {k} {at}\n"] * rng.randrange(3)
+        pairs.append(("".join(lines), "".join(edited)))
+    rows = spark.createDataFrame([(k, a, b, "x") for k, (a, b) in enumerate(pairs)], "id int, before string, after string, added_lines string")
+
+    def counted(text):
+        return Counter((text or "").splitlines(keepends=True))
+
+    for r in fingerprints.with_edits(rows).collect():
+        a, b = pairs[r.id]
+        for text, found, gone in ((a, r.removed_lines, counted(a) - counted(b)), (b, r.added_lines, counted(b) - counted(a))):
+            lines = (text or "").splitlines(keepends=True)
+            got = Counter(lines[n] for n in found)
+            # A line may have moved between a section that changed and one that did not.
+            assert got == gone or (gone <= got and len(set(lines)) < len(lines)), (r.id, got, gone)
+    assert fingerprints.with_edits(rows.limit(0)).count() == 0
+    assert fingerprints.edit_fingerprints(rows.selectExpr("id doc_id", "before text").limit(0)).count() == 0
+
+
 def test_toxicity_finds_unseen_compounds(spark, odd):
     # The insults are invented for the test.
     rng = random.Random(2)
