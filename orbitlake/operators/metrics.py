@@ -73,6 +73,38 @@ def roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = (), parts
     return _auc_from_counts(counts, by, parts)
 
 
+def best_threshold(df: DataFrame, label: str, score: str, by: Sequence[str] = (), default: float = 0.5) -> DataFrame:
+    """Per group, the score from which on calling a row class 1 gives the highest
+    F1 (of equal ones the highest score), its f1, precision and recall, and the F1
+    at ``default``. Every distinct score is tried. Rows with a NULL or NaN score or
+    label are ignored; without positive labels there is no threshold."""
+    by = list(by)
+    s = F.col(score).cast("double")
+    known = df.where(s.isNotNull() & ~F.isnan(s) & F.col(label).isin(0, 1))
+    counts = known.groupBy(*by, s.alias("score")).agg(
+        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")
+    )
+    cum = running_totals(counts, by, "score", ["pos", "neg"])
+    tp = F.col("tot_pos") - F.col("cum_pos") + F.col("pos")
+    called = tp + F.col("tot_neg") - F.col("cum_neg") + F.col("neg")
+    tried = F.struct(
+        _ratio(2 * tp, called + F.col("tot_pos")).alias("f1"),
+        F.col("score").alias("threshold"),
+        _ratio(tp, called).alias("precision"),
+        _ratio(tp, F.col("tot_pos")).alias("recall"),
+    )
+    above = F.col("score") >= default
+    found = cum.groupBy(*by).agg(
+        F.sum(F.col("pos") + F.col("neg")).alias("rows"),
+        F.sum("pos").alias("_positives"),
+        F.sum(F.when(above, F.col("pos")).otherwise(0)).alias("_tp"),
+        F.sum(F.when(above, F.col("pos") + F.col("neg")).otherwise(0)).alias("_called"),
+        F.max(tried).alias("_best"),
+    )
+    best = [F.when(F.col("_positives") > 0, F.col(f"_best.{c}")).alias(c) for c in ("threshold", "f1", "precision", "recall")]
+    return found.select(*by, "rows", *best, _ratio(2 * F.col("_tp"), F.col("_called") + F.col("_positives")).alias("default_f1"))
+
+
 def approx_roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = (), bins: int = 500) -> DataFrame:
     """ROC area from binned scores, at most about 1 / ``bins`` off.
 

@@ -1,4 +1,4 @@
-"""Exact running totals over an ordered column, at scale.
+"""Exact running totals and neighbours over an ordered column, at scale.
 
 A running sum over a window partitioned only by group would send each
 group (a feature, a model version) to one task. Instead rows are sorted over
@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orbitlake.sources.store import materialize
@@ -45,3 +45,20 @@ def running_totals(
         *[(F.col(f"_off_{v}") + F.col(f"_run_{v}")).alias(f"cum_{v}") for v in value_cols],
         *[F.col(f"tot_{v}") for v in value_cols],
     )
+
+
+def with_previous(df: DataFrame, by: Sequence[str], order_col: str, chunk: Column, value_cols: Sequence[str]) -> DataFrame:
+    """For rows unique per (by, order_col), append the struct ``previous``: the
+    ``value_cols`` of the row before in the group, null for its first row.
+
+    ``chunk`` is a value of ``order_col`` that never falls as that column grows,
+    such as the day of a time. Only rows of one chunk are ordered in one task, and
+    then one row per chunk, so a group may hold any share of the rows."""
+    by = list(by)
+    value = F.struct(*value_cols)
+    rows = materialize(df.withColumn("_chunk", chunk))
+    ends = rows.groupBy(*by, "_chunk").agg(F.max_by(value, order_col).alias("_end"))
+    carried = F.lag("_end").over(Window.partitionBy(*by).orderBy("_chunk"))
+    near = F.lag(value).over(Window.partitionBy(*by, "_chunk").orderBy(order_col))
+    found = rows.withColumn("_near", near).join(ends.select(*by, "_chunk", carried.alias("_carried")), [*by, "_chunk"])
+    return found.select(*df.columns, F.coalesce("_near", "_carried").alias("previous"))

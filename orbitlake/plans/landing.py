@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orbitlake.functions.values import as_date
 from orbitlake.operators import landing as ops
+from orbitlake.operators import refetch, revisions
 from orbitlake.sources import landed, tables
 from orbitlake.sources.store import FeatureStore
 
@@ -119,6 +120,25 @@ def orbit_table(spark: SparkSession, root: str) -> DataFrame:
     return ops.orbit_table(tables.lookups(spark, root))
 
 
+def orbit_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every revision of each asteroid's orbit with its period of validity, so
+    that features can be rebuilt as they were known at any time."""
+    return revisions.orbit_history(tables.browse_pages(spark, root), tables.lookups(spark, root))
+
+
+def refetch_plan(
+    spark: SparkSession, root: str, start: dt.date | str = "2024-01-01", end: dt.date | str = "2025-12-31"
+) -> DataFrame:
+    """Every request still to make: feed days from ``start`` to ``end``, catalogue
+    pages and orbits that never landed. A failed fetch counts as none."""
+    responses = tables.feed_responses(spark, root)
+    return (
+        refetch.feed_requests(responses, start, end)
+        .union(refetch.page_requests(tables.browse_pages(spark, root)))
+        .union(refetch.orbit_requests(responses, tables.lookups(spark, root)))
+    )
+
+
 def enrich_orbits(
     spark: SparkSession, root: str, start: dt.date | str | None = None, end: dt.date | str | None = None
 ) -> DataFrame:

@@ -138,7 +138,50 @@ orbits AS (
   FROM chosen_lookup
 )"""
 
+_ORBIT = ", ".join([*ORBIT, "first_observation_date"])
+
+#: Lookups and catalogue objects, one record per asteroid and time, numbered by changes.
+ORBIT_HISTORY = f"""
+WITH {BROWSE_OBJECTS}, {LATEST_LOOKUP}, records AS (
+  SELECT asteroid_id, fetched_at, 1 AS kind, lookup_id AS id, 0 AS position, o FROM lk
+  UNION ALL SELECT json_extract_string(o, '$.id'), fetched_at, 0, fetch_id, position, o FROM objects
+), counted AS (
+  SELECT asteroid_id, fetched_at, {orbit_columns('o')} FROM records
+  WHERE asteroid_id IS NOT NULL AND json_type(o, '$.orbital_data') <> 'NULL'
+  QUALIFY row_number() OVER (PARTITION BY asteroid_id, fetched_at ORDER BY kind DESC, id DESC, position DESC) = 1
+), marked AS (
+  SELECT *, lag(fetched_at) OVER w IS NULL OR row({_ORBIT}) IS DISTINCT FROM lag(row({_ORBIT})) OVER w AS starts
+  FROM counted WINDOW w AS (PARTITION BY asteroid_id ORDER BY fetched_at)
+), numbered AS (
+  SELECT *, sum(starts::INT) OVER (PARTITION BY asteroid_id ORDER BY fetched_at) AS version FROM marked
+)
+SELECT asteroid_id, min(fetched_at) AS valid_from, count(*) AS records, {_ORBIT},
+  lead(min(fetched_at)) OVER (PARTITION BY asteroid_id ORDER BY version) AS valid_to
+FROM numbered GROUP BY asteroid_id, version, {_ORBIT}"""
+
+#: Days, pages and orbits that no successful response has, as requests.
+REFETCH_PLAN = f"""
+WITH RECURSIVE {FEED_LISTINGS}, {BROWSE_OBJECTS}, {LATEST_LOOKUP}, missing AS (
+  SELECT CAST(d AS DATE) AS d FROM generate_series(DATE '2024-01-01', DATE '2025-12-31', INTERVAL 1 DAY) t(d)
+  WHERE strftime(d, '%Y-%m-%d') NOT IN (SELECT feed_key FROM days)
+), windows AS (
+  SELECT min(d) AS s FROM missing
+  UNION ALL SELECT (SELECT min(d) FROM missing WHERE d > s + 6) FROM windows WHERE s IS NOT NULL
+), unlanded AS (
+  SELECT n, n - row_number() OVER (ORDER BY n) AS run
+  FROM range((SELECT CAST(arg_max(total_pages, (fetched_at, fetch_id)) AS BIGINT) FROM pages)) t(n)
+  WHERE n NOT IN (SELECT page_number FROM pages)
+)
+SELECT 'feed' AS kind, CAST(s AS VARCHAR) AS first_item, CAST(s + 6 AS VARCHAR) AS last_item,
+  (SELECT count(*) FROM missing WHERE d BETWEEN s AND s + 6) AS missing
+FROM windows WHERE s IS NOT NULL
+UNION ALL SELECT 'page', CAST(min(n) AS VARCHAR), CAST(max(n) AS VARCHAR), count(*) FROM unlanded GROUP BY run
+UNION ALL SELECT DISTINCT 'orbit', id, id, 1 FROM (SELECT json_extract_string(o, '$.id') AS id FROM listings)
+WHERE id IS NOT NULL AND id NOT IN (SELECT asteroid_id FROM lk)"""
+
 EXPECTED_SQL = {
+    "orbit_history": ORBIT_HISTORY,
+    "refetch_plan": REFETCH_PLAN,
     "feed_records": f"""
 WITH {FEED_LISTINGS}
 SELECT response_id, feed_date, position, json_extract_string(o, '$.id') AS asteroid_id,

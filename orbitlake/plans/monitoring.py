@@ -237,6 +237,12 @@ def roc_auc_by_version(spark: SparkSession, root: str) -> DataFrame:
     return metrics.roc_auc(labelled_predictions(spark, root), schemas.LABEL, "hazard_probability", by=["model_version"])
 
 
+def decision_threshold(spark: SparkSession, root: str) -> DataFrame:
+    """Per model version, the probability threshold that would have served it best,
+    beside the F1 of the usual 0.5: hazardous asteroids are rare."""
+    return metrics.best_threshold(labelled_predictions(spark, root), schemas.LABEL, "hazard_probability", by=["model_version"])
+
+
 def approx_roc_auc_by_version(spark: SparkSession, root: str) -> DataFrame:
     """Binned ROC area of stored probabilities per model version."""
     return metrics.approx_roc_auc(

@@ -103,7 +103,29 @@ LABELLED = f"""
 SELECT p.*, f.is_potentially_hazardous
 FROM ({prediction_table()}) p JOIN ({feature_table()}) f USING (asteroid_id, close_approach_date)"""
 
+#: Each distinct probability of a version tried as its threshold, the best first.
+DECISION_THRESHOLD = f"""
+WITH scored AS (
+  SELECT model_version, hazard_probability AS p, is_potentially_hazardous AS y FROM ({LABELLED}) WHERE hazard_probability IS NOT NULL
+), counts AS (
+  SELECT model_version, p, count(*) AS n, sum(y) AS pos FROM scored GROUP BY ALL
+), tried AS (
+  SELECT *, sum(n) OVER above AS called, sum(pos) OVER above AS tp, sum(pos) OVER (PARTITION BY model_version) AS positives,
+    sum(n) OVER (PARTITION BY model_version) AS rows
+  FROM counts WINDOW above AS (PARTITION BY model_version ORDER BY p DESC)
+), usual AS (
+  SELECT model_version,
+    coalesce(2.0 * count(*) FILTER (y = 1 AND p >= 0.5) / nullif(count(*) FILTER (p >= 0.5) + sum(y), 0), 0) AS default_f1
+  FROM scored GROUP BY ALL
+)
+SELECT model_version, rows, CASE WHEN positives > 0 THEN p END AS threshold,
+  CASE WHEN positives > 0 THEN 2.0 * tp / (called + positives) END AS f1, CASE WHEN positives > 0 THEN tp / called END AS precision,
+  CASE WHEN positives > 0 THEN tp / positives END AS recall, default_f1
+FROM tried JOIN usual USING (model_version)
+QUALIFY row_number() OVER (PARTITION BY model_version ORDER BY 2.0 * tp / (called + positives) DESC, p DESC) = 1"""
+
 EXPECTED_SQL = {
+    "decision_threshold": DECISION_THRESHOLD,
     "data_quality": quality(f"SELECT * FROM ({F_T}) WHERE close_approach_date >= {T} - 7 AND close_approach_date < {T}"),
     "data_quality_daily": quality(feature_table(), by="close_approach_date"),
     "prediction_distribution": distribution(f"SELECT * FROM ({P_T}) WHERE close_approach_date >= {T} - 7"),
