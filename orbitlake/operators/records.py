@@ -92,6 +92,20 @@ def reject_reason(obj: Column) -> Column:
     )
 
 
+def described(obj: Column) -> Column:
+    """Whether an object has a name, a diameter and no null flag: all that
+    validation asks of the object itself, whatever its approaches."""
+    km = "$.estimated_diameter.kilometers"
+    flags = json_null(obj, HAZARD_FLAG) | json_null(obj, SENTRY_FLAG)
+    return present(obj, "$.name") & present(obj, km) & ~json_null(obj, km) & ~flags
+
+
+def told_flags(obj: Column) -> list[Column]:
+    """The sentry and hazard flags, null where the object doesn't tell them."""
+    paths = {"is_sentry_object": SENTRY_FLAG, "is_potentially_hazardous": HAZARD_FLAG}
+    return [_get(obj, path, "boolean").cast("int").alias(name) for name, path in paths.items()]
+
+
 def _flag(obj: Column, path: str) -> Column:
     return F.coalesce(_get(obj, path, "boolean").cast("int"), F.lit(0))
 
@@ -107,12 +121,13 @@ def orbit_columns(orbit_obj: Column, field_prefix: str) -> list[Column]:
     return cols
 
 
-def flat_columns(obj: Column, fallback_date: Column | None = None, with_orbit: bool = True) -> list[Column]:
+def flat_columns(obj: Column, fallback_date: Column | None = None, with_orbit: bool = True, with_flags: bool = True) -> list[Column]:
     """The 18 parsed columns of an accepted object, in table order.
 
     ``fallback_date`` is used when the first approach has no date (the feed's
     day key). Without ``with_orbit`` the orbit columns are left out, for
-    callers that attach orbits from elsewhere.
+    callers that attach orbits from elsewhere; without ``with_flags`` the two
+    flags are, for callers that must know which were absent.
     """
     km = "$.estimated_diameter.kilometers"
     date_text = _get(obj, f"{FIRST}.close_approach_date", "string")
@@ -127,11 +142,13 @@ def flat_columns(obj: Column, fallback_date: Column | None = None, with_orbit: b
         nan_to_null(_get(obj, "$.absolute_magnitude_h", "double")).alias("absolute_magnitude_h"),
         first_velocity(obj).alias("relative_velocity_kmh"),
         first_distance(obj).alias("miss_distance_km"),
-        _flag(obj, SENTRY_FLAG).alias("is_sentry_object"),
     ]
+    if with_flags:
+        cols.append(_flag(obj, SENTRY_FLAG).alias("is_sentry_object"))
     if with_orbit:
         cols += orbit_columns(obj, "$.orbital_data")
-    cols.append(_flag(obj, HAZARD_FLAG).alias("is_potentially_hazardous"))
+    if with_flags:
+        cols.append(_flag(obj, HAZARD_FLAG).alias("is_potentially_hazardous"))
     return cols
 
 
