@@ -4,9 +4,9 @@ Monitoring a run date T uses only data that existed before T: the feature
 table built from log rows ingested before T, its latest-per-asteroid table,
 and the predictions scored before T. Recomputing those tables for every T
 would repeat the whole build hundreds of times. Instead each row version
-gets the interval of run days at which it is visible, and in which window;
-only those intervals are expanded onto the grid of run dates, so the work is
-proportional to the rows each run actually reads.
+gets the interval of run days at which it is visible, and in which window.
+Joins and tests work on these spans, one row per version however many runs see
+it; only narrow rows that are summed up at once are repeated for every run.
 
 All intervals are inclusive ranges of run days. With T a UTC midnight, a
 row ingested at time i is visible from day date(i) + 1, and a version stops
@@ -88,49 +88,83 @@ def latest_bounds(versions: DataFrame) -> DataFrame:
     return keys.select(*KEYS, F.date_sub(F.min("_first_day").over(later), 1).alias("last_latest_day"))
 
 
-def expand(df: DataFrame, lo: Column, hi: Column, first: dt.date, last: dt.date, step_days: int) -> DataFrame:
-    """One row per grid run day T (first + k * step, up to last) with
-    lo <= T <= hi (hi NULL: open), as column ``run_date``."""
-    start_lit, last_lit = date_lit(first), date_lit(last)
-    lo = F.greatest(lo, start_lit)
-    offset = F.datediff(lo, start_lit)
-    aligned = F.date_add(start_lit, (F.ceil(offset / F.lit(step_days)) * step_days).cast("int"))
-    hi = F.least(F.coalesce(hi, last_lit), last_lit)
-    days = F.when(aligned <= hi, F.sequence(aligned, hi, F.expr(f"INTERVAL {step_days} DAYS"))).otherwise(
-        F.array().cast("array<date>")
+def span(lo: Column, hi: Column, first: dt.date, last: dt.date, step_days: int) -> tuple[Column, Column]:
+    """The numbers k of the first and the last grid run day first + k * step_days
+    (up to ``last``) within lo..hi (hi NULL: open). Where no run day falls in
+    between, the first number is the greater one."""
+    start, end = date_lit(first), date_lit(last)
+    hi = F.least(F.coalesce(hi, end), end)
+    return (
+        F.ceil(F.greatest(F.datediff(lo, start), F.lit(0)) / F.lit(step_days)).cast("int"),
+        F.floor(F.datediff(hi, start) / F.lit(step_days)).cast("int"),
     )
-    return df.select("*", F.explode(days).alias("run_date"))
 
 
-def current_rows(versions: DataFrame, first, last, step: int, days: int = 7) -> DataFrame:
-    """Feature rows in each run's current window [T - days, T)."""
+def with_span(df: DataFrame, lo: Column, hi: Column, first: dt.date, last: dt.date, step_days: int) -> DataFrame:
+    """The rows that some grid run day within lo..hi sees, with the numbers of the
+    first and last one as ``first_run`` and ``last_run`` instead of the days
+    between which the version is current."""
+    k_first, k_last = span(lo, hi, first, last, step_days)
+    seen = df.select("*", k_first.alias("first_run"), k_last.alias("last_run")).where("first_run <= last_run")
+    return seen.drop("from_day", "to_day")
+
+
+def per_run(spans: DataFrame, first: dt.date, step_days: int) -> DataFrame:
+    """One row per row and run that sees it, with the run's day as ``run_date``."""
+    runs = spans.select("*", F.explode(F.sequence("first_run", "last_run")).alias("_run")).drop("first_run", "last_run")
+    return runs.withColumn("run_date", run_day("_run", first, step_days)).drop("_run")
+
+
+def run_day(number: str, first: dt.date, step_days: int) -> Column:
+    return F.date_add(date_lit(first), (F.col(number) * step_days).cast("int"))
+
+
+def _current(days: int) -> tuple[Column, Column]:
+    """The run days T with a row in [T - days, T)."""
     d = F.col("close_approach_date")
-    lo = F.greatest(F.col("from_day"), F.date_add(d, 1))
-    hi = F.least(F.coalesce(F.col("to_day"), F.date_add(d, days)), F.date_add(d, days))
-    return expand(versions, lo, hi, first, last, step).drop("from_day", "to_day")
+    top = F.date_add(d, days)
+    return F.greatest(F.col("from_day"), F.date_add(d, 1)), F.least(F.coalesce(F.col("to_day"), top), top)
+
 
+def current_spans(versions: DataFrame, first, last, step: int, days: int = 7) -> DataFrame:
+    """Feature rows in the runs' current windows [T - days, T)."""
+    return with_span(versions, *_current(days), first, last, step)
 
-def baseline_rows(versions: DataFrame, first, last, step: int, current_days: int = 7, baseline_days: int = 90) -> DataFrame:
-    """Latest-per-asteroid rows in each run's baseline window
-    [T - current_days - baseline_days, T - current_days)."""
+
+def drift_spans(
+    versions: DataFrame, columns: list[str], first, last, step: int, current_days: int = 7, baseline_days: int = 90
+) -> DataFrame:
+    """``columns`` of the feature rows that drift tests compare, with the runs that
+    see a row in the current window [T - current_days, T) as ``current_first`` and
+    ``current_last``, and those that see it as its asteroid's latest row in the
+    baseline window before that as ``reference_first`` and ``reference_last``."""
     bounds = latest_bounds(versions)
-    v = versions.join(bounds, KEYS)
     d = F.col("close_approach_date")
     lo = F.greatest(F.col("from_day"), F.date_add(d, current_days + 1))
     top = F.date_add(d, current_days + baseline_days)
     hi = F.least(F.coalesce(F.col("to_day"), top), F.coalesce(F.col("last_latest_day"), top), top)
-    return expand(v, lo, hi, first, last, step).drop("from_day", "to_day", "last_latest_day")
+    reference, current = span(lo, hi, first, last, step), span(*_current(current_days), first, last, step)
+    return (
+        versions.select(*KEYS, *columns, "from_day", "to_day")
+        .join(bounds, KEYS)
+        .select(
+            *columns,
+            reference[0].alias("reference_first"),
+            reference[1].alias("reference_last"),
+            current[0].alias("current_first"),
+            current[1].alias("current_last"),
+        )
+        .where("reference_first <= reference_last or current_first <= current_last")
+    )
 
 
-def label_rows(versions: DataFrame, first, last, step: int, lag_days: int = 30, window_days: int = 7) -> DataFrame:
-    """Feature labels in each run's label window [T - lag - window, T - lag)."""
+def label_spans(versions: DataFrame, first, last, step: int, lag_days: int = 30, window_days: int = 7) -> DataFrame:
+    """Feature labels in the runs' label windows [T - lag - window, T - lag)."""
     d = F.col("close_approach_date")
     lo = F.greatest(F.col("from_day"), F.date_add(d, lag_days + 1))
     top = F.date_add(d, lag_days + window_days)
     hi = F.least(F.coalesce(F.col("to_day"), top), top)
-    return expand(versions.select(*KEYS, schemas.LABEL, "from_day", "to_day"), lo, hi, first, last, step).drop(
-        "from_day", "to_day"
-    )
+    return with_span(versions.select(*KEYS, schemas.LABEL, "from_day", "to_day"), lo, hi, first, last, step)
 
 
 def prediction_versions(preds_log: DataFrame) -> DataFrame:
@@ -144,20 +178,30 @@ def prediction_versions(preds_log: DataFrame) -> DataFrame:
     )
 
 
-def recent_predictions(pv: DataFrame, first, last, step: int, days: int = 7) -> DataFrame:
+def recent_prediction_spans(pv: DataFrame, first, last, step: int, days: int = 7) -> DataFrame:
     """Current predictions with close_approach_date >= T - days."""
     top = F.date_add(F.col("close_approach_date"), days)
     hi = F.least(F.coalesce(F.col("to_day"), top), top)
-    return expand(pv, F.col("from_day"), hi, first, last, step).drop("from_day", "to_day")
+    return with_span(pv, F.col("from_day"), hi, first, last, step)
 
 
-def lagged_predictions(pv: DataFrame, first, last, step: int, lag_days: int = 30, window_days: int = 7) -> DataFrame:
+def lagged_prediction_spans(pv: DataFrame, first, last, step: int, lag_days: int = 30, window_days: int = 7) -> DataFrame:
     """Current predictions with close_approach_date in [T - lag - window, T - lag]."""
     d = F.col("close_approach_date")
     lo = F.greatest(F.col("from_day"), F.date_add(d, lag_days))
     top = F.date_add(d, lag_days + window_days)
     hi = F.least(F.coalesce(F.col("to_day"), top), top)
-    return expand(pv, lo, hi, first, last, step).drop("from_day", "to_day")
+    return with_span(pv, lo, hi, first, last, step)
+
+
+def seen_together(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Rows of the same approach, with the runs that see both. A key has at most
+    one current version a day on either side, so few spans of it meet."""
+    other = right.withColumnsRenamed({"first_run": "_first", "last_run": "_last"})
+    both = left.join(other, KEYS).withColumns(
+        {"first_run": F.greatest("first_run", "_first"), "last_run": F.least("last_run", "_last")}
+    )
+    return both.where("first_run <= last_run").drop("_first", "_last")
 
 
 def run_days(spark, first: dt.date, last: dt.date, step: int) -> DataFrame:

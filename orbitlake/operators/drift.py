@@ -7,12 +7,16 @@ with ties: values are collapsed to (group, value) counts per side, and the
 empirical distribution functions are compared at every distinct value. With
 integer counts, D = max |c_ref * m - c_cur * n| / (n m), computed in
 decimal(38, 0) so the products cannot overflow.
+
+Tests of many runs, whose windows share most rows, keep one row per value with
+the runs that see it (``ks_test_by_run``) instead of one row per value and run.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
@@ -74,7 +78,12 @@ def ks_test(
         F.col("tot_c").alias("n_current"),
         F.abs(F.col("cum_r").cast(big) * F.col("tot_c").cast(big) - F.col("cum_c").cast(big) * F.col("tot_r").cast(big)).alias("gap"),
     )
-    stat = gaps.groupBy(*by, "n_reference", "n_current").agg(F.max("gap").alias("dnum"))
+    return _tested(gaps.groupBy(*by, "n_reference", "n_current").agg(F.max("gap").alias("dnum")), by, alpha)
+
+
+def _tested(stat: DataFrame, by: list[str], alpha: float) -> DataFrame:
+    """The test results of groups with their sizes and ``dnum``, the largest
+    difference of their distribution functions times both sizes."""
     stat = stat.where((F.col("n_reference") >= 2) & (F.col("n_current") >= 2))
     n = F.col("n_reference").cast("double")
     m = F.col("n_current").cast("double")
@@ -93,6 +102,132 @@ def ks_test(
     )
 
 
+SPANS = ["reference_first", "reference_last", "current_first", "current_last"]
+
+
+class _Sweep:
+    """Walks the sorted values of one feature and follows, for all runs at once, the
+    difference of the two distribution functions times both sizes: its change so
+    far, and the lowest and highest it was between two values."""
+
+    def __init__(self, feature: int, start: float, reference: np.ndarray, current: np.ndarray):
+        self.feature, self.start = feature, start
+        self.reference, self.current = reference, current
+        self.total, self.low, self.high = (np.zeros(len(reference), "int64") for _ in range(3))
+        self.last = np.full(len(reference), np.nan)
+
+    def add(self, values: np.ndarray, count: np.ndarray, first: np.ndarray, last: np.ndarray) -> None:
+        """``first`` and ``last`` have a column for the reference and one for the
+        current side."""
+        length = np.maximum(last - first + 1, 0).ravel()
+        if not length.any():
+            return
+        row = np.repeat(np.arange(length.size), length)
+        run = first.ravel()[row] + np.arange(row.size) - (np.cumsum(length) - length)[row]
+        # Stable, so the values of a run stay in order.
+        order = np.argsort(run.astype(np.min_scalar_type(self.total.size)), kind="stable")
+        row, run = row[order], run[order]
+        step = count[row // 2] * np.where(row % 2 == 0, self.current[run], -self.reference[run])
+        value = values[row // 2]
+        head = np.flatnonzero(np.diff(run, prepend=-1))
+        tail = np.append(head[1:], run.size) - 1
+        before = np.cumsum(step) - step
+        before += np.repeat(self.total[run[head]] - before[head], tail - head + 1)
+        previous = np.roll(value, 1)
+        previous[head] = self.last[run[head]]
+        # Equal values count together: only what holds before a new value is compared.
+        between = np.flatnonzero(value != previous)
+        if between.size:
+            at, gap = run[between], before[between]
+            begin = np.flatnonzero(np.diff(at, prepend=-1))
+            self.low[at[begin]] = np.minimum(self.low[at[begin]], np.minimum.reduceat(gap, begin))
+            self.high[at[begin]] = np.maximum(self.high[at[begin]], np.maximum.reduceat(gap, begin))
+        self.total[run[tail]] = before[tail] + step[tail]
+        self.last[run[tail]] = value[tail]
+
+    def result(self) -> pd.DataFrame:
+        seen = np.flatnonzero(~np.isnan(self.last))
+        return pd.DataFrame(
+            {
+                "feature": self.feature,
+                "run": seen,
+                "start": self.start,
+                "total": self.total[seen],
+                "low": np.minimum(self.low, self.total)[seen],
+                "high": np.maximum(self.high, self.total)[seen],
+                "n_reference": self.reference[seen],
+                "n_current": self.current[seen],
+            }
+        )
+
+
+def ks_test_by_run(rows: DataFrame, features: Sequence[str], runs: int, alpha: float = 0.05) -> DataFrame:
+    """``ks_test`` of each feature for ``runs`` runs over windows that overlap:
+    ``run`` (from 0), feature and the results.
+
+    A row belongs to the reference of the runs ``reference_first`` to
+    ``reference_last`` and to the current side of ``current_first`` to
+    ``current_last``; a span whose first run is the greater one is empty. Values
+    are sorted once for all runs, over all tasks. Each task follows every run
+    through its own range of values, and the ranges are put together from a row
+    per range and run. Sizes are exact up to n_reference * n_current = 2^63.
+    """
+    value = {f: F.nanvl(F.col(f).cast("double"), F.lit(None).cast("double")) for f in features}
+    sides = F.inline(
+        F.array(
+            F.struct(F.lit(True).alias("_is_reference"), F.col(SPANS[0]).alias("_first"), F.col(SPANS[1]).alias("_last")),
+            F.struct(F.lit(False).alias("_is_reference"), F.col(SPANS[2]).alias("_first"), F.col(SPANS[3]).alias("_last")),
+        )
+    )
+    per_span = (
+        rows.select(*[value[f].isNotNull().cast("int").alias(f) for f in features], sides)
+        .where("_first <= _last")
+        .groupBy("_is_reference", "_first", "_last")
+        .agg(*[F.sum(f).alias(f) for f in features])
+    )
+    per_run = per_span.select("*", F.explode(F.sequence("_first", "_last")).alias("_run")).groupBy("_is_reference", "_run")
+    sizes = {True: np.zeros((len(features), runs), "int64"), False: np.zeros((len(features), runs), "int64")}
+    # Two rows per run.
+    for found in per_run.agg(*[F.sum(f).alias(f) for f in features]).collect():
+        sizes[found["_is_reference"]][:, found["_run"]] = [found[f] for f in features]
+
+    def sweep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        now = None
+        for batch in batches:
+            feature, values, count = (batch[c].to_numpy() for c in ("feature", "value", "n"))
+            first, last = batch[SPANS[::2]].to_numpy("int64"), batch[SPANS[1::2]].to_numpy("int64")
+            cuts = [*np.flatnonzero(np.diff(feature, prepend=-1)), len(feature)]
+            for a, b in zip(cuts, cuts[1:]):
+                if now is None or now.feature != feature[a]:
+                    if now is not None:
+                        yield now.result()
+                    now = _Sweep(feature[a], values[a], sizes[True][feature[a]], sizes[False][feature[a]])
+                now.add(values[a:b], count[a:b], first[a:b], last[a:b])
+        if now is not None:
+            yield now.result()
+
+    stacked = rows.select(*SPANS, F.posexplode(F.array(*value.values())).alias("feature", "value")).where("value is not null")
+    # Counted first, so that a very common value is a few rows.
+    counts = stacked.groupBy("feature", "value", *SPANS).agg(F.count(F.lit(1)).alias("n"))
+    ordered = counts.repartitionByRange("feature", "value").sortWithinPartitions("feature", "value")
+    parts = ordered.mapInPandas(
+        sweep,
+        "feature int, run int, start double, total bigint, low bigint, high bigint, n_reference bigint, n_current bigint",
+    )
+    before = Window.partitionBy("feature", "run").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    offset = F.coalesce(F.sum("total").over(before), F.lit(0))
+    gaps = parts.select(
+        "run",
+        F.get(F.array(*[F.lit(f) for f in features]), F.col("feature")).alias("feature"),
+        "n_reference",
+        "n_current",
+        F.greatest(F.abs(offset + F.col("low")), F.abs(offset + F.col("high"))).alias("gap"),
+    )
+    by = ["run", "feature"]
+    # A row per run and feature; two branches read it.
+    return _tested(materialize(gaps.groupBy(*by, "n_reference", "n_current").agg(F.max("gap").alias("dnum"))), by, alpha)
+
+
 def approx_ks_statistic(
     wide: DataFrame, features: Sequence[str], side_col: str = "side", bins: int = 500, accuracy: int = 5000
 ) -> DataFrame:

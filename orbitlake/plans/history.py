@@ -1,7 +1,7 @@
 """Monitoring over a whole period: every run date's checks in one plan.
 
-The checks are the ones of the weekly monitoring run, grouped by run date,
-over the as-of row intervals of ``orbitlake.operators.asof``.
+The checks are the ones of the weekly monitoring run, per run date, over the
+as-of row spans of ``orbitlake.operators.asof``.
 """
 
 from __future__ import annotations
@@ -27,17 +27,10 @@ BY = ["run_date"]
 
 
 def drift_tests(versions: DataFrame, first, last, step: int, alpha: float = 0.05) -> DataFrame:
-    current = asof.current_rows(versions, first, last, step).withColumn("side", F.lit(drift.CURRENT))
-    baseline = asof.baseline_rows(versions, first, last, step).withColumn("side", F.lit(drift.REFERENCE))
-    wide = current.unionByName(baseline)
-    long = wide.select(
-        "run_date",
-        "side",
-        F.explode(
-            F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in schemas.MODEL_FEATURES])
-        ).alias("_kv"),
-    ).select("run_date", "side", "_kv.feature", "_kv.value").where(F.col("value").isNotNull() & ~F.isnan("value"))
-    return drift.ks_test(long, ["run_date", "feature"], alpha=alpha)
+    rows = asof.drift_spans(versions, schemas.MODEL_FEATURES, first, last, step)
+    runs = max((last - first).days // step + 1, 0)
+    tests = drift.ks_test_by_run(rows, schemas.MODEL_FEATURES, runs, alpha)
+    return tests.withColumn("run_date", asof.run_day("run", first, step)).drop("run")
 
 
 def drift_weekly_history(
@@ -62,8 +55,9 @@ def history_metrics(spark: SparkSession, log: DataFrame, preds_log: DataFrame, f
     days = asof.run_days(spark, first, last, step)
     versions = materialize(asof.feature_versions(log))
 
-    current = asof.current_rows(versions, first, last, step)
-    dq = quality.data_quality(current, schemas.QUALITY_COLUMNS, by=BY)
+    current = asof.current_spans(versions, first, last, step)
+    dq = quality.data_quality_by_run(current, schemas.QUALITY_COLUMNS)
+    dq = dq.withColumn("run_date", asof.run_day("run", first, step))
     dq = days.join(dq, BY, "left").select(
         "run_date",
         F.coalesce("rows", F.lit(0)).alias("rows"),
@@ -82,21 +76,21 @@ def history_metrics(spark: SparkSession, log: DataFrame, preds_log: DataFrame, f
         F.coalesce("alert", F.lit(False)).alias("alert"),
     )
 
-    pv = asof.prediction_versions(preds_log)
-    dist = pops.score_distribution(asof.recent_predictions(pv, first, last, step), by=BY)
+    scores = ["predicted_hazardous", "hazard_probability"]
+    pv = asof.prediction_versions(preds_log).select(*schemas.APPROACH_KEYS, *scores, "from_day", "to_day")
+    recent = asof.recent_prediction_spans(pv, first, last, step)
+    dist = pops.score_distribution(asof.per_run(recent, first, step), by=BY)
     dist = days.join(dist, BY, "left").select(
         "run_date", F.coalesce("n_predictions", F.lit(0)).alias("n_predictions"), "mean_proba", "std_proba", "pct_hazardous"
     )
 
-    lagged = asof.lagged_predictions(pv, first, last, step).select(
-        "run_date", *schemas.APPROACH_KEYS, "predicted_hazardous", "hazard_probability"
-    )
-    labels = asof.label_rows(versions, first, last, step)
-    pairs = lagged.join(labels, ["run_date", *schemas.APPROACH_KEYS])
+    lagged = asof.lagged_prediction_spans(pv, first, last, step)
+    both = asof.seen_together(lagged, asof.label_spans(versions, first, last, step))
+    pairs = asof.per_run(materialize(both.select(schemas.LABEL, *scores, "first_run", "last_run")), first, step)
     evaluated = pairs.groupBy(*BY).agg(F.count(F.lit(1)).alias("n_evaluated"))
     conf = metrics.confusion(pairs.where(F.col("predicted_hazardous").isNotNull()), schemas.LABEL, "predicted_hazardous", by=BY)
     auc = metrics.roc_auc(pairs, schemas.LABEL, "hazard_probability", by=BY)
-    runs_with_lag = lagged.select("run_date").distinct()
+    runs_with_lag = asof.per_run(lagged.select("first_run", "last_run").distinct(), first, step).distinct()
     perf = (
         runs_with_lag.join(evaluated, BY, "left")
         .join(conf.select("run_date", "f1", "precision", "recall"), BY, "left")
