@@ -1,11 +1,12 @@
 """Checks of many runs at once equal the same checks of each run."""
 
+import datetime as dt
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from orbitlake.operators import drift, quality
+from orbitlake.operators import asof, drift, quality
 
 RUNS = 6
 
@@ -56,3 +57,14 @@ def test_quality_by_run(spark):
     assert [tuple(r) for r in found] == [
         (0, 1, 0, 0, 0.0, False), (1, 3, 0, 2, 0.0, True), (2, 4, 1, 2, 0.125, False), (3, 2, 0, 1, 0.0, False)
     ]
+
+
+def test_runs_that_compare_a_row(spark):
+    day = dt.date(2024, 1, 1)
+    rows = [("a", day, day + dt.timedelta(1)), ("b", day, day + dt.timedelta(1))]
+    rows.append(("b", day + dt.timedelta(19), day + dt.timedelta(20)))
+    df = spark.createDataFrame(rows, "asteroid_id string, close_approach_date date, from_day date")
+    versions = df.withColumn("to_day", F.lit(None).cast("date")).withColumn("x", F.concat("asteroid_id", F.dayofmonth("close_approach_date")))
+    found = asof.drift_spans(versions, ["x"], dt.date(2024, 1, 8), dt.date(2024, 3, 31), 7).collect()
+    # "b" leaves the baseline when its next approach is known.
+    assert sorted(map(tuple, found)) == [("a1", 1, 11, 0, 0), ("b1", 1, 1, 0, 0), ("b20", 3, 11, 2, 2)]
