@@ -13,12 +13,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import Imputer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.functions import pandas_udf
 
 from orbitlake import schemas
 
@@ -125,20 +129,20 @@ def round_margins(model: PipelineModel, leaves: DataFrame, df: DataFrame) -> Dat
     rise with the margin, so ranking metrics per round can use it."""
     trees = boosted_trees(model).copy().setLeafCol("_leaf")
     prepared = model.stages[1].transform(model.stages[0].transform(as_model_input(df)))
-    found = trees.transform(prepared).select(schemas.LABEL, vector_to_array("_leaf").alias("_leaf"), F.lit(1).alias("_k"))
-    weights = F.array(*[F.lit(float(w)) for w in trees.treeWeights])
-    steps = F.zip_with(
-        F.zip_with("_leaf", "leaves", lambda leaf, values: F.get(values, leaf.cast("int"))), weights, lambda v, w: v * w
-    )
-    sums = F.aggregate(
-        steps,
-        F.array().cast("array<double>"),
-        lambda done, step: F.array_append(done, step + F.coalesce(F.get(done, F.size(done) - 1), F.lit(0.0))),
-    )
-    return (
-        found.join(F.broadcast(leaves.withColumn("_k", F.lit(1))), "_k")
-        .select(schemas.LABEL, F.posexplode(sums).alias("round", "margin"))
-        .withColumn("round", F.col("round") + 1)
+    found = trees.transform(prepared).select(schemas.LABEL, vector_to_array("_leaf").alias("_leaf"))
+    of_tree = leaves.first()["leaves"]
+    steps = np.zeros((len(of_tree), max(map(len, of_tree))))
+    for row, values, weight in zip(steps, of_tree, trees.treeWeights):
+        row[: len(values)] = np.multiply(values, weight)
+
+    @pandas_udf(T.ArrayType(T.DoubleType()))
+    def margins(leaf: pd.Series) -> pd.Series:
+        if leaf.empty:
+            return leaf
+        return pd.Series(list(np.cumsum(steps[np.arange(len(steps)), np.stack(leaf).astype("int64")], axis=1)))
+
+    return found.select(schemas.LABEL, F.posexplode(margins("_leaf")).alias("round", "margin")).withColumn(
+        "round", F.col("round") + 1
     )
 
 
