@@ -76,14 +76,14 @@ def classifier(params: TreeParams) -> Pipeline:
     return Pipeline(stages=[imputer, assembler, gbt])
 
 
-ROWS_PER_PARTITION = 250_000
+ROWS_PER_PARTITION = 60_000
 
 
 def fit(train: DataFrame, weight: float, params: TreeParams, rows: int) -> PipelineModel:
     """Fit the pipeline. Boosting runs several small jobs per round, so the
-    training rows are laid out in about one partition per 250,000 rows:
-    enough tasks to spread a large set, few enough that a small one does not
-    pay scheduling costs hundreds of times over. Rows are placed and ordered by
+    training rows are laid out in about one partition per 60,000 rows: enough
+    tasks to keep every core busy on a large set, few enough that a small one
+    does not pay scheduling costs hundreds of times over. Rows are placed and ordered by
     asteroid, so the same rows give the same model whatever the session's
     settings."""
     data = with_class_weight(as_model_input(train), weight).withColumn(
