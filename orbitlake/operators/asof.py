@@ -24,8 +24,11 @@ from orbitlake import schemas
 from orbitlake.functions.values import date_lit, utc_date
 from orbitlake.operators import feature_table as ft
 from orbitlake.operators.latest import latest_per_key
+from orbitlake.sources.store import task_count
 
 KEYS = schemas.APPROACH_KEYS
+#: Feature rows per task where each becomes a row per feature.
+ROWS_PER_TASK = 100_000
 
 
 def feature_versions(log: DataFrame) -> DataFrame:
@@ -137,7 +140,8 @@ def drift_spans(
     """``columns`` of the feature rows that drift tests compare, with the runs that
     see a row in the current window [T - current_days, T) as ``current_first`` and
     ``current_last``, and those that see it as its asteroid's latest row in the
-    baseline window before that as ``reference_first`` and ``reference_last``."""
+    baseline window before that as ``reference_first`` and ``reference_last``. The
+    rows lie in tasks of bounded size."""
     bounds = latest_bounds(versions)
     d = F.col("close_approach_date")
     lo = F.greatest(F.col("from_day"), F.date_add(d, current_days + 1))
@@ -146,6 +150,7 @@ def drift_spans(
     reference, current = span(lo, hi, first, last, step), span(*_current(current_days), first, last, step)
     return (
         versions.select(*KEYS, *columns, "from_day", "to_day")
+        .repartition(task_count(versions.sparkSession, versions.count(), ROWS_PER_TASK), *KEYS)
         .join(bounds, KEYS)
         .select(
             *columns,

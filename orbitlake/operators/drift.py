@@ -26,7 +26,7 @@ from pyspark.sql.functions import pandas_udf
 
 from orbitlake.functions.stats import ks_exact_pvalue, ks_limit_pvalue
 from orbitlake.operators.ranking import running_totals
-from orbitlake.sources.store import materialize
+from orbitlake.sources.store import materialize, task_count
 
 REFERENCE = "reference"
 CURRENT = "current"
@@ -103,22 +103,35 @@ def _tested(stat: DataFrame, by: list[str], alpha: float) -> DataFrame:
 
 
 SPANS = ["reference_first", "reference_last", "current_first", "current_last"]
+#: Values per task in the tests of many runs.
+VALUES_PER_TASK = 1_000_000
+#: Parts into which the rows of one very common value can be split.
+SPREAD = 64
 
 
 class _Sweep:
     """Walks the sorted values of one feature and follows, for all runs at once, the
     difference of the two distribution functions times both sizes: its change so
-    far, and the lowest and highest it was between two values."""
+    far, and the lowest and highest it was between two values. What holds after the
+    last value counts only if the next part begins with another one."""
 
     def __init__(self, feature: int, start: float, reference: np.ndarray, current: np.ndarray):
-        self.feature, self.start = feature, start
+        self.feature, self.start, self.end = feature, start, start
         self.reference, self.current = reference, current
-        self.total, self.low, self.high = (np.zeros(len(reference), "int64") for _ in range(3))
-        self.last = np.full(len(reference), np.nan)
+        self.total = np.zeros(len(reference), "int64")
+        self.low = np.full(len(reference), np.iinfo("int64").max)
+        self.high = np.full(len(reference), np.iinfo("int64").min)
+        self.first, self.last = (np.full(len(reference), np.nan) for _ in range(2))
 
-    def add(self, values: np.ndarray, count: np.ndarray, first: np.ndarray, last: np.ndarray) -> None:
+    def add(self, values: np.ndarray, first: np.ndarray, last: np.ndarray) -> None:
         """``first`` and ``last`` have a column for the reference and one for the
         current side."""
+        self.end = values[-1]
+        # Equal neighbours are one entry with a count.
+        changed = (values[1:] != values[:-1]) | (first[1:] != first[:-1]).any(axis=1) | (last[1:] != last[:-1]).any(axis=1)
+        kept = np.append(0, np.flatnonzero(changed) + 1)
+        count = np.diff(kept, append=len(values))
+        values, first, last = values[kept], first[kept], last[kept]
         length = np.maximum(last - first + 1, 0).ravel()
         if not length.any():
             return
@@ -135,8 +148,10 @@ class _Sweep:
         before += np.repeat(self.total[run[head]] - before[head], tail - head + 1)
         previous = np.roll(value, 1)
         previous[head] = self.last[run[head]]
+        new = np.isnan(previous[head])
+        self.first[run[head[new]]] = value[head[new]]
         # Equal values count together: only what holds before a new value is compared.
-        between = np.flatnonzero(value != previous)
+        between = np.flatnonzero((value != previous) & ~np.isnan(previous))
         if between.size:
             at, gap = run[between], before[between]
             begin = np.flatnonzero(np.diff(at, prepend=-1))
@@ -147,20 +162,36 @@ class _Sweep:
 
     def result(self) -> pd.DataFrame:
         seen = np.flatnonzero(~np.isnan(self.last))
+        compared = self.low <= self.high
         return pd.DataFrame(
             {
                 "feature": self.feature,
                 "run": seen,
                 "start": self.start,
+                "end": self.end,
+                "first": self.first[seen],
+                "last": self.last[seen],
                 "total": self.total[seen],
-                "low": np.minimum(self.low, self.total)[seen],
-                "high": np.maximum(self.high, self.total)[seen],
+                "compared": compared[seen],
+                "low": np.where(compared, self.low, 0)[seen],
+                "high": np.where(compared, self.high, 0)[seen],
                 "n_reference": self.reference[seen],
                 "n_current": self.current[seen],
             }
         )
 
 
+def sorted_values(rows: DataFrame, features: Sequence[str], tasks: int) -> DataFrame:
+    """A row per feature (its number), value and row that has it, with the row's
+    ``SPANS``: sorted over ``tasks`` tasks of similar size, where the rows of a very
+    common value may fall to several tasks. Nulls and NaN are left out."""
+    values = F.array(*[F.nanvl(F.col(f).cast("double"), F.lit(None).cast("double")) for f in features])
+    spread = F.pmod(F.xxhash64(*features), F.lit(SPREAD)).cast("byte")
+    stacked = rows.select(*SPANS, spread.alias("_spread"), F.posexplode(values).alias("feature", "value")).where("value is not null")
+    dealt = stacked.repartitionByRange(tasks, "feature", "value", "_spread")
+    return dealt.sortWithinPartitions("feature", "value", *SPANS).drop("_spread")
+
+
 def ks_test_by_run(rows: DataFrame, features: Sequence[str], runs: int, alpha: float = 0.05) -> DataFrame:
     """``ks_test`` of each feature for ``runs`` runs over windows that overlap:
     ``run`` (from 0), feature and the results.
@@ -168,9 +199,9 @@ def ks_test_by_run(rows: DataFrame, features: Sequence[str], runs: int, alpha: f
     A row belongs to the reference of the runs ``reference_first`` to
     ``reference_last`` and to the current side of ``current_first`` to
     ``current_last``; a span whose first run is the greater one is empty. Values
-    are sorted once for all runs, over all tasks. Each task follows every run
-    through its own range of values, and the ranges are put together from a row
-    per range and run. Sizes are exact up to n_reference * n_current = 2^63.
+    are sorted once for all runs, over as many tasks as their number asks for. Each
+    task follows every run through its own range of values, and the ranges are put
+    together from a row per range and run. Sizes are exact up to n_reference * n_current = 2^63.
     """
     value = {f: F.nanvl(F.col(f).cast("double"), F.lit(None).cast("double")) for f in features}
     sides = F.inline(
@@ -187,14 +218,18 @@ def ks_test_by_run(rows: DataFrame, features: Sequence[str], runs: int, alpha: f
     )
     per_run = per_span.select("*", F.explode(F.sequence("_first", "_last")).alias("_run")).groupBy("_is_reference", "_run")
     sizes = {True: np.zeros((len(features), runs), "int64"), False: np.zeros((len(features), runs), "int64")}
+    # Counted at the first run that sees them, so once per side.
+    begun = F.sum(F.when(F.col("_run") == F.col("_first"), sum(F.col(f) for f in features)).otherwise(0))
+    n_values = 0
     # Two rows per run.
-    for found in per_run.agg(*[F.sum(f).alias(f) for f in features]).collect():
+    for found in per_run.agg(*[F.sum(f).alias(f) for f in features], begun.alias("_begun")).collect():
         sizes[found["_is_reference"]][:, found["_run"]] = [found[f] for f in features]
+        n_values += found["_begun"]
 
     def sweep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         now = None
         for batch in batches:
-            feature, values, count = (batch[c].to_numpy() for c in ("feature", "value", "n"))
+            feature, values = batch["feature"].to_numpy(), batch["value"].to_numpy()
             first, last = batch[SPANS[::2]].to_numpy("int64"), batch[SPANS[1::2]].to_numpy("int64")
             cuts = [*np.flatnonzero(np.diff(feature, prepend=-1)), len(feature)]
             for a, b in zip(cuts, cuts[1:]):
@@ -202,26 +237,30 @@ def ks_test_by_run(rows: DataFrame, features: Sequence[str], runs: int, alpha: f
                     if now is not None:
                         yield now.result()
                     now = _Sweep(feature[a], values[a], sizes[True][feature[a]], sizes[False][feature[a]])
-                now.add(values[a:b], count[a:b], first[a:b], last[a:b])
+                now.add(values[a:b], first[a:b], last[a:b])
         if now is not None:
             yield now.result()
 
-    stacked = rows.select(*SPANS, F.posexplode(F.array(*value.values())).alias("feature", "value")).where("value is not null")
-    # Counted first, so that a very common value is a few rows.
-    counts = stacked.groupBy("feature", "value", *SPANS).agg(F.count(F.lit(1)).alias("n"))
-    ordered = counts.repartitionByRange("feature", "value").sortWithinPartitions("feature", "value")
-    parts = ordered.mapInPandas(
+    parts = sorted_values(rows, features, task_count(rows.sparkSession, n_values, VALUES_PER_TASK)).mapInPandas(
         sweep,
-        "feature int, run int, start double, total bigint, low bigint, high bigint, n_reference bigint, n_current bigint",
+        "feature int, run int, start double, end double, first double, last double, total bigint, compared boolean, "
+        "low bigint, high bigint, n_reference bigint, n_current bigint",
     )
-    before = Window.partitionBy("feature", "run").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    offset = F.coalesce(F.sum("total").over(before), F.lit(0))
-    gaps = parts.select(
+    # Of the parts that begin with a common value, the one that goes beyond it is last.
+    order = Window.partitionBy("feature", "run").orderBy("start", "end")
+    offset = F.coalesce(F.sum("total").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    goes_on = F.coalesce(F.lead("first").over(order) == F.col("last"), F.lit(False))
+    placed = parts.select("*", offset.alias("offset"), goes_on.alias("goes_on"))
+    gaps = placed.select(
         "run",
         F.get(F.array(*[F.lit(f) for f in features]), F.col("feature")).alias("feature"),
         "n_reference",
         "n_current",
-        F.greatest(F.abs(offset + F.col("low")), F.abs(offset + F.col("high"))).alias("gap"),
+        F.greatest(
+            F.when(F.col("compared"), F.abs(F.col("offset") + F.col("low"))),
+            F.when(F.col("compared"), F.abs(F.col("offset") + F.col("high"))),
+            F.when(~F.col("goes_on"), F.abs(F.col("offset") + F.col("total"))),
+        ).alias("gap"),
     )
     by = ["run", "feature"]
     # A row per run and feature; two branches read it.

@@ -52,6 +52,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def task_count(spark: SparkSession, amount: int, per_task: int) -> int:
+    """Tasks for an amount of work: one per core, or more where a task would get
+    more than ``per_task``, so that its memory doesn't grow with the data."""
+    return max(spark.sparkContext.defaultParallelism, -(-amount // per_task))
+
+
 def new_workspace(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run's tables, beside the checkpoint folder."""
     root = checkpoint_root(spark)

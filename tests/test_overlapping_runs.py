@@ -68,3 +68,18 @@ def test_runs_that_compare_a_row(spark):
     found = asof.drift_spans(versions, ["x"], dt.date(2024, 1, 8), dt.date(2024, 3, 31), 7).collect()
     # "b" leaves the baseline when its next approach is known.
     assert sorted(map(tuple, found)) == [("a1", 1, 11, 0, 0), ("b1", 1, 1, 0, 0), ("b20", 3, 11, 2, 2)]
+
+
+def test_tasks_hold_a_bounded_share_of_the_values(spark, monkeypatch):
+    """Also where most rows have one value, which then falls to several tasks."""
+    monkeypatch.setattr(drift, "VALUES_PER_TASK", 300)
+    rnd = random.Random(3)
+    rows = [(rnd.choice([1.0] * 8 + [0.5, 2.0]), rnd.random(), *(rnd.choice([(0, 1, 1, 0), (1, 0, 0, 1)]))) for _ in range(3000)]
+    df = spark.createDataFrame(rows, "a double, b double, " + ", ".join(f"{c} int" for c in drift.SPANS))
+    dealt = drift.sorted_values(df, ["a", "b"], 40).groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert dealt < 3000 * 2 / 40 * 4
+    columns = ["feature", "statistic", "p_value", "drifted", "n_reference", "n_current"]
+    side = F.when(F.col("reference_first") == 0, drift.REFERENCE).otherwise(drift.CURRENT)
+    single = drift.ks_test(drift.long_format(df.withColumn("side", side), ["a", "b"])).select(*columns).collect()
+    found = drift.ks_test_by_run(df, ["a", "b"], 2).select("run", *columns).collect()
+    assert sorted(map(tuple, found)) == sorted((run, *r) for run in range(2) for r in map(tuple, single))
