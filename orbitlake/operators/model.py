@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from orbitlake import schemas
+from orbitlake.sources.store import materialize
 
 FEATURES = schemas.MODEL_FEATURES
 IMPUTED = [f"_imputed_{c}" for c in FEATURES]
@@ -58,10 +59,14 @@ def with_class_weight(train: DataFrame, weight: float) -> DataFrame:
     return train.withColumn(WEIGHT, F.when(F.col(schemas.LABEL) == 1, F.lit(weight)).otherwise(F.lit(1.0)))
 
 
-def classifier(params: TreeParams) -> Pipeline:
+def preparation() -> Pipeline:
     imputer = Imputer(inputCols=FEATURES, outputCols=IMPUTED, strategy="median")
     assembler = VectorAssembler(inputCols=IMPUTED, outputCol="features", handleInvalid="keep")
-    gbt = GBTClassifier(
+    return Pipeline(stages=[imputer, assembler])
+
+
+def classifier(params: TreeParams) -> GBTClassifier:
+    return GBTClassifier(
         featuresCol="features",
         labelCol=schemas.LABEL,
         weightCol=WEIGHT,
@@ -73,24 +78,37 @@ def classifier(params: TreeParams) -> Pipeline:
         subsamplingRate=1.0,
         checkpointInterval=10,
     )
-    return Pipeline(stages=[imputer, assembler, gbt])
 
 
 ROWS_PER_PARTITION = 60_000
 
 
-def fit(train: DataFrame, weight: float, params: TreeParams, rows: int) -> PipelineModel:
-    """Fit the pipeline. Boosting runs several small jobs per round, so the
-    training rows are laid out in about one partition per 60,000 rows: enough
-    tasks to keep every core busy on a large set, few enough that a small one
-    does not pay scheduling costs hundreds of times over. Rows are placed and ordered by
-    asteroid, so the same rows give the same model whatever the session's
-    settings."""
+def prepare(train: DataFrame, weight: float, rows: int) -> tuple[PipelineModel, DataFrame]:
+    """The fitted preparation steps and the training rows after them, computed
+    once for any number of fits.
+
+    Boosting runs several small jobs per round, so the rows are laid out in about
+    one partition per 60,000 rows: enough tasks to keep every core busy on a large
+    set, few enough that a small one does not pay scheduling costs hundreds of
+    times over. Their lineage is cut, since each of those tasks would carry it.
+    Rows are placed and ordered by asteroid, so the same rows give the same model
+    whatever the session's settings."""
     data = with_class_weight(as_model_input(train), weight).withColumn(
         schemas.LABEL, F.col(schemas.LABEL).cast("double")
     )
     data = data.repartition(max(1, -(-rows // ROWS_PER_PARTITION)), "asteroid_id").sortWithinPartitions("asteroid_id")
-    return classifier(params).fit(data)
+    steps = preparation().fit(data)
+    return steps, materialize(steps.transform(data).select(schemas.LABEL, WEIGHT, "features"))
+
+
+def boost(steps: PipelineModel, prepared: DataFrame, params: TreeParams) -> PipelineModel:
+    """The preparation steps, followed by trees fitted to the prepared rows."""
+    return PipelineModel([*steps.stages, classifier(params).fit(prepared)])
+
+
+def fit(train: DataFrame, weight: float, params: TreeParams, rows: int) -> PipelineModel:
+    """Fit the whole pipeline to ``rows`` training rows."""
+    return boost(*prepare(train, weight, rows), params)
 
 
 def score(model: PipelineModel, df: DataFrame, version: str | None = None) -> DataFrame:

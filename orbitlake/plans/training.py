@@ -111,24 +111,40 @@ def fitted_model(
 def fit_once(spark: SparkSession, data: DataFrame, params: mdl.TreeParams) -> tuple[PipelineModel, str]:
     """(model, saved path) of the fit of a training set's train split, loaded
     if it was fitted before."""
+    return fit_each(spark, data, [params])[0]
+
+
+def fit_each(
+    spark: SparkSession, data: DataFrame, wanted: Sequence[mdl.TreeParams]
+) -> list[tuple[PipelineModel, str]]:
+    """``fit_once`` for several parameters. New fits share the prepared training
+    rows and run side by side: a boosting round is a few short jobs, which leave
+    most of a cluster idle."""
     train = data.where(F.col("split") == "train")
-    key = _model_key(train, params)
-    path = f"{checkpoint_root(spark).rstrip('/')}/orbitlake-models/{key}"
-    if key in _MODELS:
-        return _MODELS[key], path
-    # Written last, so it exists only beside a model saved whole.
-    saved = read_if_exists(spark, path + "-saved", spark.range(0).schema)
-    if saved is not None and not saved.isEmpty():
-        model = PipelineModel.load(path)
-    else:
+    keys = [_model_key(train, params) for params in wanted]
+    paths = {key: f"{checkpoint_root(spark).rstrip('/')}/orbitlake-models/{key}" for key in keys}
+    for key, path in paths.items():
+        if key not in _MODELS:
+            # Written last, so it exists only beside a model saved whole.
+            saved = read_if_exists(spark, path + "-saved", spark.range(0).schema)
+            if saved is not None and not saved.isEmpty():
+                _MODELS[key] = PipelineModel.load(path)
+    missing = {key: params for key, params in zip(keys, wanted) if key not in _MODELS}
+    if missing:
         counts = class_counts(train).first()
         n_train = int(counts["negatives"]) + int(counts["positives"])
-        model = mdl.fit(train, float(counts["weight"]), params, rows=n_train)
-        model.write().overwrite().save(path)
-        mdl.boosted_trees(model).write().overwrite().save(path + "-trees")
-        spark.range(1).write.mode("overwrite").parquet(path + "-saved")
-    _MODELS[key] = model
-    return model, path
+        steps, prepared = mdl.prepare(train, float(counts["weight"]), rows=n_train)
+
+        def fitted(key: str) -> PipelineModel:
+            model, path = mdl.boost(steps, prepared, missing[key]), paths[key]
+            model.write().overwrite().save(path)
+            mdl.boosted_trees(model).write().overwrite().save(path + "-trees")
+            spark.range(1).write.mode("overwrite").parquet(path + "-saved")
+            return model
+
+        with ThreadPoolExecutor(SIDE_BY_SIDE) as pool:
+            _MODELS.update(zip(missing, pool.map(inheritable_thread_target(spark)(fitted), missing)))
+    return [(_MODELS[key], paths[key]) for key in keys]
 
 
 def train_classifier(
@@ -394,26 +410,24 @@ def tune_classifier(
     """Compare sets of (max_depth, learning_rate, rounds) on the validation
     split and test the best one.
 
-    All sets share one checkpointed training set. The fits run side by side: a
-    boosting round is a few short jobs, which leave most of a cluster idle. The
-    best set has the largest validation ROC area, then fewer rounds, the smaller
+    All sets share one checkpointed training set and run side by side. The best
+    set has the largest validation ROC area, then fewer rounds, the smaller
     depth and the smaller learning rate; only that one sees the test split.
     """
     sets = sorted({(int(d), float(r), int(n)) for d, r, n in sets})
     data = materialize(training_set(spark, root, as_of, cutoff))
     validation = data.where(F.col("split") == "validation")
 
+    wanted = [mdl.TreeParams(max_depth=depth, learning_rate=rate, rounds=rounds) for depth, rate, rounds in sets]
+    models = [model for model, _ in fit_each(spark, data, wanted)] if sets else []
+
     def area(model: PipelineModel) -> float | None:
         scored = metrics.roc_auc(mdl.score(model, validation), schemas.LABEL, "hazard_probability").first()
         return scored["roc_auc"] if scored else None
 
-    def tried(one: tuple[int, float, int]) -> tuple[PipelineModel, float | None]:
-        depth, rate, rounds = one
-        model = fit_once(spark, data, mdl.TreeParams(max_depth=depth, learning_rate=rate, rounds=rounds))[0]
-        return model, area(model)
-
     with ThreadPoolExecutor(SIDE_BY_SIDE) as pool:
-        found = dict(zip(sets, pool.map(inheritable_thread_target(spark)(tried), sets)))
+        areas = pool.map(inheritable_thread_target(spark)(area), models)
+        found = dict(zip(sets, zip(models, areas)))
 
     def rank(one: tuple[int, float, int]) -> tuple:
         depth, rate, rounds = one

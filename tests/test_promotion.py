@@ -109,6 +109,31 @@ def test_tuning_picks_by_validation_area_alone(spark):
     assert (best["test_auc"], best["test_f1"]) == (test["roc_auc"], test["f1"])
 
 
+def test_compared_fits_share_prepared_rows(spark, monkeypatch):
+    """Several parameters prepare the training rows once, and each model is the
+    one that its parameters give alone."""
+    # Made-up features: the label follows the first, and one in seven values is missing.
+    data = spark.range(400).select(
+        F.col("id").cast("string").alias("asteroid_id"),
+        F.when(F.col("id") % 4 == 0, "test").otherwise("train").alias("split"),
+        (F.col("id") * 37 % 100 > 70).cast("int").alias(schemas.LABEL),
+        *[
+            F.when((F.col("id") + i) % 7 > 0, F.col("id") * (37 + i) % 100).cast("double").alias(c)
+            for i, c in enumerate(schemas.MODEL_FEATURES)
+        ],
+    )
+    wanted, prepare, calls = [mdl.TreeParams(max_depth=d, rounds=2) for d in (1, 2, 3)], mdl.prepare, []
+    with monkeypatch.context() as patch:
+        patch.setattr(mdl, "prepare", lambda *args, **named: calls.append(args) or prepare(*args, **named))
+        models = [model for model, _ in training.fit_each(spark, data, wanted)]
+    assert len(calls) == 1
+    train = data.where("split = 'train'")
+    counts = training.class_counts(train).first()
+    for params, model in zip(wanted, models):
+        alone = mdl.fit(train, counts["weight"], params, rows=counts["negatives"] + counts["positives"])
+        assert _scores(mdl.score(model, data)) == _scores(mdl.score(alone, data)) != {}
+
+
 def test_margins_by_round(spark):
     """The margin of all rounds gives the model's own probability, and the
     margin of the first round is the first tree's prediction."""
